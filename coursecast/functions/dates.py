@@ -7,12 +7,14 @@ from coursecast.functions.sql import literal
 # Day, month and year with 1-2, 1-2 and 4 digits. The calendar has no year zero.
 DAY_MONTH_YEAR = r"\A[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
 
-DATE_FEATURES = ("enrollment_month", "enrollment_day_of_week", "enrollment_quarter", "days_since_enrollment")
+ENROLLMENT_AGE = "days_since_enrollment"
+DATE_FEATURES = ("enrollment_month", "enrollment_day_of_week", "enrollment_quarter", ENROLLMENT_AGE)
 
 
 def parsed_date(text: str) -> str:
     """The day that day-month-year text names, or null. No session setting makes this lenient or fail."""
-    year_first = f"concat_ws('-', reverse(split({text}, '-')))"
+    day, month = f"substring_index({text}, '-', 1)", f"substring_index(substring_index({text}, '-', 2), '-', -1)"
+    year_first = f"concat_ws('-', substring({text}, -4), {month}, {day})"
     return f"if({text} RLIKE {literal(DAY_MONTH_YEAR)}, try_cast({year_first} AS DATE), NULL)"
 
 

@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from string import Template
-
 from coursecast.functions.missing import finite
 
 
+def _product(*factors: str) -> str:
+    return " * ".join(f"double({factor})" for factor in factors)
+
+
+def _percentage(part: str, rest: str) -> str:
+    return f"try_divide(double({part}), {finite(f'double({part}) + {rest}')}) * 100"
+
+
 def _per(amount: str, count: str) -> str:
-    """A ratio in which a count of zero stands for one, so idle students keep a value."""
-    return f"{amount} / if({count} = 0, 1, {count})"
+    """A ratio in which a count of zero stands for one, so that idle students keep a value."""
+    return f"double({amount}) / if({count} = 0, 1D, {finite(f'double({count})')})"
 
 
+# A missing factor spoils the result by itself, so only divisors and results have to be checked.
 _FORMULAS = {
-    "assignment_completion_rate": "try_divide($assignments_submitted, $assignments_submitted + $assignments_missed) * 100",
-    "activity_score": "$login_frequency * $average_session_duration_min * $video_completion_rate / 100",
-    "quiz_engagement": "$quiz_attempts * $quiz_score_avg",
-    "hours_per_session": _per("$time_spent_hours", "$login_frequency"),
-    "usage_intensity": _per("$time_spent_hours", "$course_duration_days"),
-    "social_engagement": "$discussion_participation * $peer_interaction_score",
-    "notification_response_rate": _per("$reminder_emails_clicked", "$notifications_checked"),
+    "assignment_completion_rate": _percentage("assignments_submitted", "assignments_missed"),
+    "activity_score": _product("login_frequency", "average_session_duration_min", "video_completion_rate") + " / 100",
+    "quiz_engagement": _product("quiz_attempts", "quiz_score_avg"),
+    "hours_per_session": _per("time_spent_hours", "login_frequency"),
+    "usage_intensity": _per("time_spent_hours", "course_duration_days"),
+    "social_engagement": _product("discussion_participation", "peer_interaction_score"),
+    "notification_response_rate": _per("reminder_emails_clicked", "notifications_checked"),
 }
+ENGAGEMENT_FORMULAS = {name: finite(formula) for name, formula in _FORMULAS.items()}
 ENGAGEMENT_FEATURES = tuple(_FORMULAS)
-ENGAGEMENT_INPUTS = tuple(Template(" ".join(_FORMULAS.values())).get_identifiers())
-
-
-def engagement_features(inputs: Mapping[str, str]) -> dict[str, str]:
-    """The features, given an expression for each of ``ENGAGEMENT_INPUTS``. A result that is not finite is null."""
-    return {name: finite(Template(formula).substitute(inputs)) for name, formula in _FORMULAS.items()}
+ENGAGEMENT_INPUTS = (
+    "assignments_submitted",
+    "assignments_missed",
+    "login_frequency",
+    "average_session_duration_min",
+    "video_completion_rate",
+    "quiz_attempts",
+    "quiz_score_avg",
+    "time_spent_hours",
+    "course_duration_days",
+    "discussion_participation",
+    "peer_interaction_score",
+    "reminder_emails_clicked",
+    "notifications_checked",
+)

@@ -7,12 +7,16 @@ reaches the JVM in one call, where the same chain of ``Column`` operators takes
 from __future__ import annotations
 
 import datetime
+import math
+import re
 from collections.abc import Iterable, Mapping
 from numbers import Integral
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PLAIN_TEXT = re.compile(r"[\w .,&/#<>-]*", re.ASCII)
+
 
 def quoted(column: str) -> str:
     """A column name that is safe whatever characters it holds."""
@@ -20,16 +24,16 @@ def quoted(column: str) -> str:
 
 
 def literal(value: str | float | datetime.date | None) -> str:
-    """A constant with exactly this value. Text travels as hex, out of reach of escapes and ``${}`` variables."""
+    """A constant with exactly this value. Unusual text goes as hex, out of reach of escapes and ``${}`` variables."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return f"CAST(X'{value.encode().hex()}' AS STRING)"
+        return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"CAST(X'{value.encode().hex()}' AS STRING)"
     if isinstance(value, datetime.date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, Integral):
-        return f"({value}L)"
-    return f"CAST('{float(value)!r}' AS DOUBLE)"
+        return f"{value}L"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def array_of(expressions: Iterable[str]) -> str:

@@ -99,7 +99,7 @@ def finish(spark: SparkSession, recipe: Recipe, progress: Progress, folder: str)
     (model,), history = concurrently(
         spark,
         lambda: pick_models(table, progress.best.name),
-        lambda: store_parquet(history_table(spark, recipe, progress.history).coalesce(1), f"{folder}/history"),
+        lambda: store_parquet(history_table(spark, recipe, progress.history), f"{folder}/history"),
     )
     return Trained(model, table, history)
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.functions.sql import array_of, literal, literal_array, named, quoted, with_columns
 from coursecast.operators.columns import value_counts
@@ -25,9 +26,9 @@ UNSEEN_CODE = -1
 GAP_TEXT = "nan"
 
 VOCABULARY_TYPES = {"column_name": "string", "value": "string", "code": "bigint"}
-# A vocabulary up to this size is held as a list, and one up to this length is searched without a join.
-_LISTED_BYTES = 1 << 20
-_INLINE_VALUES = 32
+# A vocabulary up to this size is held as a list and written into the query as a constant.
+_LISTED_BYTES = 256 << 10
+_VALUES_PER_SEARCH = 16
 
 
 class Vocabulary(NamedTuple):
@@ -56,6 +57,17 @@ def _in_columns(columns: Iterable[str]) -> str:
     return f"array_contains(CAST({literal_array(columns)} AS ARRAY<STRING>), column_name)"
 
 
+def _code_in_list(text: str, values: Sequence[str]) -> str:
+    """Spark searches a constant from one end to the other, so a longer list is first divided by checksum."""
+    if len(values) <= _VALUES_PER_SEARCH:
+        return f"coalesce(array_position(CAST({literal_array(values)} AS ARRAY<STRING>), {text}), 0) - 1"
+    parts = [{} for _ in range(0, len(values), _VALUES_PER_SEARCH)]
+    for code, value in enumerate(values):
+        parts[zlib.crc32(value.encode()) % len(parts)][value] = code
+    constant = f"from_json({literal(json.dumps(parts))}, 'array<map<string, bigint>>')"
+    return f"coalesce(try_element_at({constant}[int(crc32(binary({text})) % {len(parts)})], {text}), {UNSEEN_CODE})"
+
+
 def _describe(entries: DataFrame, columns: Sequence[str], mode: str) -> dict[str, Vocabulary]:
     """Measure each column's vocabulary, and fetch only those that prove to be short."""
     measures = named({"size": "count(*)", "size_bytes": f"sum({row_bytes(entries)})", "mode": mode})
@@ -72,31 +84,38 @@ def _describe(entries: DataFrame, columns: Sequence[str], mode: str) -> dict[str
 class Vocabularies:
     """The distinct values of several text columns. A value's code is its position when sorted by code point.
 
-    ``table`` has ``column_name``, ``value`` and ``code``. A vocabulary that grows with the rows, such as that of
-    an identifier, lives only there: it is ranked by a distributed sort and applied by a join.
+    A vocabulary that grows with the rows, such as that of an identifier, is never listed. It is ranked by a
+    distributed sort, kept in the table ``unlisted``, and applied by a join.
     """
 
     columns: dict[str, Vocabulary]
-    table: DataFrame
+    unlisted: DataFrame | None
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Vocabularies:
         """Learn all vocabularies and modes from one frequency table."""
         counts = checkpointed(value_counts(df, columns))
         found = _describe(counts, columns, MODE)
-        listed = [(c, value, code) for c, v in found.items() for code, value in enumerate(v.values or ())]
-        table = small_table(df.sparkSession, listed, VOCABULARY_TYPES)
-        if long := sorted(column for column, vocabulary in found.items() if vocabulary.values is None):
-            ranked = with_position(counts.where(_in_columns(long)).drop("frequency"), ["column_name", "value"])
-            starts = accumulate((found[column].size for column in long[:-1]), initial=0)
-            start = f"map_from_arrays({literal_array(long)}, {literal_array(starts)})[column_name]"
-            table = table.union(ranked.selectExpr("column_name", "value", f"position - {start} AS code"))
-        return cls(found, table)
+        long = sorted(column for column, vocabulary in found.items() if vocabulary.values is None)
+        if not long:
+            return cls(found, None)
+        ranked = with_position(counts.where(_in_columns(long)).drop("frequency"), ["column_name", "value"])
+        starts = accumulate((found[column].size for column in long[:-1]), initial=0)
+        start = f"map_from_arrays({literal_array(long)}, {literal_array(starts)})[column_name]"
+        return cls(found, ranked.selectExpr("column_name", "value", f"position - {start} AS code"))
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> Vocabularies:
         """Restore stored vocabularies. Modes are not part of the table."""
-        return cls(_describe(table, columns, "NULL"), table)
+        found = _describe(table, columns, "NULL")
+        long = [column for column, vocabulary in found.items() if vocabulary.values is None]
+        return cls(found, table.where(_in_columns(long)) if long else None)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """All vocabularies as rows of ``column_name``, ``value`` and ``code``."""
+        entries = [(c, value, code) for c, v in self.columns.items() for code, value in enumerate(v.values or ())]
+        listed = small_table(spark, entries, VOCABULARY_TYPES)
+        return listed if self.unlisted is None else listed.union(self.unlisted)
 
     @property
     def modes(self) -> dict[str, str]:
@@ -113,28 +132,23 @@ class Vocabularies:
         few = {column: v.values for column, v in self.columns.items() if v.size <= ONE_HOT_LIMIT}
         return [Indicator(column, value) for column, values in few.items() for value in values[1:]]
 
-    def indicator_vector(self) -> str:
+    def indicator_vector(self, data_type: str = "int") -> str:
         """All indicators of a row as an array of 0 and 1. A null or unseen value sets none."""
-        return f"CAST({array_of(indicator.is_set for indicator in self.indicators)} AS ARRAY<INT>)"
+        return f"CAST({array_of(indicator.is_set for indicator in self.indicators)} AS ARRAY<{data_type}>)"
 
     def encode(self, df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
         """Replace text by its code, and null or unseen text by ``UNSEEN_CODE``. Default: every fitted column."""
         chosen = {column: self.columns[column] for column in (self.columns if columns is None else columns)}
-        inline = {c: v.values for c, v in chosen.items() if v.values is not None and v.size <= _INLINE_VALUES}
-        positions = {
-            column: f"array_position(CAST({literal_array(values)} AS ARRAY<STRING>), {quoted(column)})"
-            for column, values in inline.items()
-        }
-        coded = with_columns(df, {column: f"coalesce({found}, 0) - 1" for column, found in positions.items()})
+        listed = {c: _code_in_list(quoted(c), v.values) for c, v in chosen.items() if v.values is not None}
         # Short vocabularies go first, so that rows have shed most of their text before any shuffle.
-        joined = sorted(chosen.keys() - inline.keys(), key=lambda column: (chosen[column].size_bytes, column))
-        codes = {}
-        for number, column in enumerate(joined):
-            entries = self.table.where(f"column_name = {literal(column)}")
-            entries = entries.select(F.col("value").alias(column), F.col("code").alias(f"_code_{number}"))
-            coded = Lookup(entries, chosen[column].size_bytes).join(coded, [column], "left", keys_of=df)
-            codes[column] = f"coalesce(_code_{number}, {UNSEEN_CODE}) AS {quoted(column)}"
-        return coded.selectExpr(*[codes.get(column, quoted(column)) for column in df.columns])
+        coded = with_columns(df, listed)
+        for column in sorted(chosen.keys() - listed.keys()):
+            entries = self.unlisted.where(f"column_name = {literal(column)}")
+            codes = Lookup(entries.select(named({column: "value", "_code": "code"})), chosen[column].size_bytes)
+            code = f"coalesce(_code, {UNSEEN_CODE}) AS {quoted(column)}"
+            joined = codes.join(coded, [column], "left", keys_of=df)
+            coded = joined.selectExpr(*[code if name == column else quoted(name) for name in df.columns])
+        return coded
 
 
 def gaps_as_text(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.functions.missing import finite_numbers
-from coursecast.functions.sql import literal, quoted, with_columns
+from coursecast.functions.sql import array_of, literal, literal_array, quoted, with_columns
 from coursecast.operators.columns import value_counts
 from coursecast.operators.order_statistics import values_at_ranks
 
@@ -37,14 +37,16 @@ def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return dict(value_counts(df, columns).groupBy("column_name").agg(F.expr(MODE)).collect())
 
 
-def filled(df: DataFrame, columns: Iterable[str], fills: Mapping[str, float | str]) -> dict[str, str]:
-    """Each column with its fill in place of missing values. Numbers come out as doubles."""
+def fill_gaps(df: DataFrame, columns: Iterable[str], fills: Mapping[str, float | str]) -> DataFrame:
+    """Replace missing values; they become null in a column that has no fill. Numbers come out as doubles."""
     types = dict(df.dtypes)
     values = {column: quoted(column) for column in columns}
     values |= finite_numbers(df, [column for column in values if types[column] != "string"])
-    return {column: f"coalesce({value}, {literal(fills.get(column))})" for column, value in values.items()}
+    return with_columns(df, {c: f"coalesce({value}, {literal(fills.get(c))})" for c, value in values.items()})
 
 
-def fill_gaps(df: DataFrame, columns: Iterable[str], fills: Mapping[str, float | str]) -> DataFrame:
-    """Replace missing values. They become null in a column that has no fill."""
-    return with_columns(df, filled(df, columns, fills))
+def filled_vector(columns: Sequence[str], fills: Mapping[str, float]) -> str:
+    """Numeric columns packed, in order, into one array of doubles, with their fills in place of missing values."""
+    values = array_of(f"double({quoted(column)})" for column in columns)
+    stand_ins = literal_array(map(fills.get, columns))
+    return f"zip_with({values}, {stand_ins}, (value, fill) -> if(abs(value) < double('inf'), value, fill))"

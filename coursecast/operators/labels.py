@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coursecast.functions.labels import CLASSES, COMPLETED, class_number
-from coursecast.functions.sql import literal_array, rows_of, with_columns
+from coursecast.functions.sql import literal, literal_array, rows_of, with_columns
 from coursecast.schema import COMPLETION
 
 # Where a data set knows only one label, a quiz average above this stands in for completion.
@@ -23,15 +22,15 @@ def labelled(enrollments: DataFrame) -> DataFrame:
     return with_label(enrollments).where("label IS NOT NULL")
 
 
-def repair_label(enrollments: DataFrame, name: str = COMPLETION, judged_by: DataFrame | None = None) -> DataFrame:
-    """If the label has fewer than two values, mark high quiz scorers as completed; else leave it as it is.
+def is_one_sided(enrollments: DataFrame) -> bool:
+    """Whether the label has fewer than two values, so that no classifier could learn from it."""
+    return enrollments.selectExpr(f"min({COMPLETION}) <=> max({COMPLETION})").collect()[0][0]
 
-    The result goes to the column ``name``. ``judged_by`` may give the same labels in a form that is cheaper to scan.
-    """
-    labels = enrollments if judged_by is None else judged_by
-    one_sided = labels.selectExpr(f"min({COMPLETION}) <=> max({COMPLETION})").scalar()
-    passed = F.expr(f"quiz_score_avg > {PASSING_QUIZ_SCORE} AND NOT isnan(quiz_score_avg)")
-    return enrollments.withColumn(name, F.when(one_sided & passed, COMPLETED).otherwise(F.col(COMPLETION)))
+
+def repair_label(enrollments: DataFrame) -> DataFrame:
+    """Mark high quiz scorers as completed, to give a one-sided label a second class."""
+    passed = f"quiz_score_avg > {PASSING_QUIZ_SCORE} AND NOT isnan(quiz_score_avg)"
+    return with_columns(enrollments, {COMPLETION: f"if({passed}, {literal(COMPLETED)}, {COMPLETION})"})
 
 
 def class_balance(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.functions.missing import finite_numbers
-from coursecast.functions.sql import array_of, literal, named, quoted, with_columns
+from coursecast.functions.sql import array_of, literal, literal_array, named, quoted, with_columns
 from coursecast.operators.columns import per_column
 from coursecast.sources.tables import small_table
 
@@ -58,7 +58,7 @@ class Scaler:
     @classmethod
     def fit_vector(cls, df: DataFrame, vector: str, names: Sequence[str]) -> Scaler:
         """Fit on an array of doubles whose elements have the given names."""
-        moments = df.selectExpr(f"posexplode({vector}) AS (slot, value)").groupBy("slot").agg(*named(_MOMENTS))
+        moments = df.selectExpr(f"posexplode_outer({vector}) AS (slot, value)").groupBy("slot").agg(*named(_MOMENTS))
         found = {slot: (mean, scale) for slot, mean, scale in moments.collect()}
         return cls(tuple(Scaling(name, *found.get(slot, (None, None))) for slot, name in enumerate(names)))
 
@@ -79,11 +79,13 @@ class Scaler:
         return with_columns(df, {scaling.name: scaling.restored(quoted(scaling.name)) for scaling in self.scalings})
 
     def scaled_vector(self, vector: str) -> str:
-        return array_of(scaling.scaled(f"{vector}[{slot}]") for slot, scaling in enumerate(self.scalings))
+        """A loop over the elements: written out one by one, they would make a method too long for the JIT."""
+        _, means, scales = map(literal_array, zip(*self.scalings))
+        return f"transform({vector}, (value, slot) -> (value - {means}[slot]) / {scales}[slot])"
 
 
 def cell_moments(df: DataFrame, vector: str) -> DataFrame:
     """Count, mean and population deviation over all non-null cells of a vector column, in one row."""
-    return df.selectExpr(f"explode({vector}) AS value").selectExpr(
+    return df.selectExpr(f"explode_outer({vector}) AS value").selectExpr(
         "count(value) AS cells", "avg(value) AS cell_mean", "stddev_pop(value) AS cell_deviation"
     )

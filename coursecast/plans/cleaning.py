@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.functions.dates import DATE_FEATURES
 from coursecast.functions.engagement import ENGAGEMENT_FEATURES
+from coursecast.functions.sql import with_columns
 from coursecast.operators import derive, impute, labels
 from coursecast.schema import COMPLETION, DATE, MEASURES, OUTCOMES, ROW_KEY, SNAPSHOT_KEY, text_columns
+from coursecast.session import concurrently
 from coursecast.sources.tables import read_snapshots, read_table
 
 
@@ -30,15 +32,19 @@ def repair_degenerate_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of the history and of the feed, each repaired from quiz scores if it knows only one value."""
 
     def repaired(table: str, records: DataFrame, key: str) -> DataFrame:
-        return labels.repair_label(records, "repaired", judged_by=read_table(spark, data_dir, table)).selectExpr(
-            f"'{table}' AS source",
-            f"{key} AS record_id",
-            f"repaired AS {COMPLETION}",
-            f"repaired IS DISTINCT FROM {COMPLETION} AS changed",
+        records = with_columns(records, {"given": COMPLETION})
+        if labels.is_one_sided(read_table(spark, data_dir, table)):
+            records = labels.repair_label(records)
+        return records.selectExpr(
+            f"'{table}' AS source", f"{key} AS record_id", COMPLETION, f"given IS DISTINCT FROM {COMPLETION} AS changed"
         )
 
-    history = repaired("enrollments", read_table(spark, data_dir, "enrollments"), ROW_KEY)
-    return history.union(repaired("new_enrollments", read_snapshots(spark, data_dir), SNAPSHOT_KEY))
+    history, feed = concurrently(
+        spark,
+        lambda: repaired("enrollments", read_table(spark, data_dir, "enrollments"), ROW_KEY),
+        lambda: repaired("new_enrollments", read_snapshots(spark, data_dir), SNAPSHOT_KEY),
+    )
+    return history.union(feed)
 
 
 def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:

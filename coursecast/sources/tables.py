@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.functions.sql import schema_of
 from coursecast.schema import SNAPSHOT_KEY, SOURCE_TYPES
+from coursecast.session import checkpointed
 from coursecast.sources.folders import files_and_bytes, is_file, require_input
 
 SCHEMAS = {
@@ -53,13 +54,20 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *, spread: bool =
     return spread_small_input(df, path) if spread else df
 
 
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrollments, for a job that passes over them many times. A small input is spread once, not every time."""
+    enrollments = read_table(spark, data_dir, "enrollments")
+    spread = spread_small_input(enrollments, table_path(data_dir, "enrollments"))
+    return enrollments if spread is enrollments else checkpointed(spread)
+
+
 def spread_small_input(df: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a few small files to the idle cores. A large input is never shuffled for this."""
+    """Deal the rows of a few small files to the idle cores, by their first column. A large input is left alone."""
     files, size = files_and_bytes(df.sparkSession, path)
     cores = df.sparkSession.sparkContext.defaultParallelism
     least, most = _SPREAD_BYTES
     tasks = min(cores, size // least)
-    return df.repartition(tasks) if 2 * files <= tasks and 0 < size <= cores * most else df
+    return df.repartition(tasks, df.columns[0]) if 2 * files <= tasks and 0 < size <= cores * most else df
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +87,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:
-    """A table of fitted values or results. Handed over as Arrow, it is read without any Python worker."""
+    """A few rows of fitted values or results. Handed over as Arrow, they are read without any Python worker."""
     schema = pa.schema({name: _ARROW_TYPES[data_type] for name, data_type in types.items()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(types, row)) for row in rows], schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(types, row)) for row in rows], schema)).coalesce(1)
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], needed_by: str) -> None:
