@@ -13,6 +13,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,26 @@ _MANY_OBJECTS = 20_000
 
 _PARTIAL_SUMS = StructType([StructField("task", LongType()), StructField("sums", BinaryType())])
 
-# From a block's number, inputs, targets and row weights to its share of the sums.
-Work = Callable[[int, np.ndarray, np.ndarray, np.ndarray], Sums]
+
+class Block(NamedTuple):
+    """Some rows as three matrices of equal height."""
+
+    number: int
+    inputs: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray
+
+    def shuffled(self, random: np.random.Generator) -> Block:
+        order = random.permutation(len(self.inputs))
+        return Block(self.number, self.inputs[order], self.targets[order], self.weights[order])
+
+    def pieces(self, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for start in range(0, len(self.inputs), rows):
+            piece = slice(start, start + rows)
+            yield self.inputs[piece], self.targets[piece], self.weights[piece]
+
+
+Work = Callable[[Block], Sums]
 
 
 def block_count(rows: int) -> int:
@@ -90,7 +109,7 @@ class Blocks:
                 for number, split, rows, *buffers in zip(*batch.columns):
                     if split.as_py() in work:
                         arrays = (np.frombuffer(b.as_buffer(), precision).reshape(rows.as_py(), -1) for b in buffers)
-                        yield {split.as_py(): work[split.as_py()](number.as_py(), *arrays)}
+                        yield {split.as_py(): work[split.as_py()](Block(number.as_py(), *arrays))}
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _freeze_imports()

@@ -32,6 +32,9 @@ class Network(NamedTuple):
     def holding(self, values: np.ndarray) -> Network:
         return self._replace(values=values)
 
+    def zeros(self) -> Network:
+        return self.holding(np.zeros_like(self.values))
+
     def layers(self) -> list[Layer]:
         """The parameters by layer and name, as views that write through to ``values``."""
         ends = np.cumsum([math.prod(shape) for layer in self.shapes for shape in layer.values()])

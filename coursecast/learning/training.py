@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
-from coursecast.learning.blocks import TRAIN, VALIDATION, Blocks, Work
+from coursecast.learning.blocks import TRAIN, VALIDATION, Block, Blocks, Work
 from coursecast.learning.model import Model
 from coursecast.learning.network import Network, adam_step, backpropagate
 from coursecast.learning.objectives import Objective, Sums
@@ -41,95 +42,78 @@ class Progress:
         return cls(model, np.zeros((2, len(model.network.values))), 0, (), model)
 
 
-def _shrinkage(network: Network, recipe: Recipe) -> tuple[np.ndarray, np.ndarray]:
-    """Per parameter, the factor by which the L2 penalty, and by which weight decay, adds it to its gradient."""
-    penalty, decay = (network.holding(np.zeros_like(network.values)) for _ in range(2))
-    for layer in penalty.layers()[:-1]:
-        layer["weights"][:] = 2 * recipe.l2_penalty
-    for layer in decay.layers():
+def _penalty(network: Network, recipe: Recipe) -> float:
+    return recipe.l2_penalty * sum(float(np.square(layer["weights"]).sum()) for layer in network.layers()[:-1])
+
+
+def _shrinkage(network: Network, recipe: Recipe) -> np.ndarray:
+    """Per parameter, the factor with which penalty and weight decay add it to its own gradient."""
+    factors = network.zeros()
+    for layer in factors.layers():
         for name in layer.keys() - {"moving_mean", "moving_var"}:
-            layer[name][:] = recipe.weight_decay
-    return penalty.values, decay.values
-
-
-def _penalty(layers: list[dict[str, np.ndarray]], recipe: Recipe) -> float:
-    if not recipe.l2_penalty:
-        return 0.0
-    return recipe.l2_penalty * sum(float(np.vdot(layer["weights"], layer["weights"])) for layer in layers[:-1])
-
-
-def _weighted_slope(objective: Objective, targets: np.ndarray, weights: np.ndarray, outputs: np.ndarray) -> np.ndarray:
-    return objective.slope(outputs, targets) * weights
-
-
-def _tally(objective: Objective, outputs: np.ndarray, targets: np.ndarray, losses: np.ndarray) -> Sums:
-    return {"rows": len(outputs), "loss": losses.sum(dtype=np.float64), **objective.tally(outputs, targets)}
-
-
-def _validate(network: Network, recipe: Recipe, _: int, x: np.ndarray, y: np.ndarray, __: np.ndarray) -> Sums:
-    layers = network.layers()
-    outputs = last_layer(layers, x)
-    return _tally(recipe.objective, outputs, y, recipe.objective.losses(outputs, y) + _penalty(layers, recipe))
-
-
-def _sum_gradients(
-    network: Network, recipe: Recipe, epoch: int, block: int, x: np.ndarray, y: np.ndarray, w: np.ndarray
-) -> Sums:
-    random = np.random.default_rng([recipe.seed, epoch, block])
-    gradient = network.holding(np.zeros_like(network.values))
-    layers, slots = network.layers(), gradient.layers()
-    total, outputs = np.zeros(len(network.values)), []
-    for start in range(0, len(x), _PIECE_ROWS):
-        piece = slice(start, start + _PIECE_ROWS)
-        slope = partial(_weighted_slope, recipe.objective, y[piece], w[piece])
-        outputs.append(backpropagate(layers, slots, x[piece], slope, recipe.dropout, random))
-        total += gradient.values
-    outputs = np.concatenate(outputs)
-    losses = recipe.objective.losses(outputs, y) * w[:, 0] + _penalty(layers, recipe)
-    return {"gradient": total, **_tally(recipe.objective, outputs, y, losses)}
-
-
-def _run_batches(
-    network: Network,
-    moments: np.ndarray,
-    steps: float,
-    rate: float,
-    recipe: Recipe,
-    epoch: int,
-    block: int,
-    x: np.ndarray,
-    y: np.ndarray,
-    w: np.ndarray,
-) -> Sums:
-    random = np.random.default_rng([recipe.seed, epoch, block])
-    order = random.permutation(len(x))
-    x, y, w = x[order], y[order], w[order]
-    network, moments = network.holding(network.values.copy()), moments.copy()
-    gradient = network.holding(np.zeros_like(network.values))
-    layers, slots = network.layers(), gradient.layers()
-    shrinkage, step = sum(_shrinkage(network, recipe)), np.empty_like(network.values)
-    starts = np.arange(0, len(x), recipe.batch_size)
-    sizes = np.diff(starts, append=len(x))
-    outputs, penalties = [], []
-    for start, size in zip(starts.tolist(), sizes.tolist()):
-        batch = slice(start, start + size)
-        slope = partial(_weighted_slope, recipe.objective, y[batch], w[batch] / size)
-        outputs.append(backpropagate(layers, slots, x[batch], slope, recipe.dropout, random))
-        penalties.append(_penalty(layers, recipe))
-        np.multiply(network.values, shrinkage, out=step)
-        step += gradient.values
-        steps += 1
-        adam_step(network.values, moments, step, steps, rate, recipe.adam_epsilon)
-    outputs = np.concatenate(outputs)
-    losses = recipe.objective.losses(outputs, y) * w[:, 0] + np.repeat(penalties, sizes)
-    return {
-        **_tally(recipe.objective, outputs, y, losses),
-        "batches": len(starts),
-        "batch_loss": (np.add.reduceat(losses, starts) / sizes).sum(),
-        "values": len(x) * network.values,
-        "moments": len(x) * moments,
-        "adam_steps": len(x) * float(steps),
-    }
+            layer[name] += recipe.weight_decay
+    for layer in factors.layers()[:-1]:
+        layer["weights"] += 2 * recipe.l2_penalty
+    return factors.values
+
+
+def _losses(objective: Objective, outputs: np.ndarray, block: Block) -> np.ndarray:
+    return objective.losses(outputs, block.targets).astype(np.float64) * block.weights[:, 0]
+
+
+def _tally(objective: Objective, outputs: np.ndarray, block: Block) -> Sums:
+    loss = _losses(objective, outputs, block).sum()
+    return {"rows": len(outputs), "loss": loss, **objective.tally(outputs, block.targets)}
+
+
+def _validate(network: Network, objective: Objective, block: Block) -> Sums:
+    return _tally(objective, last_layer(network.layers(), block.inputs), block)
+
+
+class _Epoch(NamedTuple):
+    """What a task is told about an epoch, and the two ways in which it can work through a block."""
+
+    number: int
+    network: Network
+    recipe: Recipe
+
+    def random(self, block: Block) -> np.random.Generator:
+        return np.random.Generator(np.random.SFC64([self.recipe.seed, self.number, block.number]))
+
+    def slope(self, targets: np.ndarray, weights: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        return self.recipe.objective.slope(outputs, targets) * weights
+
+    def sum_gradients(self, block: Block) -> Sums:
+        random, gradient = self.random(block), self.network.zeros()
+        layers, slots = self.network.layers(), gradient.layers()
+        total, outputs = np.zeros(len(gradient.values)), []
+        for inputs, targets, weights in block.pieces(_PIECE_ROWS):
+            slope = partial(self.slope, targets, weights)
+            outputs.append(backpropagate(layers, slots, inputs, slope, self.recipe.dropout, random))
+            total += gradient.values
+        return {"gradient": total, **_tally(self.recipe.objective, np.concatenate(outputs), block)}
+
+    def take_steps(self, moments: np.ndarray, steps: float, rate: float, block: Block) -> Sums:
+        recipe, random, rows = self.recipe, self.random(block), len(block.inputs)
+        block = block.shuffled(random)
+        values, moments, gradient = self.network.values.copy(), moments.copy(), self.network.zeros()
+        layers, slots = self.network.holding(values).layers(), gradient.layers()
+        shrinkage, total, outputs = _shrinkage(self.network, recipe), np.empty_like(values), []
+        for inputs, targets, weights in block.pieces(recipe.batch_size):
+            slope = partial(self.slope, targets, weights / len(inputs))
+            outputs.append(backpropagate(layers, slots, inputs, slope, recipe.dropout, random))
+            np.multiply(values, shrinkage, out=total)
+            total += gradient.values
+            adam_step(values, moments, total, steps + len(outputs), rate, recipe.adam_epsilon)
+        sizes, outputs = list(map(len, outputs)), np.concatenate(outputs)
+        return {
+            **_tally(recipe.objective, outputs, block),
+            "batches": len(sizes),
+            "batch_loss": (_losses(recipe.objective, outputs, block) / np.repeat(sizes, sizes)).sum(),
+            "values": rows * values,
+            "moments": rows * moments,
+            "adam_steps": rows * (steps + len(sizes)),
+        }
 
 
 def _for_tasks(progress: Progress, recipe: Recipe) -> Network:
@@ -137,12 +121,11 @@ def _for_tasks(progress: Progress, recipe: Recipe) -> Network:
     return network.holding(network.values.astype(recipe.precision, copy=False))
 
 
-def _epoch_work(progress: Progress, recipe: Recipe, epoch: int, rate: float) -> Work:
-    network = _for_tasks(progress, recipe)
+def _epoch_work(progress: Progress, recipe: Recipe, number: int, rate: float) -> Work:
+    epoch = _Epoch(number, _for_tasks(progress, recipe), recipe)
     if recipe.batch_size is None:
-        return partial(_sum_gradients, network, recipe, epoch)
-    moments = progress.moments.astype(recipe.precision, copy=False)
-    return partial(_run_batches, network, moments, progress.steps, rate, recipe, epoch)
+        return epoch.sum_gradients
+    return partial(epoch.take_steps, progress.moments.astype(recipe.precision, copy=False), progress.steps, rate)
 
 
 def _advance(progress: Progress, recipe: Recipe, rate: float, sums: Sums) -> Progress:
@@ -150,40 +133,45 @@ def _advance(progress: Progress, recipe: Recipe, rate: float, sums: Sums) -> Pro
     network = progress.model.network
     if recipe.batch_size is None:
         values, moments, steps = network.values.astype(np.float64), progress.moments.copy(), progress.steps + 1
-        gradient = sums["gradient"] / sums["rows"] + sum(_shrinkage(network, recipe)) * values
+        gradient = sums["gradient"] / sums["rows"] + _shrinkage(network, recipe) * values
         adam_step(values, moments, gradient, steps, rate, recipe.adam_epsilon)
     else:
         values, moments, steps = (sums[name] / sums["rows"] for name in ("values", "moments", "adam_steps"))
-    return replace(progress, model=progress.model._replace(network=network.holding(values)), moments=moments, steps=steps)
+    model = progress.model._replace(network=network.holding(values))
+    return replace(progress, model=model, moments=moments, steps=steps)
 
 
-def _measures(recipe: Recipe, sums: Sums, prefix: str = "") -> dict[str, float]:
+def _measures(recipe: Recipe, sums: Sums, penalty: float, prefix: str = "") -> dict[str, float]:
     by_batch = recipe.loss_per_batch and "batches" in sums
     loss = sums["batch_loss"] / sums["batches"] if by_batch else sums["loss"] / sums["rows"]
-    return {prefix + name: float(value) for name, value in {"loss": loss, **recipe.objective.measures(sums)}.items()}
+    measures = {"loss": loss + penalty, **recipe.objective.measures(sums)}
+    return {prefix + name: float(value) for name, value in measures.items()}
 
 
 def run_epochs(blocks: Blocks, recipe: Recipe, progress: Progress) -> Iterator[Progress]:
     """Train until the recipe is finished, and yield the progress after every epoch.
 
+    Train measures are taken while the epoch runs, with the penalty of the weights that it began with.
+
     The job that validates an epoch also trains the next one, at the rate that follows if nothing improves. Should
     validation lead to another rate, that work is done again, so the result is that of taking turns.
     """
-    ahead: dict[float, Sums] = {}
+    ahead: dict[float, Sums | None] = {}
     while not recipe.is_finished(progress.history):
         epoch, rate = len(progress.history) + 1, recipe.next_rate(progress.history)
         sums = ahead.get(rate) or blocks.total({TRAIN: _epoch_work(progress, recipe, epoch, rate)})[TRAIN]
+        record = {**_measures(recipe, sums, _penalty(_for_tasks(progress, recipe), recipe)), "learning_rate": rate}
         progress = _advance(progress, recipe, rate, sums)
-        record = {**_measures(recipe, sums), "learning_rate": rate}
-        history = (*progress.history, record)
         if blocks.has_validation:
-            work = {VALIDATION: partial(_validate, _for_tasks(progress, recipe), recipe)}
-            likely_rate = recipe.next_rate(history)
-            if not recipe.is_finished(history):
+            network, unimproved = _for_tasks(progress, recipe), (*progress.history, record)
+            work = {VALIDATION: partial(_validate, network, recipe.objective)}
+            likely_rate = recipe.next_rate(unimproved)
+            if not recipe.is_finished(unimproved):
                 work[TRAIN] = _epoch_work(progress, recipe, epoch + 1, likely_rate)
             totals = blocks.total(work)
             ahead = {likely_rate: totals.get(TRAIN)}
-            record |= _measures(recipe, totals[VALIDATION], "val_")
+            record = record | _measures(recipe, totals[VALIDATION], _penalty(network, recipe), "val_")
+        history = (*progress.history, record)
         best = progress.model if recipe.best_epoch(history) == epoch else progress.best
         progress = replace(progress, history=history, best=best)
         yield progress

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.functions.dates import utc_day
@@ -20,8 +24,17 @@ _ENROLLMENT = ("student_id", "course_id")
 
 
 def _once_each(feed: DataFrame) -> DataFrame:
-    """Drop redelivered snapshots. They may come arbitrarily late, so there is no watermark; the state is one id each."""
-    return feed.dropDuplicates([SNAPSHOT_KEY])
+    """Drop redelivered snapshots. They may come arbitrarily late, so there is no watermark: every id stays in state.
+
+    Spark sends all copies of an id to the task that holds it. Copies within an Arrow batch are therefore dropped
+    first, which keeps a storm of redeliveries from landing on that one task.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[SNAPSHOT_KEY].to_numpy(), return_index=True)[1])
+
+    return feed.mapInArrow(without_copies, feed.schema).dropDuplicates([SNAPSHOT_KEY])
 
 
 def daily_course_counts(feed: DataFrame, output: str) -> StreamedTable:
@@ -45,7 +58,8 @@ def completion_scores(feed: DataFrame, model: Model, output: str) -> StreamedTab
     keep = (SNAPSHOT_KEY, "updated_at", *_ENROLLMENT)
     probability = sigmoid(predictions(model)["logit"])
     scores = named({"probability": probability, "predicted": threshold_class(probability)})
-    return AppendedTable(apply_models(_once_each(feed), [model], keep).select(*keep, *scores), output)
+    needed = feed.select(*dict.fromkeys([*keep, *model.input_columns()]))
+    return AppendedTable(apply_models(_once_each(needed), [model], keep).select(*keep, *scores), output)
 
 
 def latest_outcomes(feed: DataFrame, model: Model, output: str) -> StreamedTable:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,3 +82,31 @@ def rows(df: DataFrame) -> list[tuple]:
 
 def column(df: DataFrame, expression: str) -> list:
     return [row[0] for row in df.selectExpr(expression).collect()]
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_stratified(assigned: pd.DataFrame) -> None:
+    """Sizes of exactly 70/15/15, with each label within two rows of its share."""
+    held_out = -(-3 * len(assigned) // 10)
+    sizes = {"train": len(assigned) - held_out, "validation": held_out // 2, "test": held_out - held_out // 2}
+    for split, size in sizes.items():
+        part = assigned[assigned.split == split]
+        assert len(part) == size
+        for label, count in assigned.label.value_counts().items():
+            assert abs((part.label == label).sum() - count * size / len(assigned)) <= 2
+
+
+def pairwise_auc(labels: pd.Series, scores: pd.Series) -> float:
+    lead = np.subtract.outer(scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy())
+    return (np.sign(lead).mean() + 1) / 2
+
+
+def r_squared(pairs: pd.DataFrame) -> pd.Series:
+    """By target, from columns ``actual`` and ``predicted``."""
+    squared_errors = (pairs.actual - pairs.predicted) ** 2
+    return 1 - squared_errors.groupby(pairs.target).mean() / pairs.actual.groupby(pairs.target).var(ddof=0)
