@@ -44,6 +44,10 @@ def literal_array(values: Iterable[str | float | None]) -> str:
     return array_of(map(literal, values))
 
 
+def literal_map(entries: Mapping[str | int, str | float]) -> str:
+    return f"map_from_arrays({literal_array(entries)}, {literal_array(entries.values())})"
+
+
 def struct_of(fields: Mapping[str, str]) -> str:
     return f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in fields.items())})"
 

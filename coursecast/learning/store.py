@@ -75,7 +75,8 @@ def write_model_table(spark: SparkSession, path: str, *models: Model) -> None:
 
 def parameter_table(models: DataFrame) -> DataFrame:
     """Every number of a model table by ``layer`` (from 1), ``param``, unit ``i`` and input ``j`` (else 0)."""
-    by_unit = {name: f"transform(held.{name}, value -> array(value))" for name in PARAMETERS} | {"weights": "held.weights"}
+    by_unit = {name: f"transform(held.{name}, value -> array(value))" for name in PARAMETERS}
+    by_unit["weights"] = "held.weights"
     return (
         models.selectExpr("model_name", "posexplode(layers) AS (layer, held)")
         .selectExpr("model_name", "layer", rows_of({"param": literal(p), "units": u} for p, u in by_unit.items()))

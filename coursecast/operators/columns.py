@@ -39,4 +39,4 @@ def value_counts(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """How often each non-null value of each text column occurs: ``column_name``, ``value``, ``frequency``."""
     columns = list(columns)
     counts = cells(df, map(quoted, columns)).where("value IS NOT NULL").groupBy("slot", "value").count()
-    return counts.select(named({"column_name": f"string({by_slot(columns)})", "value": "string(value)", "frequency": "count"}))
+    return counts.selectExpr(f"string({by_slot(columns)}) AS column_name", "string(value)", "count AS frequency")

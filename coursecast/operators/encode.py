@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursecast.functions.sql import array_of, literal, literal_array, named, quoted, with_columns
+from coursecast.functions.sql import array_of, literal, literal_array, literal_map, named, quoted, with_columns
 from coursecast.operators.columns import value_counts
 from coursecast.operators.impute import MODE
 from coursecast.operators.joins import Lookup, broadcast_limit, row_bytes
@@ -101,7 +101,7 @@ class Vocabularies:
             return cls(found, None)
         ranked = with_position(counts.where(_in_columns(long)).drop("frequency"), ["column_name", "value"])
         starts = accumulate((found[column].size for column in long[:-1]), initial=0)
-        start = f"map_from_arrays({literal_array(long)}, {literal_array(starts)})[column_name]"
+        start = f"{literal_map(dict(zip(long, starts)))}[column_name]"
         return cls(found, ranked.selectExpr("column_name", "value", f"position - {start} AS code"))
 
     @classmethod

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.functions.sql import literal_array, named, quoted
+from coursecast.functions.sql import literal_map, quoted
 from coursecast.session import checkpointed, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.coursecast.broadcastBytes"
@@ -35,29 +35,32 @@ def _key_hash(on: Sequence[str]) -> str:
 
 
 def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """For each key that would overfill a shuffle partition, by its hash: how many partitions its rows fill."""
+    """For each key that would overfill a shuffle partition, by its hash: how many partitions its rows fill.
+
+    There cannot be more such keys than partitions, so only that many of the heaviest are looked at.
+    """
     partitions = shuffle_partitions(rows.sparkSession)
-    seen = Observation()
-    keys = rows.selectExpr(f"{_key_hash(on)} AS key").observe(seen, F.expr("count(*) AS rows"))
-    heaviest = keys.groupBy("key").count().where(f"count >= {_FEWEST_HOT_ROWS}").sort(F.desc("count")).take(partitions)
-    salts = {key: math.ceil(count * partitions / seen.get["rows"]) for key, count in heaviest}
-    return {key: count for key, count in salts.items() if count > 1}
+    counts = rows.groupBy(F.expr(_key_hash(on))).count().where(f"count >= {_FEWEST_HOT_ROWS}")
+    heaviest = counts.sort(F.desc("count")).take(partitions)
+    if not heaviest:
+        return {}
+    fair_share = rows.count() / partitions
+    return {key: math.ceil(count / fair_share) for key, count in heaviest if count > fair_share}
 
 
 def salted_join(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", keys_of: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left or semi join that spreads each hot key of ``rows`` over as many tasks as it needs.
+    """An inner, left or semi join by shuffle that spreads each hot key of ``rows`` over as many tasks as it needs.
 
-    Only the facts of hot keys are copied, twice the number of shuffle partitions at most. The key columns must
-    have the same types on both sides. ``keys_of`` may name a table with the same keys as ``rows`` that is cheaper
-    to count.
+    Only the facts of hot keys are copied, to twice the number of shuffle partitions at most. The key columns must
+    have the same types on both sides. ``keys_of`` may give the keys of ``rows`` in a form that is cheaper to count.
     """
+    facts = facts.hint("merge")
     hot = _salts_of_hot_keys(rows if keys_of is None else keys_of, on)
     if not hot:
         return rows.join(facts, list(on), how)
-    salts_by_hash = f"map_from_arrays({literal_array(hot)}, {literal_array(hot.values())})"
-    salts = f"coalesce(try_element_at({salts_by_hash}, {_key_hash(on)}), 1)"
+    salts = f"coalesce(try_element_at({literal_map(hot)}, {_key_hash(on)}), 1)"
     # A recomputed partition holds the same rows as before, so this salt survives the loss of an executor.
     spread = rows.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {salts})"))
     copies = facts.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))"))
@@ -66,20 +69,24 @@ def salted_join(
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of facts about keys, with an upper bound on its size that was measured and not estimated."""
+    """A table of facts about keys, with a size that was measured and not estimated."""
 
     facts: DataFrame
     size_bytes: int
 
     @classmethod
     def of(cls, facts: DataFrame) -> Lookup:
-        """Compute the table once, and measure it on the way."""
-        measured = Observation()
-        stored = checkpointed(facts.observe(measured, *named({"size": f"coalesce(sum({row_bytes(facts)}), 0)"})))
-        return cls(stored, measured.get["size"])
+        """Compute a table once, and measure it."""
+        return cls.of_stored(checkpointed(facts))
+
+    @classmethod
+    def of_stored(cls, facts: DataFrame) -> Lookup:
+        """Measure a table that is cheap to read again."""
+        return cls(facts, facts.selectExpr(f"coalesce(sum({row_bytes(facts)}), 0)").collect()[0][0])
 
-    def where(self, condition: str) -> Lookup:
-        return replace(self, facts=self.facts.where(condition))
+    @property
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
 
     def join(
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", keys_of: DataFrame | None = None
@@ -87,4 +94,4 @@ class Lookup:
         """Join ``rows`` to the facts: by broadcast while these are small, by a salted shuffle beyond."""
         if self.size_bytes <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(self.facts), list(on), how)
-        return salted_join(rows, self.facts.hint("merge"), on, how, keys_of)
+        return salted_join(rows, self.facts, on, how, keys_of)

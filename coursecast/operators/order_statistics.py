@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from coursecast.functions.sql import array_of, literal, literal_array, named, with_columns
 from coursecast.operators.joins import Lookup
+from coursecast.session import checkpointed
 
 FINE_BINS = 1 << 14
 _COARSE_BITS = 8
@@ -111,10 +112,10 @@ def grouped_values_at_ranks(df: DataFrame, keys: Sequence[str], column: str, ran
     settled = []
     while True:
         holding = bins.where("rank >= first AND rank < first + size").drop("bin")
-        found = Lookup.of(with_columns(holding, {"found": value_at_rank}))
-        settled.append(found.facts.where("found IS NOT NULL").select(*keys, "n", "rank", F.expr("found AS value")))
-        unsettled = found.where("found IS NULL")
-        if unsettled.facts.isEmpty():
+        found = checkpointed(with_columns(holding, {"found": value_at_rank}))
+        settled.append(found.where("found IS NOT NULL").selectExpr(*keys, "n", "rank", "found AS value"))
+        unsettled = Lookup.of_stored(found.where("found IS NULL"))
+        if unsettled.is_empty:
             return reduce(DataFrame.unionByName, settled)
         inside = unsettled.join(values, keys).where("value >= low AND value <= high")
         fine_bin = F.expr(f"{_fine_bin('value', 'low', 'high', 'size')} AS bin")

@@ -11,19 +11,9 @@ from coursecast.functions.missing import recorded_values
 from coursecast.functions.sql import array_of, literal, named, quoted, rows_of
 from coursecast.operators.columns import by_slot, cells, value_counts, with_every_slot
 from coursecast.operators.joins import Lookup
+from coursecast.operators.sketches import DISTINCT_VALUES, QUANTILES, Sketch, sketch_groups
 from coursecast.session import checkpointed
 
-# A sketch of 2^14 registers has a standard error of 0.8 percent.
-_SKETCH_BITS = 14
-# The rank of an approximate median is off by at most one part in this many.
-_MEDIAN_ACCURACY = 4000
-
-
-def _summarize_cells(df: DataFrame, columns: Mapping[str, str], aggregates: Mapping[str, str]) -> DataFrame:
-    counted = with_every_slot(cells(df, columns.values()).selectExpr("*", "1L AS count"), len(columns))
-    totals = counted.groupBy("slot").agg(*named(aggregates))
-    return totals.selectExpr(f"{by_slot(columns)} AS column_name", *aggregates)
-
 
 def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Type, gaps and exact number of distinct values of each column. NaN is a gap.
@@ -62,24 +52,28 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _sketch_columns(df: DataFrame, columns: Mapping[str, str], sketch: Sketch) -> DataFrame:
+    counted = with_every_slot(cells(df, columns.values()).selectExpr("*", "1L AS count"), len(columns))
+    sketched = sketch_groups(counted, ["slot"], sketch, {"present": "count(value)", "rows": "sum(count)"})
+    return sketched.withColumn("column_name", F.expr(by_slot(columns)))
+
+
 def estimate_cardinalities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact number of values and a HyperLogLog estimate of how many are distinct."""
     hashes = {c: f"if({value} IS NULL, NULL, xxhash64({value}))" for c, value in recorded_values(df, columns).items()}
-    aggregates = {
-        "non_null_count": "count(value)",
-        "approx_unique_values": f"hll_sketch_estimate(hll_sketch_agg(value, {_SKETCH_BITS}))",
-    }
-    return _summarize_cells(df, hashes, aggregates)
+    return _sketch_columns(df, hashes, DISTINCT_VALUES).selectExpr(
+        "column_name", "present AS non_null_count", "hll_sketch_estimate(sketch) AS approx_unique_values"
+    )
 
 
 def estimate_medians(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Each expression's exact counts and a near-median from a quantile sketch, in a single scan."""
-    aggregates = {
-        "present_count": "count(value)",
-        "missing_count": "sum(count) - count(value)",
-        "fill_value": f"percentile_approx(value, 0.5, {_MEDIAN_ACCURACY})",
-    }
-    return _summarize_cells(df, columns, aggregates)
+    return _sketch_columns(df, columns, QUANTILES).selectExpr(
+        "column_name",
+        "present AS present_count",
+        "rows - present AS missing_count",
+        "if(present > 0, kll_sketch_get_quantile_double(sketch, 0.5D), NULL) AS fill_value",
+    )
 
 
 def count_gaps(df: DataFrame, stages: Mapping[str, Iterable[str]]) -> DataFrame:

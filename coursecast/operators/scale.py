@@ -37,6 +37,10 @@ class Scaling(NamedTuple):
     mean: float | None = 0.0
     scale: float | None = 1.0
 
+    def or_neutral(self) -> Scaling:
+        """Itself, or the scaling that changes nothing if there were no values to fit."""
+        return Scaling(self.name) if self.mean is None else self
+
     def scaled(self, value: str) -> str:
         return f"({value} - {literal(self.mean)}) / {literal(self.scale)}"
 

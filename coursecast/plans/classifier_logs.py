@@ -69,7 +69,7 @@ def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completion_metrics_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's accuracy, precision, recall, F1 and exact AUC within each course."""
-    scores = _probabilities(spark, data_dir).where(f"{ROW_KEY} IS NOT NULL").select(*RUN, ROW_KEY, "label", "probability")
+    scores = _probabilities(spark, data_dir).select(*RUN, ROW_KEY, "label", "probability").dropna()
     courses = read_table(spark, data_dir, "enrollments").where("course_id IS NOT NULL").select(ROW_KEY, "course_id")
     keys = (*RUN, "course_id")
     quality = classification.with_measures(roc.exact_auc(salted_join(scores, courses, [ROW_KEY]), keys))

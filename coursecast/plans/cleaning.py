@@ -13,6 +13,12 @@ from coursecast.session import concurrently
 from coursecast.sources.tables import read_snapshots, read_table
 
 
+def non_finite_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measure and outcome with NaN and infinities as null, ready for tools that do their own filling."""
+    columns = MEASURES + OUTCOMES
+    return impute.mask_non_finite(read_table(spark, data_dir, "enrollments").select(ROW_KEY, *columns), columns)
+
+
 def impute_numeric_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measure and outcome, with null, NaN and infinite values replaced by the column's exact median."""
     columns = MEASURES + OUTCOMES

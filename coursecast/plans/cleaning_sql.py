@@ -3,6 +3,8 @@
 from coursecast.plans.shared_sql import ENGAGEMENT, ENROLLED_ON, FINITE, LABEL, SNAPSHOTS, date_features, each
 from coursecast.schema import CATEGORIES, IDENTIFIERS, MEASURES, OUTCOMES
 
+FINITE_NUMBERS = f"""SELECT row_id, {each(f"{FINITE} AS {{0}}", MEASURES + OUTCOMES)} FROM enrollments"""
+
 MEDIAN_FILLED = f"""
 SELECT row_id, {each(f"coalesce({FINITE}, (SELECT median({FINITE}) FROM enrollments)) AS {{0}}", MEASURES + OUTCOMES)}
 FROM enrollments

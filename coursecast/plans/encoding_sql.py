@@ -8,8 +8,8 @@ WITH history AS ({long_form("enrollments", "row_id", CATEGORIES)}),
 vocabulary AS ({vocabularies("history")}),
 indicator AS (SELECT place, code, value AS indicated FROM vocabulary WHERE size <= 10 AND code > 0)"""
 
-_INDICATORS = """coalesce(
-    list((value IS NOT DISTINCT FROM indicated)::INT ORDER BY place, code) FILTER (code IS NOT NULL), []) AS indicators"""
+_INDICATORS = """coalesce(list((value IS NOT DISTINCT FROM indicated)::INT ORDER BY place, code)
+    FILTER (code IS NOT NULL), []) AS indicators"""
 
 INDICATORS = f"""{_VOCABULARIES}
 SELECT row_id, {_INDICATORS},

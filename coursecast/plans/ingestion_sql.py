@@ -33,7 +33,8 @@ judged AS (
         WHEN bad_column IS NOT NULL THEN 'bad_number' ELSE 'accepted' END AS verdict
     FROM lines LEFT JOIN bad_numbers USING (line_id)),
 inferred AS (
-    SELECT column_name, ordinal::INT AS ordinal, count(value) AS present, count(value) - count(as_double) AS non_numeric,
+    SELECT column_name, ordinal::INT AS ordinal, count(value) AS present,
+        count(value) - count(as_double) AS non_numeric,
         CASE WHEN present = 0 THEN 'double' WHEN present = count(as_bigint) THEN 'bigint'
             WHEN non_numeric = 0 THEN 'double' ELSE 'string' END AS data_type,
         CASE data_type WHEN 'bigint' THEN count(DISTINCT as_bigint) WHEN 'double' THEN count(DISTINCT as_double)

@@ -32,8 +32,8 @@ vocabulary AS ({vocabularies("(FROM texts WHERE source = 'enrollments')")}),
 modes AS (SELECT column_name, first(value ORDER BY frequency DESC, value) AS fill FROM vocabulary GROUP BY ALL),
 catalog AS (
     SELECT (row_number() OVER (ORDER BY section, place, indicated) - 1)::INT AS slot, * FROM (
-        SELECT DISTINCT 1 AS section, place, NULL::TEXT AS indicated, column_name AS feature, 'code' AS kind, column_name
-        FROM vocabulary WHERE size > 10
+        SELECT DISTINCT 1 AS section, place, NULL::TEXT AS indicated, column_name AS feature, 'code' AS kind,
+            column_name FROM vocabulary WHERE size > 10
         UNION ALL SELECT 2, place, NULL, column_name, if(place <= {len(MEASURES)}, 'measure', 'derived'), column_name
         FROM medians
         UNION ALL SELECT 3, place, value, column_name || '_' || value, 'indicator', column_name
@@ -71,7 +71,8 @@ FROM cells WHERE source = 'new_enrollments' GROUP BY record_id
 # All of the training data but the split and the scaling, which depends on it.
 UNSCALED_TRAINING_ROWS = f"""{_FITTED},
 history AS (FROM records WHERE source = 'enrollments'),
-vectors AS (SELECT record_id, list(value ORDER BY slot) AS features FROM cells WHERE source = 'enrollments' GROUP BY ALL)
+vectors AS (
+    SELECT record_id, list(value ORDER BY slot) AS features FROM cells WHERE source = 'enrollments' GROUP BY ALL)
 SELECT record_id AS row_id, features,
     {each(f"coalesce({FINITE}, (SELECT median({FINITE}) FROM history)) AS {{0}}", OUTCOMES)},
     coalesce({LABEL}, (SELECT (avg({LABEL}) >= 0.5)::INT FROM history)) AS label

@@ -52,22 +52,23 @@ def table_shape_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         *finite_numbers(rows, MEASURES + OUTCOMES).values(),
         *ENGAGEMENT_FEATURES,
     ]
-    return profile.count_gaps(rows, {"loaded": recorded_values(rows, SOURCE_COLUMNS).values(), "engineered": engineered})
+    loaded = recorded_values(rows, SOURCE_COLUMNS).values()
+    return profile.count_gaps(rows, {"loaded": loaded, "engineered": engineered})
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, filled and missing counts, missing share and exact distinct count of every source column."""
-    return profile.profile_columns(read_table(spark, data_dir, "enrollments", spread=True), SOURCE_COLUMNS)
+    return profile.profile_columns(read_table(spark, data_dir, "enrollments"), SOURCE_COLUMNS)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts of all source columns, for tables too large to shuffle their identifiers."""
-    return profile.estimate_cardinalities(read_table(spark, data_dir, "enrollments", spread=True), SOURCE_COLUMNS)
+    return profile.estimate_cardinalities(read_table(spark, data_dir, "enrollments"), SOURCE_COLUMNS)
 
 
 def approx_median_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-median fills for the measures, outcomes and engagement features, from a single scan."""
-    rows = with_engagement_features(read_table(spark, data_dir, "enrollments", spread=True))
+    rows = with_engagement_features(read_table(spark, data_dir, "enrollments"))
     return profile.estimate_medians(rows, finite_numbers(rows, MEASURES + OUTCOMES + ENGAGEMENT_FEATURES))
 
 

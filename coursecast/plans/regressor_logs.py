@@ -32,7 +32,7 @@ def regression_metrics_by_category(spark: SparkSession, data_dir: str) -> DataFr
 
 def prediction_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction with its residual and its target's range: the data of the scatter plots."""
-    pairs = read_table(spark, data_dir, "outcome_scores").select("prediction_id", *RUN_AND_TARGET, "actual", "predicted")
+    pairs = read_table(spark, data_dir, "outcome_scores").drop(ROW_KEY, "scored_at")
     return residuals.with_actual_range(pairs, RUN_AND_TARGET)
 
 
@@ -48,4 +48,4 @@ def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same densities within plotting accuracy, for logs too large to give every residual its own kernel."""
-    return residuals.density(read_table(spark, data_dir, "outcome_scores"), RUN_AND_TARGET, exact=False)
+    return residuals.pooled_density(read_table(spark, data_dir, "outcome_scores"), RUN_AND_TARGET)

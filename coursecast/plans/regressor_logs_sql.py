@@ -2,7 +2,8 @@
 
 from coursecast.plans.shared_sql import ERROR_METRICS
 
-_USABLE = "(SELECT *, actual - predicted AS residual FROM outcome_scores WHERE isfinite(actual) AND isfinite(predicted))"
+_USABLE = """(SELECT *, actual - predicted AS residual FROM outcome_scores
+    WHERE isfinite(actual) AND isfinite(predicted))"""
 
 ERRORS = f"SELECT run_id, target, {ERROR_METRICS} FROM {_USABLE} GROUP BY run_id, target"
 

@@ -58,7 +58,8 @@ def completion_probabilities(table: str, key: str) -> str:
 
 
 PREDICTED_COLUMN = "any_value(predicted) FILTER (target = '{0}') AS predicted_{0}"
-_ACTUAL = f"SELECT row_id, column_name AS target, value AS actual FROM ({long_form('enrollments', 'row_id', FIVE_TARGETS, FINITE)})"
+_ACTUAL = f"""SELECT row_id, column_name AS target, value AS actual
+    FROM ({long_form("enrollments", "row_id", FIVE_TARGETS, FINITE)})"""
 
 SCORED_SNAPSHOTS = f"""
 SELECT update_id, student_id, course_id, probability, (probability > 0.5)::INT AS predicted_completed,

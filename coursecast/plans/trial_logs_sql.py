@@ -23,7 +23,8 @@ judged AS (
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'inf'::DOUBLE), false) AS improves FROM watched),
 streaks AS (SELECT *, sum(improves::INT) OVER (PARTITION BY trial_id, task ORDER BY epoch) AS streak FROM judged),
 waiting AS (
-    SELECT *, sum((NOT improves)::INT) OVER (PARTITION BY trial_id, task, streak ORDER BY epoch) AS waited FROM streaks),
+    SELECT *, sum((NOT improves)::INT) OVER (PARTITION BY trial_id, task, streak ORDER BY epoch) AS waited
+    FROM streaks),
 stops AS (
     SELECT trial_id, task, coalesce(min(epoch) FILTER (waited = patience), max(epoch)) AS stop_epoch,
         bool_or(waited = patience) AS stopped_early FROM waiting GROUP BY ALL)

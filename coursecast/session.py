@@ -12,15 +12,24 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
+    "spark.app.name": "coursecast",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark drops a checkpoint's files once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Tables are partitioned three ways at most, so rows can be written without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Streams remember every snapshot id, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master, memory and partitions come from ``spark-submit``."""
-    return SparkSession.builder.appName("coursecast").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

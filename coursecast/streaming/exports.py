@@ -8,7 +8,7 @@ from coursecast.operators.csv_records import classify_lines, count_lines_per_fil
 from coursecast.schema import SOURCE_TYPES
 from coursecast.session import work_folder
 from coursecast.sources.tables import stream_table
-from coursecast.streaming.sinks import PartitionedTable, StreamedTable
+from coursecast.streaming.sinks import AppendedTable, StreamedTable
 
 
 def loaded_lines(lines: DataFrame, output: str) -> StreamedTable:
@@ -16,7 +16,7 @@ def loaded_lines(lines: DataFrame, output: str) -> StreamedTable:
 
     Both are parts of one table, so a batch commits to both or to neither.
     """
-    return PartitionedTable(classify_lines(lines, SOURCE_TYPES), output, partition_by="status")
+    return AppendedTable(classify_lines(lines, SOURCE_TYPES), output, partition_by="status")
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:

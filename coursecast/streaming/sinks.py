@@ -6,14 +6,15 @@ the same output folder makes it go on where it stopped.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from coursecast.functions.sql import literal, with_columns
 from coursecast.operators.ordering import latest_per_key
 from coursecast.sources.folders import exists, publish, published
 
@@ -21,7 +22,9 @@ _BATCH = "_batch"
 
 
 @dataclass(frozen=True)
-class StreamedTable:
+class StreamedTable(ABC):
+    """A streaming DataFrame and the folder in which its results are kept."""
+
     rows: DataFrame
     output: str
 
@@ -29,16 +32,17 @@ class StreamedTable:
     def path(self) -> str:
         return f"{self.output}/table"
 
-    def writer(self) -> DataStreamWriter:
-        raise NotImplementedError
-
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table as written so far."""
-        raise NotImplementedError
+
+    @abstractmethod
+    def _writer(self) -> DataStreamWriter:
+        """The sink, without checkpoint and trigger."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as ``"1 minute"``, or without one take what is there and stop."""
-        writer = self.writer().option("checkpointLocation", f"{self.output}/checkpoint")
+        writer = self._writer().option("checkpointLocation", f"{self.output}/checkpoint")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> DataFrame:
@@ -47,29 +51,25 @@ class StreamedTable:
         return self.read()
 
 
+@dataclass(frozen=True)
 class AppendedTable(StreamedTable):
     """Rows are only added. Spark's file sink lists the committed files, so each row is read exactly once."""
 
-    def writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.format("parquet").option("path", self.path)
+    partition_by: str | None = None
 
     def read(self) -> DataFrame:
         return self.rows.sparkSession.read.schema(self.rows.schema).parquet(self.path)
 
-
-@dataclass(frozen=True)
-class PartitionedTable(AppendedTable):
-    partition_by: str
-
-    def writer(self) -> DataStreamWriter:
-        return super().writer().partitionBy(self.partition_by)
+    def _writer(self) -> DataStreamWriter:
+        writer = self.rows.writeStream.format("parquet").option("path", self.path)
+        return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
 @dataclass(frozen=True)
 class UpsertedTable(StreamedTable):
     """New keys are inserted and known ones updated: the row last in ``order`` wins, by default the last written.
 
-    A batch writes only its own ``changes``, so it costs the same however large the table is. After ``merge_every``
+    A batch writes only its own ``changes``, so it costs the same however large the table is. Every ``merge_every``
     batches, the changes and the last snapshot are merged into a new ``snapshot``. A batch that is repeated after
     a stop writes the same rows again, which changes nothing.
     """
@@ -78,24 +78,25 @@ class UpsertedTable(StreamedTable):
     order: Sequence[str] = (_BATCH,)
     merge_every: int = 16
 
-    def writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.outputMode("update").foreachBatch(self.upsert)
+    def read(self) -> DataFrame:
+        parts = self._live_parts()
+        stored = self._stored(self.rows.sparkSession, parts)
+        return (latest_per_key(stored, self.keys, self.order) if len(parts) > 1 else stored).select(self.rows.columns)
 
     def upsert(self, batch: DataFrame, number: int) -> None:
-        changes, parts = batch.withColumn(_BATCH, F.lit(number).cast("bigint")), self._parts()
-        with publish(batch.sparkSession, self.path) as version:
+        spark, parts = batch.sparkSession, self._live_parts()
+        changes = with_columns(batch, {_BATCH: literal(number)})
+        with publish(spark, self.path) as version:
             if 0 < len(parts) < self.merge_every:
-                self._latest(changes).write.parquet(f"{version}/changes")
+                changes.write.parquet(f"{version}/changes")
             else:
-                merged = self._read(batch, parts).unionByName(changes) if parts else changes
-                self._latest(merged).write.parquet(f"{version}/snapshot")
+                merged = latest_per_key(self._stored(spark, parts).unionByName(changes), self.keys, self.order)
+                merged.write.parquet(f"{version}/snapshot")
 
-    def read(self) -> DataFrame:
-        parts = self._parts()
-        stored = self._read(self.rows, parts)
-        return (self._latest(stored) if len(parts) > 1 else stored).select(self.rows.columns)
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.outputMode("update").foreachBatch(self.upsert)
 
-    def _parts(self) -> list[str]:
+    def _live_parts(self) -> list[str]:
         """The last snapshot and all changes since."""
         spark, parts = self.rows.sparkSession, []
         for version in published(spark, self.path):
@@ -104,9 +105,5 @@ class UpsertedTable(StreamedTable):
             parts.append(f"{version}/changes")
         return parts
 
-    def _read(self, beside: DataFrame, parts: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.rows.schema, StructField(_BATCH, LongType())])
-        return beside.sparkSession.read.schema(schema).parquet(*parts)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, self.order)
+    def _stored(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
+        return spark.read.schema(StructType([*self.rows.schema, StructField(_BATCH, LongType())])).parquet(*parts)

@@ -130,12 +130,13 @@ def _scored_row(draw: random.Random) -> int | None:
 def completion_scores(draw: random.Random) -> list[dict]:
     on_thresholds = [math.nextafter(n / 199, side) for n in range(200) for side in (-1, n / 199, 2)]
     logits = (0.0, 1.0, 1.0, -2.5, 4000.0, -4000.0, *NOT_FINITE)
+    special = (*NOT_FINITE, -0.0, 0.5)
     runs = {
-        1: [{"probability": _sometimes(draw, draw.choice(on_thresholds), (*NOT_FINITE, -0.0, 0.5))} for _ in range(3000)],
+        1: [{"probability": _sometimes(draw, draw.choice(on_thresholds), special)} for _ in range(3000)],
         2: [{"probability": 0.5} for _ in range(20)],
         3: [{"probability": draw.random() / 2, "label": 0} for _ in range(20)],
         4: [{"logit_0": draw.choice(logits), "logit_1": draw.choice(logits)} for _ in range(150)],
-        5: [{"logit_0": 1.0, "logit_1": 0.0, "probability": draw.choice((0.9, 1.5, NAN)), "label": 1} for _ in range(20)],
+        5: [{"logit_0": 1.0, "logit_1": 0.0, "probability": value, "label": 1} for value in (0.9, 1.5, NAN) * 7],
         6: [{"probability": NAN}],
         7: [{"probability": number / 100, "label": int(number > 49)} for number in range(100)],
         8: [{"probability": 0.5 + draw.random() * 1e-12} for _ in range(200)],
@@ -174,7 +175,8 @@ def epoch_logs(draw: random.Random) -> list[dict]:
         return _sometimes(draw, round(draw.random(), trial % 3), NOT_FINITE, share=1 if trial == 0 else 0.2)
 
     entries = [
-        {"trial_id": trial, "task": task, "epoch": epoch, **{m: measure(trial) for m in ("loss", "val_loss", "val_auc")}}
+        {"trial_id": trial, "task": task, "epoch": epoch}
+        | {name: measure(trial) for name in ("loss", "val_loss", "val_auc")}
         for trial in range(12)
         for task in ("regression", "classification", "Regression")
         for epoch in draw.choices(range(1, 71), k=draw.choice((1, 25, 90, 200)))
@@ -186,7 +188,7 @@ def epoch_logs(draw: random.Random) -> list[dict]:
 
 def review_requests(draw: random.Random) -> list[dict]:
     students = ("S1", "S1", "S2", "s3", "S4 ", "nobody", "", None)
-    return [{"request_id": n, "student_id": student, "requested_at": _moment(draw)} for n, student in enumerate(students)]
+    return [{"request_id": n, "student_id": typed, "requested_at": _moment(draw)} for n, typed in enumerate(students)]
 
 
 BUILDERS = (enrollments, new_enrollments, export_lines, completion_scores, outcome_scores, epoch_logs, review_requests)

@@ -78,7 +78,8 @@ def test_running_totals_carry_across_slices(spark):
 
 
 def test_latest_row_per_key(spark):
-    table = spark.createDataFrame([("a", 1, 2, "x"), ("a", 1, 3, None), ("a", 0, 9, "z")], "k string, t int, n int, v string")
+    versions = [("a", 1, 2, "x"), ("a", 1, 3, None), ("a", 0, 9, "z")]
+    table = spark.createDataFrame(versions, "k string, t int, n int, v string")
     assert rows(latest_per_key(table, ["k"], ["t", "n"])) == [("a", 1, 3, None)]
 
 
@@ -119,7 +120,8 @@ def test_ranks_tell_apart_integers_that_doubles_cannot(spark):
 @pytest.mark.usefixtures("many_scans")
 def test_grouped_values_at_ranks_equal_a_sort(spark):
     groups = hard_distributions() | {"single": np.array([4.0])}
-    table = spark.createDataFrame(pa.Table.from_pylist([{"g": g, "v": v} for g, values in groups.items() for v in values]))
+    members = [{"g": group, "v": value} for group, values in groups.items() for value in values]
+    table = spark.createDataFrame(pa.Table.from_pylist(members))
     found = grouped_values_at_ranks(table, ["g"], "v", ["n DIV 4", "n DIV 2"])
     expected = {(g, len(v), rank, np.sort(v)[rank]) for g, v in groups.items() for rank in (len(v) // 4, len(v) // 2)}
     assert sorted(rows(found)) == sorted(expected)

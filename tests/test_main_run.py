@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from coursecast import cli
 from coursecast.plans import five_target_study, main_run, pass_fail_study
@@ -85,7 +86,7 @@ def test_the_command_line_reports_a_missing_input(job, tmp_path, caplog):
 
 
 def test_depths_are_compared_on_awkward_rows_with_a_repaired_label(spark, odd_dir, tmp_path):
-    one_sided = read_table(spark, odd_dir, "enrollments").drop("completed").selectExpr("*", "'Not Completed' AS completed")
+    one_sided = read_table(spark, odd_dir, "enrollments").withColumn("completed", F.lit("Not Completed"))
     recipes = {name: brief(recipe) for name, recipe in pass_fail_study.ARCHITECTURES.items()}
     compared = pass_fail_study.compare_architectures(one_sided, str(tmp_path), recipes).toPandas()
     assert dict(zip(compared.architecture, compared.parameter_count)) == {"standard": 4706, "deep": 15522}

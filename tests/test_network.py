@@ -29,23 +29,23 @@ def test_gradients_match_finite_differences(recipe, outputs, targets):
     x, y = draw.normal(size=(9, 3)), draw.integers(0, 2, (9, targets)).astype(float)
 
     def loss_and_gradient(values):
-        gradient = network.holding(np.zeros_like(values))
+        gradient = network.zeros()
         layers, same_dropout = network.holding(values.copy()).layers(), np.random.default_rng(1)
         result = backpropagate(
             layers, gradient.layers(), x, lambda o: recipe.objective.slope(o, y), recipe.dropout, same_dropout
         )
         return recipe.objective.losses(result, y).sum(), gradient.values
 
-    nudges = 1e-6 * np.eye(len(network.values))
-    slopes = [(loss_and_gradient(network.values + n)[0] - loss_and_gradient(network.values - n)[0]) / 2e-6 for n in nudges]
-    np.testing.assert_allclose(loss_and_gradient(network.values)[1], slopes, rtol=1e-4, atol=1e-6)
+    values, nudges = network.values, 1e-6 * np.eye(len(network.values))
+    slopes = [(loss_and_gradient(values + nudge)[0] - loss_and_gradient(values - nudge)[0]) / 2e-6 for nudge in nudges]
+    np.testing.assert_allclose(loss_and_gradient(values)[1], slopes, rtol=1e-4, atol=1e-6)
 
 
 def test_dropout_keeps_the_expected_output():
     recipe = replace(PASS_FAIL_CLASSIFIER, hidden=(16,), dropout=(0.3,))
     network, x = recipe.new_network(3, 2), np.ones((40_000, 3))
-    gradient = network.holding(np.zeros_like(network.values))
-    noisy = backpropagate(network.layers(), gradient.layers(), x, np.zeros_like, recipe.dropout, np.random.default_rng(0))
+    gradients, random = network.zeros().layers(), np.random.default_rng(0)
+    noisy = backpropagate(network.layers(), gradients, x, np.zeros_like, recipe.dropout, random)
     assert noisy.std(axis=0).min() > 0.01
     np.testing.assert_allclose(noisy.mean(axis=0), forward(network.layers(), x[:1])[0], atol=0.005)
 

@@ -144,8 +144,9 @@ def test_stored_state_prepares_rows_identically(spark, prepared, odd_dir):
 
 
 def test_fitted_state_names_the_columns_that_new_rows_lack(spark, prepared, odd_dir):
+    reloaded = Preparation.load(spark, f"{prepared[1]}/state")
     with pytest.raises(ValueError, match="city"):
-        Preparation.load(spark, f"{prepared[1]}/state").transform(read_table(spark, odd_dir, "enrollments").drop("city"), [])
+        reloaded.transform(read_table(spark, odd_dir, "enrollments").drop("city"), keep=[])
 
 
 def test_the_manifest_describes_the_run(spark, prepared, odd_dir):

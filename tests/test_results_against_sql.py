@@ -40,6 +40,7 @@ STATED_IN_SQL = {
     profiling.category_value_counts: profiling_sql.RANKED_VALUES,
     profiling.course_counts_by_category: profiling_sql.COURSE_COUNTS,
     profiling.cardinality_routing: profiling_sql.ENCODING_ROUTES,
+    cleaning.non_finite_to_null: cleaning_sql.FINITE_NUMBERS,
     cleaning.impute_numeric_median: cleaning_sql.MEDIAN_FILLED,
     cleaning.impute_text_mode: cleaning_sql.MODE_FILLED,
     cleaning.repair_degenerate_label: cleaning_sql.REPAIRED_LABELS,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -63,7 +64,7 @@ def test_aggregates(spark, odd_dir, tmp_path, job, table, sql):
 )
 def test_predictions(spark, odd_dir, tmp_path, job, model_name, sql):
     (model,) = saved_models(spark, odd_dir, model_name)
-    table = stream_with_a_stop(spark, odd_dir, "new_enrollments", tmp_path, lambda feed, output: job(feed, model, output))
+    table = stream_with_a_stop(spark, odd_dir, "new_enrollments", tmp_path, partial(job, model=model))
     assert_matches_sql(table, sql, odd_dir)
 
 

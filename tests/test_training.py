@@ -135,19 +135,22 @@ def test_the_stored_model_is_the_best_epoch_and_scores_as_reported(spark, table,
     scores = classification.by_probability(scored.selectExpr("label", f"1 / (1 + exp(-{logit})) AS probability"))
     measures = classification.with_measures(classification.confusion_counts(scores)).first()
     penalty = 1e-3 * sum(np.square(layer["weights"]).sum() for layer in trained.model.network.layers()[:-1])
-    assert best.val_loss == pytest.approx(classification.probability_losses(scores).first().log_loss + penalty, rel=1e-5)
+    loss = classification.probability_losses(scores).first().log_loss
+    assert best.val_loss == pytest.approx(loss + penalty, rel=1e-5)
     assert best.val_auc == pytest.approx(roc.threshold_auc(scores).first().binned_auc, abs=1e-4)
-    assert (best.val_accuracy, best.val_precision, best.val_recall) == (measures.accuracy, measures.precision, measures.recall)
+    assert all(getattr(best, f"val_{name}") == measures[name] for name in ("accuracy", "precision", "recall"))
 
 
 def test_training_without_rows_is_refused(table):
-    with pytest.raises(ValueError, match="no rows"), cached_blocks(table, {}, new_model(MINI_BATCH), MINI_BATCH, ["label"]):
+    no_blocks = cached_blocks(table, {}, new_model(MINI_BATCH), MINI_BATCH, ["label"])
+    with pytest.raises(ValueError, match="no rows"), no_blocks:
         pass
 
 
 def test_tasks_run_where_the_package_is_not_installed(tmp_path):
     check = "import pickle, sys; pickle.load(sys.stdin.buffer).network.layers(); assert 'coursecast' not in sys.modules"
-    subprocess.run([sys.executable, "-c", check], input=cloudpickle.dumps(new_model(MINI_BATCH)), cwd=tmp_path, check=True)
+    shipped = cloudpickle.dumps(new_model(MINI_BATCH))
+    subprocess.run([sys.executable, "-c", check], input=shipped, cwd=tmp_path, check=True)
 
 
 def test_equal_inputs_get_equal_predictions_in_any_batch(spark, small_dir):
