@@ -61,8 +61,7 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
     return table.sort_by([(name, "ascending") for name in exact]).to_pylist()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
-    actual = result.toArrow()
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
@@ -70,10 +69,10 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
         assert not wrong, f"got and expected {wrong} in {got}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert len(expected) > 0, "the comparison would be empty"
-    assert_same_rows(result, expected)
+    assert_same_rows(result.toArrow() if isinstance(result, DataFrame) else result, expected)
 
 
 def rows(df: DataFrame) -> list[tuple]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coursecast import cli
 from coursecast.plans import five_target_study, main_run, pass_fail_study
-from coursecast.plans.recipes import COMPLETION_CLASSIFIER, FIVE_TARGET_REGRESSOR, OUTCOME_REGRESSOR
+from coursecast.plans.recipes import COMPLETION_CLASSIFIER, FIVE_TARGET_REGRESSOR, OUTCOME_REGRESSOR, WARM_UP, without_noise
 from coursecast.sources.folders import current
 from coursecast.sources.tables import read_snapshots, read_table
 from tests.support import rows
@@ -97,6 +97,16 @@ def test_depths_are_compared_on_awkward_rows_with_a_repaired_label(spark, odd_di
     assert pd.read_parquet(f"{current(spark, str(tmp_path))}/rows").label.sum() == passed
 
 
+def test_each_stage_goes_on_from_the_one_before(spark, small_dir, tmp_path):
+    recipe = brief(without_noise(WARM_UP))
+    enrollments = read_table(spark, small_dir, "enrollments")
+    stages = pass_fail_study.train_in_stages(enrollments, str(tmp_path), {"first": recipe, "second": recipe})
+    losses = dict(stages.select("stage", "train_loss").collect())
+    second = pd.read_parquet(f"{current(spark, str(tmp_path))}/second/history").set_index("epoch")
+    assert second.loss[1] == pytest.approx(losses["first"])
+    assert losses["second"] < losses["first"]
+
+
 def test_awkward_rows_get_finite_predictions(spark, odd_dir, tmp_path):
     enrollments = read_table(spark, odd_dir, "enrollments")
     pairs = five_target_study.run_five_target_study(enrollments, str(tmp_path), brief(FIVE_TARGET_REGRESSOR)).toPandas()

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from coursecast.plans import (
     classifier_logs,
@@ -27,7 +31,7 @@ from coursecast.plans import (
     trial_logs_sql,
 )
 from coursecast.streaming import exports, exports_sql, quality, quality_sql, snapshots, snapshots_sql
-from tests.support import assert_matches_sql
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, settings
 
 STATED_IN_SQL = {
     ingestion.ingest_enrollment_csv: ingestion_sql.ACCEPTED_RECORDS,
@@ -95,12 +99,29 @@ STATED_IN_SQL = {
 each_job = pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
 
 
+def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[Callable, Future]:
+    """On tables this small a job mostly waits for planning, so those that the tests ask for run side by side."""
+    jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job=job: job(spark, data_dir).toArrow()) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def supplied_results(request, spark, medium_dir):
+    return run_selected_jobs(request, spark, medium_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, odd_dir):
+    with settings(spark, LARGE_DATA_SETTINGS):
+        return run_selected_jobs(request, spark, odd_dir)
+
+
 @each_job
-def test_on_supplied_tables(spark, medium_dir, job):
-    assert_matches_sql(job(spark, medium_dir), STATED_IN_SQL[job], medium_dir)
+def test_on_supplied_tables(supplied_results, medium_dir, job):
+    assert_matches_sql(supplied_results[job].result(), STATED_IN_SQL[job], medium_dir)
 
 
 @each_job
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables_by_the_paths_for_large_data(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), STATED_IN_SQL[job], odd_dir)
+def test_on_awkward_tables_by_the_paths_for_large_data(awkward_results, odd_dir, job):
+    assert_matches_sql(awkward_results[job].result(), STATED_IN_SQL[job], odd_dir)
