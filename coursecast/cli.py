@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from coursecast.plans import five_target_study, ingestion, main_run, pass_fail_study, preparation
 from coursecast.schema import SNAPSHOT_KEY
 from coursecast.session import build_session
-from coursecast.sources.folders import current, require_input
+from coursecast.sources.folders import current
+from coursecast.sources.tables import read_as_stored
 
 log = logging.getLogger("coursecast")
 
@@ -62,8 +63,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         case "five-targets":
             five_target_study.run_five_target_study(enrollments().drop(*options.exclude), output)
         case "score":
-            require_input(spark, source)
-            main_run.score_with_run(spark.read.parquet(source).dropDuplicates([SNAPSHOT_KEY]), options.run, output)
+            main_run.score_with_run(read_as_stored(spark, source).dropDuplicates([SNAPSHOT_KEY]), options.run, output)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

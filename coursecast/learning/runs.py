@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from coursecast.learning.recipe import History, Recipe
 from coursecast.learning.store import pick_models, read_model_table, write_model_table
 from coursecast.learning.training import Progress, run_epochs
 from coursecast.session import concurrently
-from coursecast.sources.folders import current, publish, write_file
+from coursecast.sources.folders import current, publish, published, write_file
 from coursecast.sources.reports import store_parquet
 from coursecast.sources.tables import small_table
 
@@ -55,10 +56,21 @@ def load_checkpoint(spark: SparkSession, checkpoints: str) -> Progress:
     return Progress(model, stacked, counters["steps"], tuple(counters["history"]), best)
 
 
+def resume_or_start(spark: SparkSession, model: Model, folder: str) -> Progress:
+    """Where the run in ``folder`` stopped, or the start of a new one from ``model`` if it left no checkpoint."""
+    checkpoints = f"{folder}/checkpoints"
+    return load_checkpoint(spark, checkpoints) if any(published(spark, checkpoints)) else Progress.start(model)
+
+
+def _publish_best(spark: SparkSession, model: Model, epoch: int, folder: str) -> None:
+    with publish(spark, f"{folder}/best_model") as version:
+        write_model_table(spark, f"{version}/epoch-{epoch}.parquet", model)
+
+
 def train(
     blocks: Blocks,
     recipe: Recipe,
-    progress: Progress,
+    start: Progress,
     folder: str,
     *,
     checkpoint_every: int | None = None,
@@ -66,19 +78,22 @@ def train(
 ) -> Progress:
     """Run the recipe's remaining epochs, or those up to ``stop_after``.
 
-    If the recipe watches a measure, each new best is published in ``best_model``. Checkpoints go to ``checkpoints``.
+    If the recipe watches a measure, each new best is published in ``best_model`` while the next epoch runs.
+    Checkpoints go to ``checkpoints``, at the given interval and when stopping.
     """
-    spark = blocks.table.sparkSession
-    for progress in run_epochs(blocks, recipe, progress):
-        epoch = len(progress.history)
-        log.info("%s, epoch %d: %s", progress.model.name, epoch, progress.history[-1])
-        if recipe.early_stop and progress.best is progress.model:
-            with publish(spark, f"{folder}/best_model") as version:
-                write_model_table(spark, f"{version}/epoch-{epoch}.parquet", progress.best)
-        if epoch == stop_after or (checkpoint_every and epoch % checkpoint_every == 0):
-            save_checkpoint(spark, progress, f"{folder}/checkpoints")
-        if epoch == stop_after:
-            break
+    spark, progress, saves = blocks.table.sparkSession, start, []
+    with ThreadPoolExecutor(1) as background:
+        for progress in run_epochs(blocks, recipe, start):
+            epoch = len(progress.history)
+            log.info("%s, epoch %d: loss %.4f", progress.model.name, epoch, progress.history[-1]["loss"])
+            if recipe.early_stop and progress.best is progress.model:
+                saves.append(background.submit(_publish_best, spark, progress.best, epoch, folder))
+            if epoch == stop_after or (checkpoint_every and epoch % checkpoint_every == 0):
+                save_checkpoint(spark, progress, f"{folder}/checkpoints")
+            if epoch == stop_after:
+                break
+    for save in saves:
+        save.result()
     return progress
 
 

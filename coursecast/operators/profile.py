@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from coursecast.functions.missing import recorded_values
 from coursecast.functions.sql import array_of, literal, named, quoted, rows_of
-from coursecast.operators.columns import by_slot, cells, value_counts, with_every_slot
+from coursecast.operators.columns import by_slot, value_counts, with_every_slot
 from coursecast.operators.joins import Lookup
-from coursecast.operators.sketches import DISTINCT_VALUES, QUANTILES, Sketch, sketch_groups
+from coursecast.operators.sketches import DISTINCT_VALUES, QUANTILES, sketch_columns
 from coursecast.session import checkpointed
 
 
@@ -52,23 +52,17 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _sketch_columns(df: DataFrame, columns: Mapping[str, str], sketch: Sketch) -> DataFrame:
-    counted = with_every_slot(cells(df, columns.values()).selectExpr("*", "1L AS count"), len(columns))
-    sketched = sketch_groups(counted, ["slot"], sketch, {"present": "count(value)", "rows": "sum(count)"})
-    return sketched.withColumn("column_name", F.expr(by_slot(columns)))
-
-
 def estimate_cardinalities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact number of values and a HyperLogLog estimate of how many are distinct."""
     hashes = {c: f"if({value} IS NULL, NULL, xxhash64({value}))" for c, value in recorded_values(df, columns).items()}
-    return _sketch_columns(df, hashes, DISTINCT_VALUES).selectExpr(
+    return sketch_columns(df, hashes, DISTINCT_VALUES).selectExpr(
         "column_name", "present AS non_null_count", "hll_sketch_estimate(sketch) AS approx_unique_values"
     )
 
 
 def estimate_medians(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Each expression's exact counts and a near-median from a quantile sketch, in a single scan."""
-    return _sketch_columns(df, columns, QUANTILES).selectExpr(
+    return sketch_columns(df, columns, QUANTILES).selectExpr(
         "column_name",
         "present AS present_count",
         "rows - present AS missing_count",

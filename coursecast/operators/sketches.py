@@ -1,4 +1,4 @@
-"""Sketches of a column per group, merged in two levels so that no task has to merge those of all the others."""
+"""Mergeable sketches. They are merged in two levels, so that no task has to take in those of all the others."""
 
 from __future__ import annotations
 
@@ -8,26 +8,45 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.functions.sql import named
+from coursecast.functions.sql import named, rows_of, struct_of
+from coursecast.operators.columns import by_slot, with_every_slot
 
-_TASKS_PER_MERGE = 1024
+_TASKS_PER_LOT = 1024
 
 
 class Sketch(NamedTuple):
-    """The aggregate that sketches the column ``value``, and the one that merges a column ``sketch`` of those."""
+    """Templates of the aggregate that sketches values, and of the one that merges such sketches."""
 
     build: str
     merge: str
 
 
 # HyperLogLog with 2^14 registers: a standard error of 0.8 percent.
-DISTINCT_VALUES = Sketch("hll_sketch_agg(value, 14)", "hll_union_agg(sketch)")
+DISTINCT_VALUES = Sketch("hll_sketch_agg({}, 14)", "hll_union_agg({})")
 # KLL (Karnin, Lang and Liberty, 2016): 99 of 100 ranks are right within 0.04 percent of the rows.
-QUANTILES = Sketch("kll_sketch_agg_double(value, 8000)", "kll_merge_agg_double(sketch, 8000)")
+QUANTILES = Sketch("kll_sketch_agg_double({}, 8000)", "kll_merge_agg_double({}, 8000)")
 
 
-def sketch_groups(df: DataFrame, keys: Sequence[str], sketch: Sketch, sums: Mapping[str, str]) -> DataFrame:
-    """Per group: the ``sketch`` of ``value``, and the given aggregates, which must add up across tasks."""
-    lots = df.withColumn("_lot", F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
-    partial = lots.groupBy(*keys, "_lot").agg(*named({"sketch": sketch.build, **sums}))
-    return partial.groupBy(*keys).agg(*named({"sketch": sketch.merge, **{name: f"sum({name})" for name in sums}}))
+def _with_lot(df: DataFrame) -> DataFrame:
+    return df.withColumn("_lot", F.expr(f"spark_partition_id() DIV {_TASKS_PER_LOT}"))
+
+
+def sketch_groups(df: DataFrame, keys: Sequence[str], column: str, sketch: Sketch) -> DataFrame:
+    """The ``sketch`` of a column within each group."""
+    lots = _with_lot(df).groupBy(*keys, "_lot").agg(*named({"sketch": sketch.build.format(column)}))
+    return lots.groupBy(*keys).agg(*named({"sketch": sketch.merge.format("sketch")}))
+
+
+def sketch_columns(df: DataFrame, columns: Mapping[str, str], sketch: Sketch) -> DataFrame:
+    """Per expression, from one scan: ``column_name``, its ``sketch``, and exact ``rows`` and ``present`` values."""
+    values = {f"value_{slot}": value for slot, value in enumerate(columns.values())}
+    built = {name: struct_of({"sketch": sketch.build.format(name), "present": f"count({name})"}) for name in values}
+    lots = _with_lot(df.select(named(values))).groupBy("_lot").agg(*named({**built, "count": "count(*)"}))
+    per_slot = lots.selectExpr("count", rows_of({"slot": str(slot), "built": name} for slot, name in enumerate(values)))
+    merged = {"sketch": sketch.merge.format("built.sketch"), "present": "coalesce(sum(built.present), 0)"}
+    return (
+        with_every_slot(per_slot, len(columns))
+        .groupBy("slot")
+        .agg(*named({**merged, "rows": "sum(count)"}))
+        .withColumn("column_name", F.expr(by_slot(columns)))
+    )

@@ -54,13 +54,25 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *, spread: bool =
     return spread_small_input(df, path) if spread else df
 
 
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read the columns that the files really have. A declared schema would hide an absent one behind nulls."""
+    require_input(spark, path)
+    return spark.read.parquet(path)
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enrollments, for a job that passes over them many times. A small input is spread once, not every time."""
-    enrollments = read_table(spark, data_dir, "enrollments")
-    spread = spread_small_input(enrollments, table_path(data_dir, "enrollments"))
+    """The enrollments as stored, for a job that passes over them many times. A small input is spread only once."""
+    path = table_path(data_dir, "enrollments")
+    enrollments = read_as_stored(spark, path)
+    spread = spread_small_input(enrollments, path)
     return enrollments if spread is enrollments else checkpointed(spread)
 
 
+def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of running enrollments as stored, with each redelivered snapshot once."""
+    return read_as_stored(spark, table_path(data_dir, "new_enrollments")).dropDuplicates([SNAPSHOT_KEY])
+
+
 def spread_small_input(df: DataFrame, path: str) -> DataFrame:
     """Deal the rows of a few small files to the idle cores, by their first column. A large input is left alone."""
     files, size = files_and_bytes(df.sparkSession, path)
@@ -70,11 +82,6 @@ def spread_small_input(df: DataFrame, path: str) -> DataFrame:
     return df.repartition(tasks, df.columns[0]) if 2 * files <= tasks and 0 < size <= cores * most else df
 
 
-def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed of running enrollments, with each redelivered snapshot once."""
-    return read_table(spark, data_dir, "new_enrollments").dropDuplicates([SNAPSHOT_KEY])
-
-
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of the files that arrive in it."""
     path = table_path(data_dir, table)

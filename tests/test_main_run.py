@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from coursecast import cli
 from coursecast.plans import five_target_study, main_run, pass_fail_study
-from coursecast.plans.recipes import COMPLETION_CLASSIFIER, FIVE_TARGET_REGRESSOR, OUTCOME_REGRESSOR, WARM_UP, without_noise
+from coursecast.plans.recipes import (
+    COMPLETION_CLASSIFIER,
+    FIVE_TARGET_REGRESSOR,
+    OUTCOME_REGRESSOR,
+    WARM_UP,
+    without_noise,
+)
 from coursecast.sources.folders import current
 from coursecast.sources.tables import read_snapshots, read_table
 from tests.support import rows

@@ -17,7 +17,7 @@ from coursecast.operators.scale import Scaler
 from coursecast.plans import preparation, preparation_sql
 from coursecast.schema import CATEGORIES, MEASURES, Roles
 from coursecast.sources.folders import current
-from coursecast.sources.tables import read_table
+from coursecast.sources.tables import read_history, read_table, table_path
 from tests.support import assert_matches_sql, assert_stratified, column, rows, run_sql
 
 
@@ -161,6 +161,8 @@ def test_the_manifest_describes_the_run(spark, prepared, odd_dir):
 
 
 def test_a_missing_column_stops_the_run_before_it_writes(spark, small_dir, tmp_path):
+    history = read_table(spark, small_dir, "enrollments").drop("quiz_attempts")
+    history.write.parquet(table_path(str(tmp_path), "enrollments"))
     with pytest.raises(ValueError, match="quiz_attempts"):
-        preparation.run_preparation(read_table(spark, small_dir, "enrollments").drop("quiz_attempts"), str(tmp_path))
-    assert not any(tmp_path.iterdir())
+        preparation.run_preparation(read_history(spark, str(tmp_path)), str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
