@@ -85,9 +85,9 @@ def _add_up_partials(partials: pa.Table) -> dict[str, Sums]:
 
 
 def _freeze_imports() -> None:
-    """Spark's Python workers collect garbage after every task, and spend 50 ms of it on the imported libraries.
+    """Spark's Python workers collect garbage after every task, and most of that time goes to imported libraries.
 
-    Freezing those once exempts them from later collections, which nearly halves a short epoch.
+    Freezing those once exempts them from later collections, which saves some 60 ms of processor time per task.
     """
     if len(gc.get_objects()) > _MANY_OBJECTS:
         gc.freeze()
@@ -95,6 +95,8 @@ def _freeze_imports() -> None:
 
 @dataclass(frozen=True)
 class Blocks:
+    """A cached table with one row per block and split, in ``tasks`` partitions."""
+
     table: DataFrame
     tasks: int
     precision: str
@@ -136,7 +138,7 @@ def cached_blocks(
     weight: str = "1",
     vector: str | None = None,
 ) -> Iterator[Blocks]:
-    """Code the train and validation rows for a model, and keep them cached while the block is open.
+    """Code the train and validation rows for a model, and keep them cached for the length of a ``with``.
 
     ``rows`` have a unique ``row_id`` and a ``split``, and ``sizes`` counts them by split. ``targets`` and ``weight``
     are expressions; the weight applies to train rows only.

@@ -38,6 +38,8 @@ class Output(NamedTuple):
 
 
 class Model(NamedTuple):
+    """All that is needed to turn a row into predictions."""
+
     name: str
     inputs: tuple[Input, ...]
     network: Network

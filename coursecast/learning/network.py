@@ -11,6 +11,7 @@ import numpy as np
 BATCH_NORM_EPSILON = 1e-3
 BATCH_NORM_MOMENTUM = 0.99
 ADAM_BETAS = (0.9, 0.999)
+_TILE_ROWS = 256
 
 # What a layer may hold. weights[i][j] leads from input j to unit i; the last four belong to batch normalization.
 PARAMETERS = ("weights", "bias", "gamma", "beta", "moving_mean", "moving_var")
@@ -48,8 +49,18 @@ def _affine(layer: Layer, x: np.ndarray) -> np.ndarray:
     return h
 
 
-def forward(layers: Sequence[Layer], x: np.ndarray) -> np.ndarray:
-    """The last layer's values, without dropout and with the moving normalization statistics."""
+def forward(layers: Sequence[Layer], inputs: np.ndarray) -> np.ndarray:
+    """The last layer's values, without dropout and with the moving normalization statistics.
+
+    Rows go through in tiles of one size. That keeps them in cache, and it keeps a row's result from depending, in
+    its last digit, on how many other rows came with it.
+    """
+    padded = np.pad(inputs, ((0, -len(inputs) % _TILE_ROWS), (0, 0)))
+    tiles = padded.reshape(-1, _TILE_ROWS, inputs.shape[1])
+    return np.concatenate([_forward_tile(layers, tile) for tile in tiles])[: len(inputs)]
+
+
+def _forward_tile(layers: Sequence[Layer], x: np.ndarray) -> np.ndarray:
     for layer in layers[:-1]:
         x = _affine(layer, x)
         np.maximum(x, 0, out=x)
@@ -60,57 +71,72 @@ def forward(layers: Sequence[Layer], x: np.ndarray) -> np.ndarray:
     return _affine(layers[-1], x)
 
 
+class _Trace(NamedTuple):
+    """What the way back needs to know about a hidden layer's training pass."""
+
+    active: np.ndarray
+    standardized: np.ndarray | None
+    gain: np.ndarray | None
+    kept: np.ndarray | None
+
+
+def _activate(layer: Layer, h: np.ndarray, dropout: float, random: np.random.Generator, ones: np.ndarray) -> _Trace:
+    """Apply ReLU, batch normalization and dropout to ``h`` in place."""
+    active, standardized, gain, kept = h > 0, None, None, None
+    np.maximum(h, 0, out=h)
+    if "gamma" in layer:
+        mean = ones @ h / len(h)
+        h -= mean
+        variance = ones @ (h * h) / len(h)
+        layer["moving_mean"] += (1 - BATCH_NORM_MOMENTUM) * (mean - layer["moving_mean"])
+        layer["moving_var"] += (1 - BATCH_NORM_MOMENTUM) * (variance - layer["moving_var"])
+        inverse_deviation = 1 / np.sqrt(variance + BATCH_NORM_EPSILON)
+        standardized, gain = h * inverse_deviation, layer["gamma"] * inverse_deviation
+        h *= gain
+        h += layer["beta"]
+    if dropout:
+        kept = (random.random(h.shape, np.float32) >= dropout) * h.dtype.type(1 / (1 - dropout))
+        h *= kept
+    return _Trace(active, standardized, gain, kept)
+
+
+def _undo_activation(slope: np.ndarray, trace: _Trace, gradient: Layer, ones: np.ndarray) -> None:
+    """Carry ``slope`` back through ``_activate`` in place."""
+    if trace.kept is not None:
+        slope *= trace.kept
+    if trace.standardized is not None:
+        np.matmul(ones, slope, out=gradient["beta"])
+        np.matmul(ones, slope * trace.standardized, out=gradient["gamma"])
+        slope -= gradient["beta"] / len(slope)
+        slope -= trace.standardized * (gradient["gamma"] / len(slope))
+        slope *= trace.gain
+    slope *= trace.active
+
+
 def backpropagate(
     layers: Sequence[Layer],
     gradients: Sequence[Layer],
-    x: np.ndarray,
+    inputs: np.ndarray,
     loss_slope: Callable[[np.ndarray], np.ndarray],
     dropout: Sequence[float],
     random: np.random.Generator,
 ) -> np.ndarray:
     """One training pass over a batch: fill ``gradients``, update the moving statistics, return the outputs."""
-    rows = len(x)
-    ones = np.ones(rows, x.dtype)
-    trail = []
+    # A product with ones is the quickest column sum of a small matrix.
+    ones = np.ones(len(inputs), inputs.dtype)
+    seen, traces = [inputs], []
     for layer, rate in zip(layers[:-1], dropout, strict=True):
-        h = _affine(layer, x)
-        active = h > 0
-        np.maximum(h, 0, out=h)
-        standardized = gain = kept = None
-        if "gamma" in layer:
-            mean = ones @ h / rows
-            h -= mean
-            variance = ones @ (h * h) / rows
-            layer["moving_mean"] += (1 - BATCH_NORM_MOMENTUM) * (mean - layer["moving_mean"])
-            layer["moving_var"] += (1 - BATCH_NORM_MOMENTUM) * (variance - layer["moving_var"])
-            inverse_deviation = 1 / np.sqrt(variance + BATCH_NORM_EPSILON)
-            standardized, gain = h * inverse_deviation, layer["gamma"] * inverse_deviation
-            h *= gain
-            h += layer["beta"]
-        if rate:
-            kept = (random.random(h.shape, np.float32) >= rate) * h.dtype.type(1 / (1 - rate))
-            h *= kept
-        trail.append((x, active, standardized, gain, kept))
-        x = h
-    outputs = _affine(layers[-1], x)
+        seen.append(_affine(layer, seen[-1]))
+        traces.append(_activate(layer, seen[-1], rate, random, ones))
+    outputs = _affine(layers[-1], seen[-1])
 
     slope = loss_slope(outputs)
     for number in reversed(range(len(layers))):
-        np.matmul(slope.T, x, out=gradients[number]["weights"])
+        np.matmul(slope.T, seen.pop(), out=gradients[number]["weights"])
         np.matmul(ones, slope, out=gradients[number]["bias"])
-        if number == 0:
-            break
-        x, active, standardized, gain, kept = trail[number - 1]
-        slope = slope @ layers[number]["weights"]
-        if kept is not None:
-            slope *= kept
-        if standardized is not None:
-            shift = np.matmul(ones, slope, out=gradients[number - 1]["beta"])
-            stretch = np.matmul(ones, slope * standardized, out=gradients[number - 1]["gamma"])
-            slope -= shift / rows
-            slope -= standardized * (stretch / rows)
-            slope *= gain
-        slope *= active
+        if number > 0:
+            slope = slope @ layers[number]["weights"]
+            _undo_activation(slope, traces.pop(), gradients[number - 1], ones)
     return outputs
 
 

@@ -10,20 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from coursecast.functions.missing import finite_numbers
-from coursecast.functions.sql import literal, quoted, rows_of
+from coursecast.functions.scores import larger_logit_class, sigmoid, threshold_class
+from coursecast.functions.sql import literal, quoted, rows_of, with_columns
 from coursecast.learning.model import Model, Output
-from coursecast.learning.network import Layer, forward
+from coursecast.learning.network import forward
 from coursecast.sources.tables import require_columns
 
-# Rows pass through the network in tiles of one size. That keeps them in cache, and it keeps a row's result
-# from depending on how many other rows share its batch.
-_TILE_ROWS = 256
 
+def apply_models(df: DataFrame, models: Sequence[Model], keep: Sequence[str], vector: str | None = None) -> DataFrame:
+    """The ``keep`` columns and the outputs of every model, from one pass. Read them with ``predictions``.
+
+    Inputs come from the columns of their names, or from the array column ``vector``. Only the needed columns reach
+    Python, as Arrow batches. The models travel with the task; their size is set by their layers, not by the rows.
+    """
+    for model in models:
+        require_columns(df, model.input_columns(vector), f"Model {model.name!r}")
+    needed = dict.fromkeys([*keep, *(column for model in models for column in model.input_columns(vector))])
+    rows = df.selectExpr(*map(quoted, needed))
+    outputs = [StructField(_column(model, output), DoubleType()) for model in models for output in model.outputs]
+    schema = StructType([*(rows.schema[column] for column in keep), *outputs])
+    names = schema.names
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            results = [forward(model.network.layers(), model.input_matrix(batch, vector)) for model in models]
+            yield pa.record_batch([*(batch[column] for column in keep), *np.hstack(results).T], names=names)
 
-def last_layer(layers: Sequence[Layer], inputs: np.ndarray) -> np.ndarray:
-    padded = np.pad(inputs, ((0, -len(inputs) % _TILE_ROWS), (0, 0)))
-    tiles = padded.reshape(-1, _TILE_ROWS, inputs.shape[1])
-    return np.concatenate([forward(layers, tile) for tile in tiles])[: len(inputs)]
+    return rows.mapInArrow(score, schema)
 
 
 def _column(model: Model, output: Output) -> str:
@@ -35,31 +48,33 @@ def raw_value(model: Model, output: Output) -> str:
     return quoted(_column(model, output))
 
 
-def predictions(model: Model) -> dict[str, str]:
-    """Each output of a model in its own units, from the result of ``apply_models``."""
-    return {o.name: f"({raw_value(model, o)} * {literal(o.scale)} + {literal(o.mean)})" for o in model.outputs}
+def predictions(model: Model, prefix: str = "") -> dict[str, str]:
+    """Each output of a model in its own units, in the result of ``apply_models``."""
+    return {
+        prefix + output.name: f"({raw_value(model, output)} * {literal(output.scale)} + {literal(output.mean)})"
+        for output in model.outputs
+    }
 
 
-def apply_models(df: DataFrame, models: Sequence[Model], keep: Sequence[str], vector: str | None = None) -> DataFrame:
-    """The ``keep`` columns and the outputs of every model, from one pass over the rows.
+def probability(model: Model) -> str:
+    """The probability of class 1 under a model with one logit or two, in the result of ``apply_models``."""
+    logits = predictions(model)
+    return sigmoid(logits["logit"] if "logit" in logits else f"{logits['logit_1']} - {logits['logit_0']}")
 
-    Only the needed columns reach Python, as Arrow batches. The models travel with the task; their size is set by
-    their layers and doesn't grow with the rows.
-    """
-    for model in models:
-        require_columns(df, model.input_columns(vector), f"Model {model.name!r}")
-    needed = dict.fromkeys([*keep, *(column for model in models for column in model.input_columns(vector))])
-    rows = df.selectExpr(*map(quoted, needed))
-    outputs = [StructField(_column(model, output), DoubleType()) for model in models for output in model.outputs]
-    schema = StructType([*(rows.schema[column] for column in keep), *outputs])
-    names = schema.names
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            results = [last_layer(model.network.layers(), model.input_matrix(batch, vector)) for model in models]
-            yield pa.record_batch([*(batch[column] for column in keep), *np.hstack(results).T], names=names)
+def classify_by_probability(df: DataFrame, model: Model, keep: Sequence[str], vector: str | None = None) -> DataFrame:
+    """Per row: a classifier's ``probability`` and the class that it gives as ``predicted``."""
+    scored = apply_models(df, [model], keep, vector).selectExpr(*keep, f"{probability(model)} AS probability")
+    return with_columns(scored, {"predicted": threshold_class("probability")})
 
-    return rows.mapInArrow(score, schema)
+
+def classify_by_logits(
+    df: DataFrame, models: Sequence[Model], keep: Sequence[str], vector: str | None = None
+) -> DataFrame:
+    """Per row and two-logit model: ``model_name``, ``logit_0``, ``logit_1`` and the ``predicted`` class."""
+    logits = rows_of({"model_name": literal(model.name), **predictions(model)} for model in models)
+    scored = apply_models(df, models, keep, vector).selectExpr(*keep, logits)
+    return with_columns(scored, {"predicted": larger_logit_class("logit_0", "logit_1")})
 
 
 def predicted_and_actual(

@@ -17,10 +17,9 @@ import numpy as np
 
 from coursecast.learning.blocks import TRAIN, VALIDATION, Block, Blocks, Work
 from coursecast.learning.model import Model
-from coursecast.learning.network import Network, adam_step, backpropagate
+from coursecast.learning.network import Network, adam_step, backpropagate, forward
 from coursecast.learning.objectives import Objective, Sums
 from coursecast.learning.recipe import History, Recipe
-from coursecast.learning.scoring import last_layer
 
 # A full batch is worked through in pieces of this many rows, which fit the processor's cache.
 _PIECE_ROWS = 512
@@ -67,7 +66,7 @@ def _tally(objective: Objective, outputs: np.ndarray, block: Block) -> Sums:
 
 
 def _validate(network: Network, objective: Objective, block: Block) -> Sums:
-    return _tally(objective, last_layer(network.layers(), block.inputs), block)
+    return _tally(objective, forward(network.layers(), block.inputs), block)
 
 
 class _Epoch(NamedTuple):

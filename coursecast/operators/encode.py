@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursecast.functions.sql import array_of, literal, literal_array, literal_map, named, quoted, with_columns
 from coursecast.operators.columns import value_counts
@@ -41,6 +42,8 @@ class Vocabulary(NamedTuple):
 
 
 class Indicator(NamedTuple):
+    """A feature that is 1 where a column has one particular value."""
+
     column: str
     value: str
 
@@ -53,8 +56,8 @@ class Indicator(NamedTuple):
         return f"{quoted(self.column)} <=> {literal(self.value)}"
 
 
-def _in_columns(columns: Iterable[str]) -> str:
-    return f"array_contains(CAST({literal_array(columns)} AS ARRAY<STRING>), column_name)"
+def _in_columns(columns: Iterable[str]) -> Column:
+    return F.col("column_name").isin(list(columns))
 
 
 def _code_in_list(text: str, values: Sequence[str]) -> str:

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursecast.functions.sql import array_of, literal, literal_array, named, with_columns
+from coursecast.functions.sql import array_of, literal, named, with_columns
+from coursecast.operators.columns import by_slot, cells
 from coursecast.operators.joins import Lookup
 from coursecast.session import checkpointed
 
@@ -47,7 +48,11 @@ class _Bin(NamedTuple):
     low: float
     high: float
 
+    def only_inside(self, value: str) -> str:
+        return f"if({value} >= {literal(self.low)} AND {value} <= {literal(self.high)}, {value}, NULL)"
+
     def value_at(self, rank: int) -> float | None:
+        """The value at a rank in this bin, if the bin's ends already tell it."""
         if rank == self.first or self.low == self.high:
             return self.low
         return self.high if rank == self.first + self.size - 1 else None
@@ -55,8 +60,8 @@ class _Bin(NamedTuple):
 
 def _histograms(df: DataFrame, values: Sequence[str], bin_of_value: str) -> list[pa.Table]:
     """The occupied bins of each expression, in ascending order."""
-    cells = df.selectExpr(f"posexplode({array_of(values)}) AS (slot, value)").where("value IS NOT NULL")
-    bins = cells.groupBy("slot", F.expr(f"{bin_of_value} AS bin")).agg(*named(_BIN_CONTENT)).toArrow()
+    present = cells(df, values).where("value IS NOT NULL")
+    bins = present.groupBy("slot", F.expr(f"{bin_of_value} AS bin")).agg(*named(_BIN_CONTENT)).toArrow()
     return [bins.filter(pc.equal(bins["slot"], slot)).sort_by("low") for slot in range(len(values))]
 
 
@@ -86,12 +91,8 @@ def values_at_ranks(
     }
     while unsettled := {key: bin_ for key, bin_ in found.items() if bin_.value_at(key[1]) is None}:
         bins = sorted(set(unsettled.values()))
-        inside = [
-            f"if({columns[b.column]} >= {literal(b.low)} AND {columns[b.column]} <= {literal(b.high)}, "
-            f"{columns[b.column]}, NULL)"
-            for b in bins
-        ]
-        bounds = {name: f"{literal_array(getattr(b, name) for b in bins)}[slot]" for name in _BIN_CONTENT}
+        inside = [bin_.only_inside(columns[bin_.column]) for bin_ in bins]
+        bounds = {name: by_slot(getattr(bin_, name) for bin_ in bins) for name in _BIN_CONTENT}
         fine = dict(zip(bins, _histograms(df, inside, _fine_bin("value", **bounds))))
         for (column, rank), bin_ in unsettled.items():
             found[column, rank] = _bin_with_rank(column, fine[bin_], bin_.first, rank)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursecast.functions.sql import literal_array, named, with_columns
-from coursecast.session import checkpointed
+from coursecast.session import checkpointed, shuffle_partitions
 
 SLICE = "_slice"
 # monotonically_increasing_id() counts a partition's rows in this many low bits, below the partition's number.
@@ -29,6 +29,11 @@ def with_slice(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window within slices. Left to hashing, several slices could land on the same task."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+
+
 def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Add each row's position in the sort order, from 0 and without gaps, at the cost of one sort."""
     numbered = checkpointed(df.sort(*order).withColumn(name, F.monotonically_increasing_id()))
@@ -68,7 +73,7 @@ def with_preceding(
     results = {f"{column}_before": value for column, value in aggregates.items()}
     results |= {f"{column}_total": f"first({column}_total)" for column in aggregates}
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
+        one_task_per_slice(sliced.unionByName(carried, allowMissingColumns=True))
         .withColumns({name: F.expr(value).over(earlier_rows) for name, value in results.items()})
         .where("_carried IS NULL")
         .drop("_carried", SLICE)

@@ -40,6 +40,7 @@ _ARROW_TYPES = {
 # With less input than the first per task, starting the task costs more than it saves.
 # With more than the second per core, the scan has enough row groups to be parallel by itself.
 _SPREAD_BYTES = (128 << 10, 64 << 20)
+_BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -82,13 +83,12 @@ def spread_small_input(df: DataFrame, path: str) -> DataFrame:
     return df.repartition(tasks, df.columns[0]) if 2 * files <= tasks and 0 < size <= cores * most else df
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of the files that arrive in it."""
+def stream_table(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """Read a table as a stream of the files that arrive in it. A backlog is taken in batches of bounded size."""
     path = table_path(data_dir, table)
     require_input(spark, path)
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    bytes_per_batch = bytes_per_batch or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a folder or a pattern, so a table that is a single file is named by a pattern.
     return reader.parquet(table_path(data_dir, f"{{{table}}}") if is_file(spark, path) else path)
 

@@ -9,10 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.functions.dates import utc_day
-from coursecast.functions.scores import sigmoid, threshold_class
 from coursecast.functions.sql import named
 from coursecast.learning.model import Model
-from coursecast.learning.scoring import apply_models, predictions
+from coursecast.learning.scoring import apply_models, classify_by_probability, predictions
 from coursecast.learning.store import saved_models
 from coursecast.operators.scale import column_statistics
 from coursecast.schema import MEASURES, OUTCOMES, SNAPSHOT_KEY
@@ -56,10 +55,8 @@ def scaler_statistics(feed: DataFrame, output: str) -> StreamedTable:
 def completion_scores(feed: DataFrame, model: Model, output: str) -> StreamedTable:
     """One probability of completion per snapshot."""
     keep = (SNAPSHOT_KEY, "updated_at", *_ENROLLMENT)
-    probability = sigmoid(predictions(model)["logit"])
-    scores = named({"probability": probability, "predicted": threshold_class(probability)})
     needed = feed.select(*dict.fromkeys([*keep, *model.input_columns()]))
-    return AppendedTable(apply_models(_once_each(needed), [model], keep).select(*keep, *scores), output)
+    return AppendedTable(classify_by_probability(_once_each(needed), model, keep), output)
 
 
 def latest_outcomes(feed: DataFrame, model: Model, output: str) -> StreamedTable:
@@ -69,8 +66,7 @@ def latest_outcomes(feed: DataFrame, model: Model, output: str) -> StreamedTable
     """
     keep = (*_ENROLLMENT, SNAPSHOT_KEY, "updated_at")
     known = feed.where(" AND ".join(f"{key} IS NOT NULL" for key in _ENROLLMENT))
-    outcomes = named({f"predicted_{name}": value for name, value in predictions(model).items()})
-    scored = apply_models(known, [model], keep).select(*keep, *outcomes)
+    scored = apply_models(known, [model], keep).select(*keep, *named(predictions(model, prefix="predicted_")))
     return UpsertedTable(scored, output, _ENROLLMENT, order=("updated_at", SNAPSHOT_KEY))
 
 

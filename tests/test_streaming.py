@@ -30,7 +30,7 @@ def stream_with_a_stop(spark, data_dir: str, table: str, folder: Path, job):
     arrivals.mkdir()
 
     def catch_up():
-        return job(stream_table(spark, str(folder), table, files_per_batch=1), output=str(output)).catch_up()
+        return job(stream_table(spark, str(folder), table, bytes_per_batch=1), output=str(output)).catch_up()
 
     assert catch_up().isEmpty()
     pq.write_table(whole[: len(whole) // 2], arrivals / "first.parquet")
