@@ -8,11 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursecast.learning.store import saved_models
 from coursecast.plans import five_target_study, ingestion, main_run, pass_fail_study, preparation
-from coursecast.schema import SNAPSHOT_KEY
 from coursecast.session import build_session
 from coursecast.sources.folders import current
-from coursecast.sources.tables import read_as_stored
+from coursecast.sources.tables import read_as_stored, stream_table
+from coursecast.streaming import exports, quality, snapshots
 
 log = logging.getLogger("coursecast")
 
@@ -24,6 +25,16 @@ _EXPORT_JOBS = {
     "pass-fail": "run the pass-or-fail study",
     "five-targets": "run the five-target study",
 }
+# Each stream with the table that it reads and the saved models that it needs.
+_STREAMS = {
+    "exports": (exports.loaded_lines, "export_lines", ()),
+    "course-counts": (snapshots.daily_course_counts, "new_enrollments", ()),
+    "scaler-statistics": (snapshots.scaler_statistics, "new_enrollments", ()),
+    "completion": (snapshots.completion_scores, "new_enrollments", ("completion",)),
+    "latest-outcomes": (snapshots.latest_outcomes, "new_enrollments", ("five_outcomes",)),
+    "classifier-quality": (quality.daily_classifier_quality, "completion_scores", ()),
+    "regressor-errors": (quality.regressor_errors, "outcome_scores", ()),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,14 +47,21 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--infer-columns", action="store_true", help="take names from the header, types from values")
         if name not in ("explore", "ingest"):
             job.add_argument("--exclude", nargs="+", default=[], metavar="FEATURE", help="inputs to do without")
+
     score = jobs.add_parser("score", help="predict for new snapshots with the networks of a train run")
     score.add_argument("input", help="a Parquet table of snapshots")
     score.add_argument("output", help="the folder in which to publish the predictions")
     score.add_argument("--run", required=True, help="the output folder of a train run")
+
+    stream = jobs.add_parser("stream", help="bring a streamed table up to date")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("input", help="the data folder in whose tables new files arrive")
+    stream.add_argument("output", help="the folder of the table and its checkpoint")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, and look for input this often")
     return parser
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
     source, output = options.input, options.output
 
     def enrollments() -> DataFrame:
@@ -63,18 +81,24 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         case "five-targets":
             five_target_study.run_five_target_study(enrollments().drop(*options.exclude), output)
         case "score":
-            main_run.score_with_run(read_as_stored(spark, source).dropDuplicates([SNAPSHOT_KEY]), options.run, output)
+            main_run.score_with_run(read_as_stored(spark, source), options.run, output)
+    log.info("Published %s", current(spark, output))
+
+
+def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    define, table, model_names = _STREAMS[options.name]
+    models = saved_models(spark, options.input, *model_names) if model_names else ()
+    define(stream_table(spark, options.input, table), *models, options.output).start(options.every).awaitTermination()
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    run = _run_stream if options.job == "stream" else _run_batch
     try:
-        _run(spark, options)
+        run(SparkSession.getActiveSession() or build_session(), options)
     except FileNotFoundError as missing:
         log.error("%s", missing)
         return 1
-    log.info("Published %s", current(spark, options.output))
     return 0

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coursecast.functions.sql import literal_array, named, with_columns
@@ -34,6 +34,14 @@ def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
 
 
+def window_of_group(keys: Sequence[str], number: str = SLICE) -> WindowSpec:
+    """A window per group. Without keys it spans the table, which must hold one summary row per slice ``number``.
+
+    That case gets a key that is always false, because Spark would otherwise warn of moving all data to one task.
+    """
+    return Window.partitionBy(*keys) if keys else Window.partitionBy(F.col(number) < 0)
+
+
 def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Add each row's position in the sort order, from 0 and without gaps, at the cost of one sort."""
     numbered = checkpointed(df.sort(*order).withColumn(name, F.monotonically_increasing_id()))
@@ -53,7 +61,7 @@ def with_preceding(
     """
     sliced = checkpointed(with_slice(df, [*keys, *order]))
     aggregates = {column: f"{function}({column})" for column, function in functions.items()}
-    group = Window.partitionBy(*keys)
+    group = window_of_group(keys)
     earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, SLICE)

@@ -72,6 +72,12 @@ SOURCE_TYPES = {
 }
 SOURCE_COLUMNS = tuple(SOURCE_TYPES)
 
+# The columns that loading and preparation put beside those of a record.
+BOOKKEEPING = frozenset(
+    ("line_id", "file_name", "line_no", "line", "reason", "bad_column", "status")
+    + (ROW_KEY, "enrolled_on", "label", "split")
+)
+
 
 def text_columns(schema: StructType, without: Collection[str] = ()) -> tuple[str, ...]:
     """The string columns of a table, in table order."""

@@ -69,9 +69,18 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrollments if spread is enrollments else checkpointed(spread)
 
 
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots of running enrollments as stored, redelivered ones included."""
+    return read_as_stored(spark, table_path(data_dir, "new_enrollments"))
+
+
+def without_redeliveries(feed: DataFrame) -> DataFrame:
+    return feed.dropDuplicates([SNAPSHOT_KEY])
+
+
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed of running enrollments as stored, with each redelivered snapshot once."""
-    return read_as_stored(spark, table_path(data_dir, "new_enrollments")).dropDuplicates([SNAPSHOT_KEY])
+    """Each snapshot once, with the declared schema."""
+    return without_redeliveries(read_table(spark, data_dir, "new_enrollments"))
 
 
 def spread_small_input(df: DataFrame, path: str) -> DataFrame:

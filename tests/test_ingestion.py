@@ -48,6 +48,12 @@ def test_names_come_from_the_header_and_types_from_all_values(spark):
     assert infer_schema(lines) == {"whole": "bigint", "real, too": "double", "text": "string", "empty": "double"}
 
 
+def test_header_names_never_clash(spark):
+    lines = lines_of(spark, "Status,a,A,", "open,1,2,3")
+    parsed = classify_lines(lines, infer_schema(lines)).where("line_no = 2")
+    assert rows(parsed.select("status", "status_", "a", "a_", "unnamed")) == [("accepted", "open", 1, 2, 3)]
+
+
 def test_files_with_different_headers_are_refused(spark):
     with pytest.raises(ValueError, match="same header"):
         infer_schema(lines_of(spark, "a,b").union(lines_of(spark, "b,a")))

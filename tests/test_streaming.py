@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from coursecast import cli
 from coursecast.learning.store import saved_models
 from coursecast.operators.csv_records import accepted_records, count_lines_per_file, rejected_lines
 from coursecast.plans import ingestion_sql
@@ -75,6 +76,12 @@ def test_streamed_exports_end_like_a_batch_load(spark, odd_dir, tmp_path):
     assert_matches_sql(count_lines_per_file(lines), exports_sql.LINES_PER_FILE, odd_dir)
 
 
+def test_a_second_call_from_the_command_line_adds_nothing(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        assert cli.main(["stream", "completion", odd_dir, str(tmp_path)]) == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/table"), snapshots_sql.COMPLETION_SCORES, odd_dir)
+
+
 def test_changes_are_merged_into_snapshots_as_they_pile_up(spark, tmp_path):
     def batch(*entries):
         return spark.createDataFrame(entries, "key string, version int")
