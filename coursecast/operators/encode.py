@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.functions.sql import array_of, literal, literal_array, literal_map, named, quoted, with_columns
+from coursecast.functions.sql import array_of, literal, literal_map, named, quoted, with_columns
 from coursecast.operators.columns import value_counts
 from coursecast.operators.impute import MODE
 from coursecast.operators.joins import Lookup, broadcast_limit, row_bytes
@@ -29,7 +29,7 @@ GAP_TEXT = "nan"
 VOCABULARY_TYPES = {"column_name": "string", "value": "string", "code": "bigint"}
 # A vocabulary up to this size is held as a list and written into the query as a constant.
 _LISTED_BYTES = 256 << 10
-_VALUES_PER_SEARCH = 16
+_VALUES_PER_MAP = 4
 
 
 class Vocabulary(NamedTuple):
@@ -61,10 +61,8 @@ def _in_columns(columns: Iterable[str]) -> Column:
 
 
 def _code_in_list(text: str, values: Sequence[str]) -> str:
-    """Spark searches a constant from one end to the other, so a longer list is first divided by checksum."""
-    if len(values) <= _VALUES_PER_SEARCH:
-        return f"coalesce(array_position(CAST({literal_array(values)} AS ARRAY<STRING>), {text}), 0) - 1"
-    parts = [{} for _ in range(0, len(values), _VALUES_PER_SEARCH)]
+    """Spark searches a constant map from one end to the other, so the codes are divided among maps by checksum."""
+    parts = [{} for _ in range(len(values) // _VALUES_PER_MAP + 1)]
     for code, value in enumerate(values):
         parts[zlib.crc32(value.encode()) % len(parts)][value] = code
     constant = f"from_json({literal(json.dumps(parts))}, 'array<map<string, bigint>>')"
