@@ -141,7 +141,7 @@ def cached_blocks(
     """Code the train and validation rows for a model, and keep them cached for the length of a ``with``.
 
     ``rows`` have a unique ``row_id`` and a ``split``, and ``sizes`` counts them by split. ``targets`` and ``weight``
-    are expressions; the weight applies to train rows only.
+    are expressions; the weight applies to train rows only, and a missing target or weight counts as 0.
     """
     if not sizes.get(TRAIN):
         raise ValueError(f"There are no rows to train {model.name!r} on.")

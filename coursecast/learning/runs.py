@@ -109,6 +109,8 @@ def history_table(spark: SparkSession, recipe: Recipe, history: History) -> Data
 
 def finish(spark: SparkSession, recipe: Recipe, progress: Progress, folder: str) -> Trained:
     """Write ``final_model``, which has the best epoch's weights, and ``history``."""
+    if not np.isfinite(progress.best.network.values).all():
+        raise FloatingPointError(f"Training {progress.best.name!r} diverged. Check for extreme targets or rates.")
     write_model_table(spark, f"{folder}/final_model/model.parquet", progress.best)
     table = read_model_table(spark, f"{folder}/final_model")
     (model,), history = concurrently(

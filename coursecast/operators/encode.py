@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.functions.sql import array_of, literal, literal_map, named, quoted, with_columns
+from coursecast.functions.sql import array_of, literal, literal_array, literal_map, named, quoted, with_columns
 from coursecast.operators.columns import value_counts
 from coursecast.operators.impute import MODE
 from coursecast.operators.joins import Lookup, broadcast_limit, row_bytes
@@ -29,7 +29,7 @@ GAP_TEXT = "nan"
 VOCABULARY_TYPES = {"column_name": "string", "value": "string", "code": "bigint"}
 # A vocabulary up to this size is held as a list and written into the query as a constant.
 _LISTED_BYTES = 256 << 10
-_VALUES_PER_MAP = 4
+_VALUES_PER_SEARCH = 4
 
 
 class Vocabulary(NamedTuple):
@@ -60,13 +60,22 @@ def _in_columns(columns: Iterable[str]) -> Column:
     return F.col("column_name").isin(list(columns))
 
 
+def _constant(lists: list[list], element_type: str) -> str:
+    """Nested lists as one literal. Written out element by element, a long one would slow down planning."""
+    return f"from_json({literal(json.dumps(lists))}, 'array<array<{element_type}>>', map('mode', 'FAILFAST'))"
+
+
 def _code_in_list(text: str, values: Sequence[str]) -> str:
-    """Spark searches a constant map from one end to the other, so the codes are divided among maps by checksum."""
-    parts = [{} for _ in range(len(values) // _VALUES_PER_MAP + 1)]
+    """Spark searches a constant list from one end to the other, so a long one is divided by checksum first."""
+    if 0 < len(values) <= ONE_HOT_LIMIT:
+        return f"coalesce(array_position({literal_array(values)}, {text}), 0) - 1"
+    codes = [[] for _ in range(len(values) // _VALUES_PER_SEARCH + 1)]
     for code, value in enumerate(values):
-        parts[zlib.crc32(value.encode()) % len(parts)][value] = code
-    constant = f"from_json({literal(json.dumps(parts))}, 'array<map<string, bigint>>')"
-    return f"coalesce(try_element_at({constant}[int(crc32(binary({text})) % {len(parts)})], {text}), {UNSEEN_CODE})"
+        codes[zlib.crc32(value.encode()) % len(codes)].append(code)
+    texts = [[values[code] for code in part] for part in codes]
+    part = f"int(crc32(binary({text})) % {len(codes)})"
+    position = f"int(array_position({_constant(texts, 'string')}[{part}], {text})) - 1"
+    return f"coalesce(get({_constant(codes, 'bigint')}[{part}], {position}), {UNSEEN_CODE})"
 
 
 def _describe(entries: DataFrame, columns: Sequence[str], mode: str) -> dict[str, Vocabulary]:

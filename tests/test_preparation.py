@@ -73,6 +73,11 @@ def test_codes_follow_code_points_and_survive_storage(spark, tmp_path, size, is_
     assert dict(rows(reloaded.encode(asked))) == expected
 
 
+def test_very_long_values_are_coded_whole(spark):
+    texts = values(spark, "string", "x" * 70_000 + "b", "x" * 70_000 + "a", "y")
+    assert column(Vocabularies.fit(texts, ["c"]).encode(texts), "c") == [1, 0, 2]
+
+
 def test_scaling_uses_the_population_deviation_and_can_be_undone(spark):
     train = values(spark, "double", 1.0, 2.0, 3.0, math.inf)
     scaler = Scaler.fit(train, ["c"])

@@ -15,6 +15,7 @@ from coursecast.learning import blocks as blocks_module
 from coursecast.learning import store
 from coursecast.learning.blocks import ROWS_PER_BLOCK, block_count, cached_blocks
 from coursecast.learning.model import Input, Model, Output
+from coursecast.learning.objectives import SquaredError
 from coursecast.learning.runs import fit, load_checkpoint, train
 from coursecast.learning.scoring import apply_models, predictions
 from coursecast.learning.training import Progress, run_epochs
@@ -147,6 +148,15 @@ def test_training_without_rows_is_refused(table):
         pass
 
 
+@pytest.mark.filterwarnings("ignore:invalid value")
+def test_a_diverged_model_is_not_stored(table, tmp_path):
+    recipe = replace(FULL_BATCH, objective=SquaredError(), precision="float32", epochs=1, early_stop=None)
+    with cached_blocks(table, SIZES, new_model(recipe), recipe, ["1e300D"]) as blocks:
+        with pytest.raises(FloatingPointError, match="diverged"):
+            fit(blocks, recipe, new_model(recipe), str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
 def test_tasks_run_where_the_package_is_not_installed(tmp_path):
     check = "import pickle, sys; pickle.load(sys.stdin.buffer).network.layers(); assert 'coursecast' not in sys.modules"
     shipped = cloudpickle.dumps(new_model(MINI_BATCH))
