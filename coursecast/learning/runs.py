@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import math
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from coursecast.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+CHECKPOINT_SECONDS = 300
 _CHECKPOINT_PARTS = ("current", "best", "first_moment", "second_moment")
 
 
@@ -67,29 +69,23 @@ def _publish_best(spark: SparkSession, model: Model, epoch: int, folder: str) ->
         write_model_table(spark, f"{version}/epoch-{epoch}.parquet", model)
 
 
-def train(
-    blocks: Blocks,
-    recipe: Recipe,
-    start: Progress,
-    folder: str,
-    *,
-    checkpoint_every: int | None = None,
-    stop_after: int | None = None,
-) -> Progress:
+def train(blocks: Blocks, recipe: Recipe, start: Progress, folder: str, stop_after: int | None = None) -> Progress:
     """Run the recipe's remaining epochs, or those up to ``stop_after``.
 
     If the recipe watches a measure, each new best is published in ``best_model`` while the next epoch runs.
-    Checkpoints go to ``checkpoints``, at the given interval and when stopping.
+    A checkpoint goes to ``checkpoints`` every ``CHECKPOINT_SECONDS``, and when told to stop.
     """
     spark, progress, saves = blocks.table.sparkSession, start, []
+    due = time.monotonic() + CHECKPOINT_SECONDS
     with ThreadPoolExecutor(1) as background:
         for progress in run_epochs(blocks, recipe, start):
             epoch = len(progress.history)
             log.info("%s, epoch %d: loss %.4f", progress.model.name, epoch, progress.history[-1]["loss"])
             if recipe.early_stop and progress.best is progress.model:
                 saves.append(background.submit(_publish_best, spark, progress.best, epoch, folder))
-            if epoch == stop_after or (checkpoint_every and epoch % checkpoint_every == 0):
+            if epoch == stop_after or time.monotonic() >= due:
                 save_checkpoint(spark, progress, f"{folder}/checkpoints")
+                due = time.monotonic() + CHECKPOINT_SECONDS
             if epoch == stop_after:
                 break
     for save in saves:
@@ -122,6 +118,9 @@ def finish(spark: SparkSession, recipe: Recipe, progress: Progress, folder: str)
 
 
 def fit(blocks: Blocks, recipe: Recipe, model: Model, folder: str) -> Trained:
-    """Train a model from its present weights with a fresh optimizer, and store the run in ``folder``."""
-    progress = train(blocks, recipe, Progress.start(model), folder)
-    return finish(blocks.table.sparkSession, recipe, progress, folder)
+    """Train a model from its present weights with a fresh optimizer, and store the run in ``folder``.
+
+    If the same run was interrupted there before, it goes on from its last checkpoint.
+    """
+    spark = blocks.table.sparkSession
+    return finish(spark, recipe, train(blocks, recipe, resume_or_start(spark, model, folder), folder), folder)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.functions.sql import literal_map, quoted
+from coursecast.schema import numeric_columns
 from coursecast.session import checkpointed, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.coursecast.broadcastBytes"
@@ -61,8 +62,10 @@ def salted_join(
     if not hot:
         return rows.join(facts, list(on), how)
     salts = f"coalesce(try_element_at({literal_map(hot)}, {_key_hash(on)}), 1)"
-    # A recomputed partition holds the same rows as before, so this salt survives the loss of an executor.
-    spread = rows.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {salts})"))
+    # The salt comes from a row's partition and numbers, not from its place in the partition. A task that is
+    # repeated after the loss of an executor therefore salts its rows as before.
+    scatter = ", ".join(["spark_partition_id()", *map(quoted, numeric_columns(rows.schema))])
+    spread = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({scatter}), {salts})"))
     copies = facts.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))"))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -39,8 +39,9 @@ def test_salted_join_gives_the_rows_of_a_plain_join(skewed, facts, how):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_hot_key_is_spread_over_several_tasks(skewed, facts):
-    joined = Lookup.of(facts).join(skewed, ["key"], "left").withColumn("task", F.spark_partition_id())
+@pytest.mark.parametrize("shape", [lambda df: df.coalesce(1), lambda df: df.drop("id")], ids=["one source", "copies"])
+def test_a_hot_key_is_spread_over_several_tasks(skewed, facts, shape):
+    joined = Lookup.of(facts).join(shape(skewed), ["key"], "left").withColumn("task", F.spark_partition_id())
     assert "Broadcast" not in physical_plan(joined)
     assert len({task for key, task in joined.select("key", "task").collect() if key == 0}) >= 3
 

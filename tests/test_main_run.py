@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursecast import cli
+from coursecast.learning.scoring import predicted_and_actual
+from coursecast.learning.store import pick_models, read_model_table
 from coursecast.plans import five_target_study, main_run, pass_fail_study
 from coursecast.plans.recipes import (
     COMPLETION_CLASSIFIER,
@@ -118,3 +120,8 @@ def test_awkward_rows_get_finite_predictions(spark, odd_dir, tmp_path):
     pairs = five_target_study.run_five_target_study(enrollments, str(tmp_path), brief(FIVE_TARGET_REGRESSOR)).toPandas()
     assert len(pairs) == 5 * enrollments.count()
     assert np.isfinite(pairs[["actual", "predicted", "residual"]]).all(axis=None)
+
+    # The stored model carries its own coding, so it gives the same predictions straight from the raw rows.
+    stored = pick_models(read_model_table(spark, f"{current(spark, str(tmp_path))}/final_model"), "five_outcomes")
+    from_raw = predicted_and_actual(enrollments, stored, ["row_id"]).toPandas().merge(pairs, on=["row_id", "target"])
+    np.testing.assert_array_equal(from_raw.predicted_x, from_raw.predicted_y)

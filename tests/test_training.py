@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from coursecast.learning import blocks as blocks_module
-from coursecast.learning import store
+from coursecast.learning import runs, store
 from coursecast.learning.blocks import ROWS_PER_BLOCK, block_count, cached_blocks
 from coursecast.learning.model import Input, Model, Output
 from coursecast.learning.objectives import SquaredError
@@ -123,6 +123,26 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, table, tmp_path, recip
     np.testing.assert_array_equal(resumed.best.network.values, uninterrupted.best.network.values)
 
 
+def test_a_crashed_fit_goes_on_from_its_last_checkpoint(table, tmp_path, monkeypatch):
+    epochs_run = []
+
+    def crash_once(*arguments):
+        for progress in run_epochs(*arguments):
+            epochs_run.append(len(progress.history))
+            yield progress
+            if epochs_run == [1, 2, 3]:
+                raise InterruptedError
+
+    monkeypatch.setattr(runs, "run_epochs", crash_once)
+    monkeypatch.setattr(runs, "CHECKPOINT_SECONDS", 0)
+    with blocks_of(table, MINI_BATCH) as blocks:
+        with pytest.raises(InterruptedError):
+            fit(blocks, MINI_BATCH, new_model(MINI_BATCH), str(tmp_path))
+        trained = fit(blocks, MINI_BATCH, new_model(MINI_BATCH), str(tmp_path))
+    assert epochs_run == [1, 2, 3, 4, 5]
+    np.testing.assert_array_equal(trained.model.network.values, run(table, MINI_BATCH).best.network.values)
+
+
 def test_the_stored_model_is_the_best_epoch_and_scores_as_reported(spark, table, tmp_path):
     with blocks_of(table, MINI_BATCH) as blocks:
         trained = fit(blocks, MINI_BATCH, new_model(MINI_BATCH), str(tmp_path))
