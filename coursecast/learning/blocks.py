@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -28,7 +28,7 @@ from coursecast.learning.model import Model
 from coursecast.learning.objectives import Sums
 from coursecast.learning.recipe import Recipe
 from coursecast.schema import ROW_KEY
-from coursecast.session import checkpointed
+from coursecast.session import checkpointed, shuffle_partitions
 
 TRAIN, VALIDATION = "train", "validation"
 
@@ -36,7 +36,7 @@ ROWS_PER_BLOCK = 16_384
 # Blocks come in multiples of this many, so that they load the cores evenly, unless that makes them tiny.
 _BLOCK_MULTIPLE = 8
 _FEWEST_ROWS_PER_BLOCK = 512
-_MOST_BLOCKS_PER_TASK = 64
+_BLOCKS_PER_TASK = 64
 # No task, and no collect, receives more partial sums than this.
 FAN_IN = 64
 _MANY_OBJECTS = 20_000
@@ -66,10 +66,17 @@ Work = Callable[[Block], Sums]
 
 
 def block_count(rows: int) -> int:
+    """Depends on the number of rows alone, so that the size of the cluster doesn't change what is learned."""
     wanted = _BLOCK_MULTIPLE * math.ceil(rows / (_BLOCK_MULTIPLE * ROWS_PER_BLOCK))
     return max(1, min(wanted, rows // _FEWEST_ROWS_PER_BLOCK))
 
 
+def _task_count(spark: SparkSession, blocks: int) -> int:
+    """One task per core, or more for much data, up to the number of partitions that a shuffle is allowed."""
+    for_size = min(math.ceil(blocks / _BLOCKS_PER_TASK), shuffle_partitions(spark))
+    return min(blocks, max(spark.sparkContext.defaultParallelism, for_size))
+
+
 def _add_up(parts: Iterable[Mapping[str, Sums]]) -> dict[str, Sums]:
     totals: dict[str, Sums] = {}
     for part in parts:
@@ -146,8 +153,7 @@ def cached_blocks(
     if not sizes.get(TRAIN):
         raise ValueError(f"There are no rows to train {model.name!r} on.")
     count, precision = block_count(sizes[TRAIN]), recipe.precision
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(count, max(cores, math.ceil(count / _MOST_BLOCKS_PER_TASK)))
+    tasks = _task_count(rows.sparkSession, count)
 
     def pack(key: tuple[pa.Scalar, pa.Scalar], members: pa.Table) -> pa.Table:
         members = members.sort_by(ROW_KEY)

@@ -8,14 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.functions.csv_fields import typed_value
+from coursecast.functions.csv_fields import field_value, typed_value
 from coursecast.functions.sql import named
 from coursecast.operators.columns import by_slot, with_every_slot
-from coursecast.operators.csv_records import infer_types, text_cells, text_records
+from coursecast.operators.csv_records import infer_types, text_cells
 from coursecast.session import checkpointed, concurrently
 from coursecast.sources.tables import small_table
 
-_COURSE_KEYS = ("category", "course_name")
 _REPORT_TYPES = {"section": "string", "subject": "string", "detail": "string", "amount": "bigint"}
 
 
@@ -27,30 +26,29 @@ def exploration_report(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     * ``value``: the records with each category, and with each course name.
     * ``course`` and ``total``: the records with each pair of those two, and with any.
 
-    All but the pairs come from one table of field frequencies, so each distinct text is examined only once.
+    The lines are cut once, into a table of field frequencies, so each distinct text is examined only once.
     """
     spark = lines.sparkSession
-    counts, pairs = concurrently(
-        spark,
-        lambda: checkpointed(text_cells(lines, len(columns)).groupBy("slot", "value").count()),
-        lambda: checkpointed(text_records(lines, columns).groupBy(*_COURSE_KEYS).count()),
-    )
-    values = counts.where("value IS NOT NULL")
-    is_course = " AND ".join(f"{key} IS NOT NULL" for key in _COURSE_KEYS)
-    totals = pairs.selectExpr("coalesce(sum(count), 0)", f"coalesce(sum(count) FILTER (WHERE {is_course}), 0)")
-    inferred, ((records, in_courses),) = concurrently(spark, infer_types(counts, columns).collect, totals.collect)
+    category, course = columns.index("category"), columns.index("course_name")
+    # A category is counted together with the course name of its line, which gives the pairs as well.
+    paired = F.expr(f"if(slot = {category}, {field_value(f'get(fields, {course})')}, NULL) AS course")
+    counts = checkpointed(text_cells(lines, len(columns)).groupBy("slot", "value", paired).count())
+    is_pair = "value IS NOT NULL AND course IS NOT NULL"
+    totals = counts.selectExpr(*[f"coalesce(sum(count) FILTER (WHERE {rows}), 0)" for rows in ("slot = 0", is_pair)])
+    inferred, ((records, in_pairs),) = concurrently(spark, infer_types(counts, columns).collect, totals.collect)
     types = [column.data_type for column in sorted(inferred, key=lambda column: column.slot)]
 
     summary = [("present", column.column_name, column.data_type, column.present) for column in inferred]
     summary += [("missing", column.column_name, column.data_type, records - column.present) for column in inferred]
     summary += [("type", data_type, "", types.count(data_type)) for data_type in sorted(set(types))]
-    summary += [("total", "", "", in_courses)]
-    listed = values.where(F.col("slot").isin(*map(columns.index, _COURSE_KEYS)))
+    summary += [("total", "", "", in_pairs)]
+    values = counts.where("value IS NOT NULL")
+    listed = values.where(f"slot IN ({category}, {course})").groupBy("slot", "value").agg(F.sum("count").alias("count"))
     sections = [
         small_table(spark, summary, _REPORT_TYPES),
         _count_distinct(values, types).selectExpr("'distinct'", by_slot(columns), by_slot(types), "count"),
         listed.selectExpr("'value'", by_slot(columns), "value", "count"),
-        pairs.where(is_course).selectExpr("'course'", *_COURSE_KEYS, "count"),
+        counts.where(is_pair).selectExpr("'course'", "value", "course", "count"),
     ]
     return reduce(DataFrame.union, sections)
 

@@ -62,6 +62,7 @@ class Scaler:
     @classmethod
     def fit_vector(cls, df: DataFrame, vector: str, names: Sequence[str]) -> Scaler:
         """Fit on an array of doubles whose elements have the given names."""
+        # A plain explode would make Spark add a filter on the size of the array, which computes it again.
         moments = df.selectExpr(f"posexplode_outer({vector}) AS (slot, value)").groupBy("slot").agg(*named(_MOMENTS))
         found = {slot: (mean, scale) for slot, mean, scale in moments.collect()}
         return cls(tuple(Scaling(name, *found.get(slot, (None, None))) for slot, name in enumerate(names)))
