@@ -1,8 +1,8 @@
 """A training set cached on the executors, and the one job that training runs on it: a sum over blocks.
 
 Rows are dealt to blocks by a hash of their key. Every block is therefore a random share of the data, of a size that
-doesn't grow with it, and the same whatever the order or storage of the rows. Blocks are derived deterministically
-and tasks keep no state, so Spark can rebuild or repeat whatever a lost executor held.
+doesn't grow with it, and the same whatever the order or storage of the rows. Blocks are checkpointed and tasks
+keep no state, so Spark can reload or repeat whatever a lost executor held.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from coursecast.learning.model import Model
 from coursecast.learning.objectives import Sums
 from coursecast.learning.recipe import Recipe
 from coursecast.schema import ROW_KEY
-from coursecast.session import checkpointed, shuffle_partitions
+from coursecast.session import shuffle_partitions
+from coursecast.sources.folders import temporary_checkpoint
 
 TRAIN, VALIDATION = "train", "validation"
 
@@ -179,8 +180,8 @@ def cached_blocks(
         .groupBy("_block", "split")
         .applyInArrow(pack, "number bigint, split string, rows bigint, inputs binary, targets binary, weights binary")
     )
-    table = checkpointed(packed).persist()
-    try:
-        yield Blocks(table, tasks, precision, bool(sizes.get(VALIDATION)))
-    finally:
-        table.unpersist()
+    with temporary_checkpoint(packed) as table:
+        try:
+            yield Blocks(table.persist(), tasks, precision, bool(sizes.get(VALIDATION)))
+        finally:
+            table.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,16 @@ from coursecast.operators.sketches import DISTINCT_VALUES, QUANTILES, sketch_col
 from coursecast.session import checkpointed
 
 
+def _typed_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per cell: its ``slot``, and one value column per run of equally typed columns, null but for its own."""
+    types, values = dict(df.dtypes), recorded_values(df, columns)
+    runs = [list(run) for _, run in groupby(columns, types.get)]
+    arrays = {f"value_{number}": array_of(map(values.get, run)) for number, run in enumerate(runs)}
+    elements = {name: f"get({name}, slot - {columns.index(run[0])})" for name, run in zip(arrays, runs)}
+    slots = f"explode(sequence(0, {len(columns) - 1})) AS slot"
+    return df.select(named(arrays)).selectExpr(slots, "*").select("slot", *named(elements))
+
+
 def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Type, gaps and exact number of distinct values of each column. NaN is a gap.
 
@@ -22,17 +33,9 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     types = dict(df.dtypes)
     columns = sorted(columns, key=types.get)
-    kinds = [types[column] for column in columns]
-    values = recorded_values(df, columns)
-    # Columns of one type are neighbours, and each type has an array that is named by its first slot.
-    arrays = {kinds.index(kind): array_of(values[c] for c in columns if types[c] == kind) for kind in kinds}
-    typed_cells = (
-        df.selectExpr(*[f"{array} AS from_{first}" for first, array in arrays.items()])
-        .selectExpr(f"explode(sequence(0, {len(columns) - 1})) AS slot", "*")
-        .selectExpr("slot", *[f"get(from_{first}, slot - {first}) AS from_{first}" for first in arrays])
-    )
-    counts = with_every_slot(typed_cells.groupBy(typed_cells.columns).count(), len(columns))
-    present = " OR ".join(f"from_{first} IS NOT NULL" for first in arrays)
+    cells = _typed_cells(df, columns)
+    counts = with_every_slot(cells.groupBy(cells.columns).count(), len(columns))
+    present = " OR ".join(f"{value} IS NOT NULL" for value in cells.columns[1:])
     totals = {
         "non_null_count": f"sum(if({present}, count, 0))",
         "null_count": f"sum(if({present}, 0, count))",
@@ -43,7 +46,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(*named(totals))
         .selectExpr(
             f"{by_slot(columns)} AS column_name",
-            f"{by_slot(kinds)} AS data_type",
+            f"{by_slot(map(types.get, columns))} AS data_type",
             "non_null_count",
             "null_count",
             "rint(try_divide(null_count, null_count + non_null_count) * 100 * 100) / 100 AS null_pct",

@@ -1,8 +1,8 @@
 """Folders on a Hadoop-compatible file system, and how outputs are published in them.
 
-A job never overwrites or deletes. Each run fills a new numbered folder under its output folder and marks it when
-everything is there; readers take the newest marked one. A rerun thus replaces the earlier outputs in one step,
-and a run that stops halfway replaces nothing.
+A job never overwrites or deletes an output. Each run fills a new numbered folder under its output folder and marks
+it when everything is there; readers take the newest marked one. A rerun thus replaces the earlier outputs in one
+step, and a run that stops halfway replaces nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from coursecast.session import checkpointed
 
 _VERSION = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 _MARKER = "_PUBLISHED"
@@ -56,6 +58,17 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+@contextmanager
+def temporary_checkpoint(df: DataFrame) -> Iterator[DataFrame]:
+    """Checkpoint a table for the length of a ``with``, then remove the files that this very call wrote."""
+    stored = checkpointed(df)
+    file_system, own_files = _locate(df.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    try:
+        yield stored
+    finally:
+        file_system.delete(own_files, True)
+
+
 def _versions_newest_first(spark: SparkSession, output: str) -> list[str]:
     file_system, location = _locate(spark, output)
     if not file_system.exists(location):

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.functions.sql import schema_of
 from coursecast.schema import SNAPSHOT_KEY, SOURCE_TYPES
-from coursecast.session import checkpointed
+from coursecast.session import work_folder
 from coursecast.sources.folders import files_and_bytes, is_file, require_input
+from coursecast.sources.reports import store_parquet
 
 SCHEMAS = {
     "enrollments": f"row_id bigint, {schema_of(SOURCE_TYPES)}",
@@ -66,7 +67,7 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "enrollments")
     enrollments = read_as_stored(spark, path)
     spread = spread_small_input(enrollments, path)
-    return enrollments if spread is enrollments else checkpointed(spread)
+    return enrollments if spread is enrollments else store_parquet(spread, work_folder(spark, "spread-history"))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

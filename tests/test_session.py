@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from coursecast.session import concurrently, shared_folder, work_folder
+from coursecast.session import checkpointed, concurrently, shared_folder, work_folder
+from coursecast.sources.folders import temporary_checkpoint
 
 
 def session_on(master: str, settings: dict[str, str]) -> Mock:
@@ -30,6 +33,17 @@ def test_a_local_session_may_leave_the_folder_unset(tmp_path, monkeypatch):
     assert shared_folder(session_on("local[2]", {})).startswith(str(tmp_path))
 
 
+def test_a_temporary_checkpoint_removes_its_own_files_and_no_others(spark):
+    lasting = checkpointed(spark.range(3))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    with temporary_checkpoint(lasting) as temporary:
+        (own,) = set(folder.iterdir()) - before
+        assert temporary.count() == 3
+    assert not own.exists()
+    assert lasting.count() == 3
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):
