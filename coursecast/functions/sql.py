@@ -40,6 +40,15 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def vector_of(expressions: Iterable[str]) -> str:
+    """An array of many doubles.
+
+    Whole-stage code generation would put them all into one method, too long for the JVM to compile and several
+    times slower. A projection with a lambda is generated apart, in short methods, so an idle one is appended.
+    """
+    return f"concat({array_of(expressions)}, filter(array(0D), nothing -> false))"
+
+
 def literal_array(values: Iterable[str | float | None]) -> str:
     return array_of(map(literal, values))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.functions.missing import finite_numbers
-from coursecast.functions.sql import array_of, literal, literal_array, quoted, with_columns
+from coursecast.functions.sql import literal, quoted, vector_of, with_columns
 from coursecast.operators.columns import value_counts
 from coursecast.operators.order_statistics import values_at_ranks
 
@@ -45,8 +45,6 @@ def fill_gaps(df: DataFrame, columns: Iterable[str], fills: Mapping[str, float |
     return with_columns(df, {c: f"coalesce({value}, {literal(fills.get(c))})" for c, value in values.items()})
 
 
-def filled_vector(columns: Sequence[str], fills: Mapping[str, float]) -> str:
-    """Numeric columns packed, in order, into one array of doubles, with their fills in place of missing values."""
-    values = array_of(f"double({quoted(column)})" for column in columns)
-    stand_ins = literal_array(map(fills.get, columns))
-    return f"zip_with({values}, {stand_ins}, (value, fill) -> if(abs(value) < double('inf'), value, fill))"
+def filled_vector(values: Mapping[str, str], fills: Mapping[str, float]) -> str:
+    """Named numeric expressions packed, in order, into one array of doubles, with their fills in place of nulls."""
+    return vector_of(f"coalesce({value}, {literal(fills.get(name))})" for name, value in values.items())

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.functions.missing import finite_numbers
-from coursecast.functions.sql import array_of, literal, literal_array, named, quoted, with_columns
+from coursecast.functions.sql import array_of, literal, named, quoted, vector_of, with_columns
 from coursecast.operators.columns import per_column
 from coursecast.sources.tables import small_table
 
@@ -84,9 +84,8 @@ class Scaler:
         return with_columns(df, {scaling.name: scaling.restored(quoted(scaling.name)) for scaling in self.scalings})
 
     def scaled_vector(self, vector: str) -> str:
-        """A loop over the elements: written out one by one, they would make a method too long for the JIT."""
-        _, means, scales = map(literal_array, zip(*self.scalings))
-        return f"transform({vector}, (value, slot) -> (value - {means}[slot]) / {scales}[slot])"
+        """The standardized form of an array column."""
+        return vector_of(scaling.scaled(f"get({vector}, {slot})") for slot, scaling in enumerate(self.scalings))
 
 
 def cell_moments(df: DataFrame, vector: str) -> DataFrame:

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark drops a checkpoint's files once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM doesn't compile longer methods; very wide tables get their code generated step by step instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Tables are partitioned three ways at most, so rows can be written without being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams remember every snapshot id, which belongs on disk and not on the heap.
