@@ -29,7 +29,7 @@ from coursecast.learning.objectives import Sums
 from coursecast.learning.recipe import Recipe
 from coursecast.schema import ROW_KEY
 from coursecast.session import shuffle_partitions
-from coursecast.sources.folders import temporary_checkpoint
+from coursecast.sources.folders import scratch_tables
 
 TRAIN, VALIDATION = "train", "validation"
 
@@ -180,8 +180,9 @@ def cached_blocks(
         .groupBy("_block", "split")
         .applyInArrow(pack, "number bigint, split string, rows bigint, inputs binary, targets binary, weights binary")
     )
-    with temporary_checkpoint(packed) as table:
+    with scratch_tables(rows.sparkSession, "blocks") as store:
+        table = store(packed).repartitionById(tasks, F.col("number").cast("int")).persist()
         try:
-            yield Blocks(table.persist(), tasks, precision, bool(sizes.get(VALIDATION)))
+            yield Blocks(table, tasks, precision, bool(sizes.get(VALIDATION)))
         finally:
             table.unpersist()

@@ -6,6 +6,7 @@ import json
 import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from coursecast.functions.sql import array_of, literal, literal_array, literal_map, named, quoted, with_columns
 from coursecast.operators.columns import value_counts
 from coursecast.operators.impute import MODE
-from coursecast.operators.joins import Lookup, broadcast_limit, row_bytes
+from coursecast.operators.joins import Lookup, broadcast_limit, counted_hot_keys, row_bytes, sketched_hot_keys
 from coursecast.operators.ordering import with_position
 from coursecast.session import checkpointed
 from coursecast.sources.tables import small_table
@@ -38,6 +39,7 @@ class Vocabulary(NamedTuple):
     size: int = 0
     size_bytes: int = 0
     mode: str | None = None
+    occurrences: int = 0
     values: tuple[str, ...] | None = ()
 
 
@@ -78,9 +80,10 @@ def _code_in_list(text: str, values: Sequence[str]) -> str:
     return f"coalesce(get({_constant(codes, 'bigint')}[{part}], {position}), {UNSEEN_CODE})"
 
 
-def _describe(entries: DataFrame, columns: Sequence[str], mode: str) -> dict[str, Vocabulary]:
+def _describe(entries: DataFrame, columns: Sequence[str], mode: str, occurrences: str) -> dict[str, Vocabulary]:
     """Measure each column's vocabulary, and fetch only those that prove to be short."""
-    measures = named({"size": "count(*)", "size_bytes": f"sum({row_bytes(entries)})", "mode": mode})
+    size_bytes = f"sum({row_bytes(entries)})"
+    measures = named({"size": "count(*)", "size_bytes": size_bytes, "mode": mode, "occurrences": occurrences})
     measured = {name: Vocabulary(*rest) for name, *rest in entries.groupBy("column_name").agg(*measures).collect()}
     found = {column: measured.get(column, Vocabulary()) for column in columns}
     limit = min(_LISTED_BYTES, broadcast_limit(entries.sparkSession))
@@ -95,31 +98,40 @@ class Vocabularies:
     """The distinct values of several text columns. A value's code is its position when sorted by code point.
 
     A vocabulary that grows with the rows, such as that of an identifier, is never listed. It is ranked by a
-    distributed sort, kept in the table ``unlisted``, and applied by a join.
+    distributed sort and applied by a join. Codes are the same either way.
+
+    Attributes:
+        columns: What is known about each column.
+        entries: ``column_name`` and ``value``, with the ``frequency`` from a fit or the ``code`` that was stored.
     """
 
     columns: dict[str, Vocabulary]
-    unlisted: DataFrame | None
+    entries: DataFrame
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Vocabularies:
         """Learn all vocabularies and modes from one frequency table."""
         counts = checkpointed(value_counts(df, columns))
-        found = _describe(counts, columns, MODE)
-        long = sorted(column for column, vocabulary in found.items() if vocabulary.values is None)
-        if not long:
-            return cls(found, None)
-        ranked = with_position(counts.where(_in_columns(long)).drop("frequency"), ["column_name", "value"])
-        starts = accumulate((found[column].size for column in long[:-1]), initial=0)
-        start = f"{literal_map(dict(zip(long, starts)))}[column_name]"
-        return cls(found, ranked.selectExpr("column_name", "value", f"position - {start} AS code"))
+        return cls(_describe(counts, columns, MODE, "sum(frequency)"), counts)
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> Vocabularies:
-        """Restore stored vocabularies. Modes are not part of the table."""
-        found = _describe(table, columns, "NULL")
-        long = [column for column, vocabulary in found.items() if vocabulary.values is None]
-        return cls(found, table.where(_in_columns(long)) if long else None)
+        """Restore stored vocabularies. Modes and frequencies are not part of the table."""
+        return cls(_describe(table, columns, "NULL", "0"), table)
+
+    @cached_property
+    def unlisted(self) -> DataFrame | None:
+        """The codes of the vocabularies that are not listed. They are ranked when first needed."""
+        long = sorted(column for column, vocabulary in self.columns.items() if vocabulary.values is None)
+        if not long:
+            return None
+        entries = self.entries.where(_in_columns(long))
+        if "code" in entries.columns:
+            return entries
+        ranked = with_position(entries.drop("frequency"), ["column_name", "value"])
+        starts = accumulate((self.columns[column].size for column in long[:-1]), initial=0)
+        start = f"{literal_map(dict(zip(long, starts)))}[column_name]"
+        return ranked.selectExpr("column_name", "value", f"position - {start} AS code")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """All vocabularies as rows of ``column_name``, ``value`` and ``code``."""
@@ -146,17 +158,24 @@ class Vocabularies:
         """All indicators of a row as an array of 0 and 1. A null or unseen value sets none."""
         return f"CAST({array_of(indicator.is_set for indicator in self.indicators)} AS ARRAY<{data_type}>)"
 
-    def encode(self, df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-        """Replace text by its code, and null or unseen text by ``UNSEEN_CODE``. Default: every fitted column."""
+    def encode(self, df: DataFrame, columns: Iterable[str] | None = None, fitted_rows: bool = False) -> DataFrame:
+        """Replace text by its code, and null or unseen text by ``UNSEEN_CODE``. Default: every fitted column.
+
+        If these are the ``fitted_rows``, the frequencies of the fit tell which values are hot, without another scan.
+        """
         chosen = {column: self.columns[column] for column in (self.columns if columns is None else columns)}
         listed = {c: _code_in_list(quoted(c), v.values) for c, v in chosen.items() if v.values is not None}
         # Short vocabularies go first, so that rows have shed most of their text before any shuffle.
         coded = with_columns(df, listed)
         for column in sorted(chosen.keys() - listed.keys()):
-            entries = self.unlisted.where(f"column_name = {literal(column)}")
-            codes = Lookup(entries.select(named({column: "value", "_code": "code"})), chosen[column].size_bytes)
+            own = _in_columns([column])
+            entries = self.unlisted.where(own).select(named({column: "value", "_code": "code"}))
+            if fitted_rows:
+                hot_keys = partial(counted_hot_keys, self.entries.where(own), ["value"], chosen[column].occurrences)
+            else:
+                hot_keys = partial(sketched_hot_keys, df, [column])
+            joined = Lookup(entries, chosen[column].size_bytes).join(coded, [column], "left", hot_keys)
             code = f"coalesce(_code, {UNSEEN_CODE}) AS {quoted(column)}"
-            joined = codes.join(coded, [column], "left", keys_of=df)
             coded = joined.selectExpr(*[code if name == column else quoted(name) for name in df.columns])
         return coded
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from coursecast.functions.sql import literal_map, quoted
+from coursecast.operators.sketches import frequent_values
 from coursecast.schema import numeric_columns
 from coursecast.session import checkpointed, shuffle_partitions
 
@@ -17,7 +19,10 @@ BROADCAST_LIMIT_SETTING = "spark.coursecast.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 << 20
 _BYTES_PER_FIELD = 16
 # A key with fewer rows than this holds no task up, whatever its share of a small table.
-_FEWEST_HOT_ROWS = 1000
+_FEWEST_HOT_ROWS = 200
+
+# Asked only when a join shuffles: for each hot key, by its hash, the number of tasks to spread its rows over.
+HotKeys = Callable[[], Mapping[int, int]]
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -25,40 +30,64 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
+def _value_bytes(value: str, data_type: DataType) -> str:
+    parts = [f"{_BYTES_PER_FIELD}L"]
+    if isinstance(data_type, StringType | BinaryType):
+        parts.append(f"coalesce(octet_length({value}), 0)")
+    elif isinstance(data_type, StructType):
+        parts += [_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type]
+    elif isinstance(data_type, ArrayType):
+        each = _value_bytes("_element", data_type.elementType)
+        parts.append(f"coalesce(aggregate({value}, 0L, (_bytes, _element) -> _bytes + {each}), 0)")
+    return " + ".join(parts)
+
+
 def row_bytes(df: DataFrame) -> str:
-    """The memory that a row of a flat table takes."""
-    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in df.dtypes if kind in ("string", "binary")]
-    return " + ".join([f"{_BYTES_PER_FIELD * len(df.columns)}L", *texts])
+    """The memory that a row takes."""
+    return " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in df.schema)
 
 
 def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, on))})"
 
 
-def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """For each key that would overfill a shuffle partition, by its hash: how many partitions its rows fill.
+def no_hot_keys() -> dict[int, int]:
+    """For a join on a key that identifies its row."""
+    return {}
+
+
+def _salts(counts: Mapping[int, int], fair_share: float) -> dict[int, int]:
+    hot = {key: count for key, count in counts.items() if count > max(fair_share, _FEWEST_HOT_ROWS)}
+    return {key: math.ceil(count / fair_share) for key, count in hot.items()}
+
+
+def sketched_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The keys that would overfill a shuffle partition, from one scan that shuffles nothing but sketches.
 
     There cannot be more such keys than partitions, so only that many of the heaviest are looked at.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(F.expr(_key_hash(on))).count().where(f"count >= {_FEWEST_HOT_ROWS}")
-    heaviest = counts.sort(F.desc("count")).take(partitions)
-    if not heaviest:
-        return {}
-    fair_share = rows.count() / partitions
-    return {key: math.ceil(count / fair_share) for key, count in heaviest if count > fair_share}
+    total, counts = frequent_values(rows, _key_hash(on), partitions)
+    return _salts(counts, total / partitions)
+
+
+def counted_hot_keys(frequencies: DataFrame, on: Sequence[str], total: int) -> dict[int, int]:
+    """The same, for ``total`` rows whose keys have been counted already, in a column ``frequency``."""
+    fair_share = total / shuffle_partitions(frequencies.sparkSession)
+    heavy = frequencies.where(F.col("frequency") > fair_share).selectExpr(_key_hash(on), "frequency")
+    return _salts(dict(heavy.collect()), fair_share)
 
 
 def salted_join(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", keys_of: DataFrame | None = None
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """An inner, left or semi join by shuffle that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     Only the facts of hot keys are copied, to twice the number of shuffle partitions at most. The key columns must
-    have the same types on both sides. ``keys_of`` may give the keys of ``rows`` in a form that is cheaper to count.
+    have the same types on both sides. Unless ``hot_keys`` tells them, they are found by a sketch of ``rows``.
     """
     facts = facts.hint("merge")
-    hot = _salts_of_hot_keys(rows if keys_of is None else keys_of, on)
+    hot = hot_keys() if hot_keys else sketched_hot_keys(rows, on)
     if not hot:
         return rows.join(facts, list(on), how)
     salts = f"coalesce(try_element_at({literal_map(hot)}, {_key_hash(on)}), 1)"
@@ -75,7 +104,7 @@ class Lookup:
     """A table of facts about keys, with a size that was measured and not estimated."""
 
     facts: DataFrame
-    size_bytes: int
+    size_bytes: float
 
     @classmethod
     def of(cls, facts: DataFrame) -> Lookup:
@@ -87,14 +116,24 @@ class Lookup:
         """Measure a table that is cheap to read again."""
         return cls(facts, facts.selectExpr(f"coalesce(sum({row_bytes(facts)}), 0)").collect()[0][0])
 
+    @classmethod
+    def of_numbers(cls, facts: DataFrame, most_rows: int) -> Lookup:
+        """A table of plain numbers whose rows are bounded by a count that was taken already."""
+        return cls(facts, most_rows * len(facts.columns) * _BYTES_PER_FIELD)
+
+    @classmethod
+    def of_large(cls, facts: DataFrame) -> Lookup:
+        """A table with a fact for nearly every row. It is not worth measuring, and is never broadcast."""
+        return cls(facts, math.inf)
+
     @property
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
     def join(
-        self, rows: DataFrame, on: Sequence[str], how: str = "inner", keys_of: DataFrame | None = None
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
     ) -> DataFrame:
         """Join ``rows`` to the facts: by broadcast while these are small, by a salted shuffle beyond."""
         if self.size_bytes <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(self.facts), list(on), how)
-        return salted_join(rows, self.facts, on, how, keys_of)
+        return salted_join(rows, self.facts, on, how, hot_keys)

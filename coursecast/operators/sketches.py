@@ -12,6 +12,9 @@ from coursecast.functions.sql import named, rows_of, struct_of
 from coursecast.operators.columns import by_slot, with_every_slot
 
 _TASKS_PER_LOT = 1024
+# A frequent-items sketch needs this many counters per wanted value to miscount by under a quarter of a fair share.
+_COUNTERS_PER_VALUE = 16
+_MOST_COUNTERS = 1_000_000
 
 
 class Sketch(NamedTuple):
@@ -50,3 +53,14 @@ def sketch_columns(df: DataFrame, columns: Mapping[str, str], sketch: Sketch) ->
         .agg(*named({**merged, "rows": "sum(count)"}))
         .withColumn("column_name", F.expr(by_slot(columns)))
     )
+
+
+def frequent_values(df: DataFrame, value: str, most: int) -> tuple[int, dict]:
+    """The number of rows, and estimated counts of the ``most`` frequent values of an expression that is never null."""
+    counters = min(_COUNTERS_PER_VALUE * most, _MOST_COUNTERS)
+    heaviest = f"approx_top_k({value}, {min(most, counters)}, {counters})"
+    lots = _with_lot(df).groupBy("_lot").agg(*named({"heaviest": heaviest, "total": "count(*)"}))
+    # The number of rows travels along as the count of a null value, which no other count exceeds.
+    counts = lots.selectExpr("inline(concat(heaviest, array(named_struct('item', NULL, 'count', total))))")
+    found = dict(counts.groupBy("item").agg(F.sum("count").alias("count")).sort(F.desc("count")).take(most + 1))
+    return found.pop(None, 0), found

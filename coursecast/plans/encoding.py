@@ -42,7 +42,7 @@ def label_encode_all_text(spark: SparkSession, data_dir: str) -> DataFrame:
     enrollments = read_table(spark, data_dir, "enrollments")
     columns = text_columns(enrollments.schema)
     texts = gaps_as_text(enrollments.select(ROW_KEY, *columns), columns)
-    return Vocabularies.fit(texts, columns).encode(texts)
+    return Vocabularies.fit(texts, columns).encode(texts, fitted_rows=True)
 
 
 def standard_scale_measures(spark: SparkSession, data_dir: str) -> DataFrame:

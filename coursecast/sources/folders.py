@@ -7,15 +7,19 @@ step, and a run that stops halfway replaces nothing.
 
 from __future__ import annotations
 
+import itertools
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from coursecast.session import checkpointed
+from coursecast.session import work_folder
+from coursecast.sources.reports import store_parquet
+
+Store = Callable[[DataFrame], DataFrame]
 
 _VERSION = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 _MARKER = "_PUBLISHED"
@@ -59,14 +63,18 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 @contextmanager
-def temporary_checkpoint(df: DataFrame) -> Iterator[DataFrame]:
-    """Checkpoint a table for the length of a ``with``, then remove the files that this very call wrote."""
-    stored = checkpointed(df)
-    file_system, own_files = _locate(df.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+def scratch_tables(spark: SparkSession, job: str) -> Iterator[Store]:
+    """Give a function that computes a table once, as Parquet in a new folder that this call makes for the purpose.
+
+    The tables outlive any executor, and go when the ``with`` ends. Nothing that is still lazy may read them then.
+    """
+    own_folder, numbers = work_folder(spark, job), itertools.count()
+    file_system, location = _locate(spark, own_folder)
+    file_system.mkdirs(location)
     try:
-        yield stored
+        yield lambda df: store_parquet(df, f"{own_folder}/{next(numbers)}")
     finally:
-        file_system.delete(own_files, True)
+        file_system.delete(location, True)
 
 
 def _versions_newest_first(spark: SparkSession, output: str) -> list[str]:

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from coursecast.session import build_session
+from coursecast.session import build_session, session_settings
 from tests import odd_tables
-from tests.support import LARGE_DATA_SETTINGS, settings
+from tests.support import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -48,5 +48,5 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for large data: nothing is small enough to broadcast, and no partitions are merged."""
-    with settings(spark, LARGE_DATA_SETTINGS):
+    with session_settings(spark, LARGE_DATA_SETTINGS):
         yield

@@ -1,18 +1,17 @@
-"""Helpers that compare results and change settings."""
+"""Helpers that compare results."""
 
 from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from coursecast.operators.joins import BROADCAST_LIMIT_SETTING
 
@@ -23,21 +22,6 @@ LARGE_DATA_SETTINGS = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with a view of each table in the folder."""
     with duckdb.connect() as connection:

@@ -11,10 +11,11 @@ import pytest
 from coursecast.functions.csv_fields import MISSING_TOKENS
 from coursecast.operators.csv_records import classify_lines, infer_schema
 from coursecast.plans.ingestion import run_ingestion
+from coursecast.session import session_settings
 from coursecast.sources.exports import read_export_lines
 from coursecast.sources.folders import current, publish, write_file
 from coursecast.sources.tables import SCHEMAS, table_path
-from tests.support import column, rows, settings
+from tests.support import column, rows
 
 
 def lines_of(spark, *texts):
@@ -63,7 +64,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     files = {"a.csv": [f"a{n}" if n % 50 else "" for n in range(1, 1500)], "b.csv": ["b1", "b2"]}
     for name, content in files.items():
         (tmp_path / name).write_bytes("\r\n".join(content).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024", "spark.sql.files.openCostInBytes": "1"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024", "spark.sql.files.openCostInBytes": "1"}):
         lines = read_export_lines(spark, str(tmp_path)).sort("line_id").collect()
     assert [row.line_id for row in lines] == list(range(1, 1502))
     expected = [(name, number, text) for name, content in files.items() for number, text in enumerate(content, 1)]

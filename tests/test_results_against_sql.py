@@ -30,8 +30,9 @@ from coursecast.plans import (
     trial_logs,
     trial_logs_sql,
 )
+from coursecast.session import session_settings
 from coursecast.streaming import exports, exports_sql, quality, quality_sql, snapshots, snapshots_sql
-from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, settings
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql
 
 STATED_IN_SQL = {
     ingestion.ingest_enrollment_csv: ingestion_sql.ACCEPTED_RECORDS,
@@ -113,7 +114,7 @@ def supplied_results(request, spark, medium_dir):
 
 @pytest.fixture(scope="module")
 def awkward_results(request, spark, odd_dir):
-    with settings(spark, LARGE_DATA_SETTINGS):
+    with session_settings(spark, LARGE_DATA_SETTINGS):
         return run_selected_jobs(request, spark, odd_dir)
 
 

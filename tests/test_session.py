@@ -8,8 +8,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from coursecast.session import checkpointed, concurrently, shared_folder, work_folder
-from coursecast.sources.folders import temporary_checkpoint
+from coursecast.session import checkpointed, concurrently, session_settings, shared_folder, work_folder
+from coursecast.sources.folders import scratch_tables
 
 
 def session_on(master: str, settings: dict[str, str]) -> Mock:
@@ -33,17 +33,27 @@ def test_a_local_session_may_leave_the_folder_unset(tmp_path, monkeypatch):
     assert shared_folder(session_on("local[2]", {})).startswith(str(tmp_path))
 
 
-def test_a_temporary_checkpoint_removes_its_own_files_and_no_others(spark):
+def test_scratch_tables_remove_their_own_files_and_no_others(spark):
     lasting = checkpointed(spark.range(3))
-    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
-    before = set(folder.iterdir())
-    with temporary_checkpoint(lasting) as temporary:
-        (own,) = set(folder.iterdir()) - before
-        assert temporary.count() == 3
-    assert not own.exists()
+    with scratch_tables(spark, "outer") as store_outer:
+        outer = store_outer(lasting)
+        with scratch_tables(spark, "inner") as store:
+            temporary = store(outer)
+            own = [Path(urlparse(file).path) for file in temporary.inputFiles()]
+            assert temporary.count() == 3
+        assert own and not any(file.exists() for file in own)
+        assert outer.count() == 3
     assert lasting.count() == 3
 
 
+def test_settings_are_put_back_after_an_error(spark):
+    changed = {"spark.sql.shuffle.partitions": "3", "spark.coursecast.unused": "1"}
+    with pytest.raises(ZeroDivisionError), session_settings(spark, changed):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+        raise ZeroDivisionError
+    assert [spark.conf.get(name, None) for name in changed] == ["8", None]
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):

@@ -13,15 +13,16 @@ from coursecast.learning.store import saved_models
 from coursecast.operators.csv_records import accepted_records, count_lines_per_file, rejected_lines
 from coursecast.plans import ingestion_sql
 from coursecast.schema import SOURCE_TYPES
+from coursecast.session import session_settings
 from coursecast.sources.tables import stream_table, table_path
 from coursecast.streaming import exports, exports_sql, quality, quality_sql, snapshots, snapshots_sql
 from coursecast.streaming.sinks import UpsertedTable
-from tests.support import assert_matches_sql, rows, settings
+from tests.support import assert_matches_sql, rows
 
 
 @pytest.fixture(autouse=True)
 def few_state_stores(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
