@@ -1,13 +1,6 @@
-"""Removing every line that resembles an earlier one, by an exact set-similarity join (Xiao et al., 2008).
-
-A line is the set of its words, put in one order for the whole corpus, rarest first. Two lines can only reach the
-threshold if they pass all of these filters, none of which loses a match:
-
-* **Prefix.** They share one of the first few words of each.
-* **Length.** Their sizes are within the threshold of each other.
-* **Position.** Enough words follow the first shared one in both.
-* **Bitmap.** Their parity bitmaps differ in no more bits than the sets may differ in words (Sandes et al., 2020).
+"""Removing every line that resembles an earlier one, by an exact set-similarity join.
 
+The filters of ``prefix_filter`` narrow the pairs down without losing a match, and the words of the rest are compared.
 One earlier match settles a line, so the join has two passes. In the first, each line verifies only its likeliest
 candidate, which removes a group of near copies in linear time. In the second, those still in doubt verify them all.
 """
@@ -15,40 +8,29 @@ candidate, which removes a group of near copies in linear time. In the second, t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.llm.arrays import bounded_slices, enumerate_lists, mix, offsets_of, starts_of_runs, sum_lists
+from coursecast.llm.prefix_filter import CANDIDATES, PARCELS, SUMMARIES, TOLERANCE, ShardedSearch, summarize_lines
 from coursecast.llm.tables import aliased, fields, let, with_facts
-from coursecast.llm.word_rarity import TOKEN_BITS, WordRarity, most_occurrences
-from coursecast.llm.words import WORD, Words, text_slices, words_of
+from coursecast.llm.word_rarity import WordRarity
+from coursecast.llm.words import WORD, words_of
 from coursecast.operators.joins import Lookup, no_hot_keys, salted_join, sketched_hot_keys
 from coursecast.session import checkpointed, shuffle_partitions, shuffles_released
 from coursecast.sources.folders import Store, scratch_tables
 
-# The first pass sorts a shard of prefix entries at a time, and compares each with a window of its neighbours.
+# The least and most prefix entries that the first pass sorts at a time, and the neighbours that it compares each with.
 # These sizes only divide the work between the two passes; the result doesn't depend on them.
 SHARD_ENTRIES = (1_000, 200_000)
 WINDOW = 512
 _SHARDS_PER_PARTITION = 4
-_PAIRS_AT_ONCE = 1 << 17
 
 _PLACE = ["doc_id", "line_no"]
 _EARLIER_PLACE = ["earlier_doc_id", "earlier_line_no"]
 _LINE_KEY = [*_PLACE, "version"]
-_SUMMARY = """fingerprint bigint, second_fingerprint bigint, doc_id bigint, line_no bigint, version bigint,
-    size bigint, low_bits bigint, high_bits bigint, prefix array<bigint>"""
-_CANDIDATE = """doc_id bigint, line_no bigint, distance double, earlier_doc_id bigint, earlier_line_no bigint,
-    has_more boolean"""
-# Filters give way by this much, so that rounding cannot lose a pair that is exactly at the threshold.
-_TOLERANCE = 1e-6
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -94,47 +76,12 @@ def _remaining(lines: Column) -> Column:
 
 def _first_of_each_set(texts: DataFrame, rarity: WordRarity, threshold: float) -> DataFrame:
     """The earliest line with each word set. Copies fold before the shuffle, however many there are."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[rows] for whole in batches for rows in text_slices(whole["text"])):
-            split = pc.split_pattern(batch["text"], "\n")
-            owners, numbers = enumerate_lists(pc.list_value_length(split).to_numpy())
-            documents = {name: batch[name].take(owners) for name in ("doc_id", "version")}
-            lines = pa.record_batch(documents | {"line_no": numbers, "line": split.flatten()})
-            for rows in text_slices(lines["line"]):
-                yield _summaries(lines[rows], rarity, threshold)
-
-    summaries = texts.mapInArrow(summarize, _SUMMARY).where("size > 0")
+    summarize = partial(summarize_lines, rarity=rarity, threshold=threshold)
+    summaries = texts.mapInArrow(summarize, SUMMARIES).where("size > 0")
     fingerprint, rest = summaries.columns[:2], summaries.columns[2:]
     return summaries.groupBy(fingerprint).agg(F.min(F.struct(*rest)).alias("first")).select("first.*")
 
 
-def _summaries(lines: pa.RecordBatch, rarity: WordRarity, threshold: float) -> pa.RecordBatch:
-    """What the filters need of each line, and a 128-bit fingerprint of its set."""
-    words = Words.of(lines["line"])
-    ordered = np.sort(words.owners.astype(np.uint64) << TOKEN_BITS | rarity.tokens(words))
-    ordered = ordered[starts_of_runs(ordered)].view(np.int64)
-    owners, tokens = ordered >> TOKEN_BITS, ordered & ((1 << TOKEN_BITS) - 1)
-    offsets = np.searchsorted(owners, np.arange(len(lines) + 1))
-    sizes = np.diff(offsets)
-    parities = np.bincount(owners << 7 | tokens & 127, minlength=len(lines) << 7).astype(np.uint8) & 1
-    bitmaps = np.packbits(parities).view(np.int64)
-    prefix_sizes = np.minimum(sizes - np.ceil(threshold * sizes - _TOLERANCE).astype(np.int64) + 1, sizes)
-    line, position = enumerate_lists(prefix_sizes)
-    scrambled = mix(tokens.view(np.uint64))
-    return pa.record_batch(
-        {
-            "fingerprint": sum_lists(scrambled, offsets).view(np.int64),
-            "second_fingerprint": sum_lists(mix(scrambled), offsets).view(np.int64),
-            **{name: lines[name] for name in _LINE_KEY},
-            "size": sizes,
-            "low_bits": bitmaps[0::2],
-            "high_bits": bitmaps[1::2],
-            "prefix": pa.ListArray.from_arrays(offsets_of(prefix_sizes), tokens[offsets[line] + position]),
-        }
-    )
-
-
 def _prefix_entries(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(*_PLACE, "size", "low_bits", "high_bits", "posexplode(prefix) AS (position, token)")
 
@@ -159,19 +106,12 @@ class _SimilarityJoin:
 
     def _likeliest_candidates(self, total_words: int) -> DataFrame:
         """Per line, the nearest candidate that a window shows, and whether it ``has_more`` that might match."""
-        threshold, window = self.threshold, WINDOW
-        expected_entries = max(1 - threshold, 0.1) * total_words
-        even_share = expected_entries / (_SHARDS_PER_PARTITION * shuffle_partitions(self.lines.sparkSession))
-        shard_entries = float(np.clip(even_share, *SHARD_ENTRIES))
-        salts = F.ceil(most_occurrences("token") / shard_entries)
-        salt = F.when(salts > 1, F.pmod(F.xxhash64(*_PLACE, "token"), salts))
-        shard = F.pmod(F.xxhash64("token", salt), F.lit(math.ceil(expected_entries / shard_entries) + 1))
-
-        def search(entries: pa.Table) -> pa.Table:
-            return _nearest_in_windows(entries, threshold, window)
-
-        entries = _prefix_entries(self.lines).withColumns({"is_salted": salts > 1, "shard": shard})
-        found = entries.groupBy("shard").applyInArrow(search, _CANDIDATE)
+        partitions, (least, most) = shuffle_partitions(self.lines.sparkSession), SHARD_ENTRIES
+        expected_entries = max(1 - self.threshold, 0.1) * total_words + 1
+        shard_entries = min(max(math.ceil(expected_entries / (_SHARDS_PER_PARTITION * partitions)), least), most)
+        search = ShardedSearch(self.threshold, math.ceil(expected_entries / shard_entries), shard_entries, WINDOW)
+        parcels = self.lines.mapInArrow(search.deal, PARCELS).repartitionById(min(partitions, search.shards), "shard")
+        found = parcels.groupBy("shard").applyInArrow(lambda shard: search.nearest(shard), CANDIDATES)
         candidate = F.when(F.col("distance").isNotNull(), F.struct("distance", *_EARLIER_PLACE))
         has_more = F.bool_or("has_more") | ~F.min(candidate).eqNullSafe(F.max(candidate))
         per_line = found.groupBy(_PLACE).agg(F.min(candidate).alias("nearest"), has_more.alias("has_more"))
@@ -182,7 +122,7 @@ class _SimilarityJoin:
         entries = _prefix_entries(self.lines)
         earlier = entries.toDF(*[name if name == "token" else f"earlier_{name}" for name in entries.columns])
         sizes = F.col("size") + F.col("earlier_size")
-        overlap = sizes * (self.threshold / (1 + self.threshold)) - _TOLERANCE
+        overlap = sizes * (self.threshold / (1 + self.threshold)) - TOLERANCE
         differing = F.expr("bit_count(low_bits ^ earlier_low_bits) + bit_count(high_bits ^ earlier_high_bits)")
         return (
             probes.join(earlier, ["token"])
@@ -214,54 +154,3 @@ class _SimilarityJoin:
         overlap = F.array_size(F.array_intersect(F.split("words", " "), F.split("earlier_words", " ")))
         jaccard = let(overlap, lambda shared: F.try_divide(shared, F.col("size") + F.col("earlier_size") - shared))
         return self.store(both.where(jaccard >= self.threshold).select(_LINE_KEY))
-
-
-def _nearest_in_windows(entries: pa.Table, threshold: float, window: int) -> pa.Table:
-    """For each entry of a shard, the earlier entry of its token that passes the filters with the nearest bitmap."""
-    entries = entries.sort_by([(name, "ascending") for name in ("token", "size", *_PLACE)])
-    names = (*_PLACE, "size", "position", "token", "low_bits", "high_bits", "is_salted")
-    doc_id, line_no, size, position, token, low_bits, high_bits, is_salted = (entries[n].to_numpy() for n in names)
-    overlap_share = threshold / (1 + threshold)
-
-    def key(sizes: np.ndarray) -> np.ndarray:
-        size_bits = 64 - TOKEN_BITS
-        return token.view(np.uint64) << size_bits | np.clip(sizes, 0, (1 << size_bits) - 1).astype(np.uint64)
-
-    # In this order, the length filter and an entry's own position leave it one range of partners.
-    keys = key(size)
-    start = np.searchsorted(keys, key(np.ceil(threshold * size - _TOLERANCE)))
-    stop = np.searchsorted(keys, key((size - position) / overlap_share - size + _TOLERANCE), "right")
-    has_more = is_salted | (stop - start > window)
-    # A window on a longer range begins with the earliest lines of the entry's own size.
-    start = np.maximum(start, np.minimum(np.searchsorted(keys, keys), stop - window))
-    partners = np.clip(stop - start, 0, window)
-
-    nearest, distance = np.full(len(keys), -1), np.zeros(len(keys))
-    folded_bits = (low_bits ^ high_bits).view(np.uint64)
-    loosest = size * (1 / threshold - 1) + _TOLERANCE
-    for rows in bounded_slices(partners, _PAIRS_AT_ONCE):
-        later, step = enumerate_lists(partners[rows])
-        later += rows.start
-        other = start[later] + step
-        # Half as many bits rule out nearly all pairs, at a fraction of the cost.
-        near = np.flatnonzero(np.bitwise_count(folded_bits[later] ^ folded_bits[other]) <= loosest[later])
-        later, other = later[near], other[near]
-        sizes = size[later] + size[other]
-        differing = sum(np.bitwise_count((bits[later] ^ bits[other]).view(np.uint64)) for bits in (low_bits, high_bits))
-        passes = (
-            np.where(doc_id[other] == doc_id[later], line_no[other] < line_no[later], doc_id[other] < doc_id[later])
-            & (size[other] - position[other] >= overlap_share * sizes - _TOLERANCE)
-            & (differing <= (1 - 2 * overlap_share) * sizes + _TOLERANCE)
-        )
-        later, other, apart = later[passes], other[passes], (differing / sizes)[passes]
-        order = np.lexsort((apart, later))
-        is_best = starts_of_runs(later[order])
-        best = order[is_best]
-        nearest[later[best]], distance[later[best]] = other[best], apart[best]
-        has_more[later[order[~is_best]]] = True
-
-    told = np.flatnonzero(has_more | (nearest >= 0))
-    earlier, none = nearest[told], nearest[told] < 0
-    found = {"distance": distance[told], "earlier_doc_id": doc_id[earlier], "earlier_line_no": line_no[earlier]}
-    found = {name: pa.array(values, mask=none) for name, values in found.items()}
-    return pa.table({"doc_id": doc_id[told], "line_no": line_no[told], **found, "has_more": has_more[told]})

@@ -12,8 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from coursecast.llm.words import Words, text_slices
 
@@ -73,6 +72,6 @@ class WordRarity:
         return classes << _HASH_BITS | words.hashes & ((1 << _HASH_BITS) - 1)
 
 
-def most_occurrences(token: Column | str) -> Column:
-    """An upper bound on how often a token's word occurs."""
-    return F.pow(F.lit(2), F.shiftright(token, _HASH_BITS) / _CLASSES_PER_DOUBLING)
+def most_occurrences(tokens: np.ndarray) -> np.ndarray:
+    """An upper bound on how often each token's word occurs."""
+    return np.exp2(np.arange(256) / _CLASSES_PER_DOUBLING)[tokens >> _HASH_BITS]
