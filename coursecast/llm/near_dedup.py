@@ -25,7 +25,7 @@ from coursecast.llm.dart_minhash import WeightedSets
 from coursecast.llm.tables import fields, with_facts
 from coursecast.llm.words import text_slices
 from coursecast.operators.joins import Lookup, no_hot_keys
-from coursecast.session import shuffles_released
+from coursecast.session import shuffle_partitions, shuffles_released
 from coursecast.sources.folders import Store, scratch_tables
 
 _DIGEST = ["digest", "second_digest"]
@@ -144,12 +144,15 @@ class NearDedup:
             return pa.table({"doc_id": tile["doc_id"], "first": tile["doc_id"].take(firsts)})
 
         seated = Lookup.of_stored(store(seats)).join(texts, ["doc_id"], hot_keys=no_hot_keys)
-        tiles = seated.repartition("tile").distinct().groupBy("tile")
+        tasks = shuffle_partitions(texts.sparkSession)
+        dealt = seated.withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+        tiles = dealt.distinct().groupBy("task", "tile")
         return store(tiles.applyInArrow(link, "doc_id bigint, first bigint").where("doc_id > first"))
 
 
 def _block(deal: int) -> str:
-    return f"xxhash64(home, {deal}, pmod(xxhash64(doc_id, {deal}), blocks))"
+    """The blocks of a home are numbered in a row, so that they go to different tasks."""
+    return f"xxhash64(home) DIV 2 + {deal} * blocks + pmod(xxhash64(doc_id, {deal}), blocks)"
 
 
 def _with_original(signatures: DataFrame, store: Store) -> DataFrame:
