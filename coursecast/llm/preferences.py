@@ -60,10 +60,9 @@ def gather_turns(turns: DataFrame) -> DataFrame:
     Repeated rows count once. Turns with the same number are ordered by role and text, and those without one come last.
     Rows without a ``conv_id`` belong to no conversation. A conversation is one training example, and so one row.
     """
-    distinct = turns.select("conv_id", "turn", "role", "text").dropna(subset="conv_id").distinct()
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_last"), "turn", "role", "text")))
+    ordered = F.sort_array(F.collect_set(F.struct(F.isnull("turn").alias("is_last"), "turn", "role", "text")))
     bare = F.transform(ordered, lambda turn: fields(role=turn["role"], text=turn["text"]))
-    return distinct.groupBy("conv_id").agg(bare.alias("turns"))
+    return turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(bare.alias("turns"))
 
 
 def format_preferences(pairs: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = ChatTemplate()) -> DataFrame:
