@@ -7,6 +7,7 @@ step, and a run that stops halfway replaces nothing.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import re
 import uuid
@@ -17,9 +18,8 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.session import work_folder
-from coursecast.sources.reports import store_parquet
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 _VERSION = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 _MARKER = "_PUBLISHED"
@@ -37,7 +37,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_input(spark: SparkSession, path: str) -> None:
-    if not exists(spark, path):
+    """The path may be a pattern."""
+    file_system, location = _locate(spark, path)
+    if not (file_system.exists(location) or file_system.globStatus(location)):
         raise FileNotFoundError(f"Input not found: {path}")
 
 
@@ -62,6 +64,32 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Read a small file without starting a Spark job."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Have ``write`` fill a folder that gets the name ``path`` only when complete. Skipped if that has happened."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        attempt = f"{path}.attempt-{uuid.uuid4().hex[:8]}"
+        write(attempt)
+        if not file_system.rename(_locate(spark, attempt)[1], location):
+            raise OSError(f"Could not rename {attempt} to {path}")
+
+
+def describe_files(spark: SparkSession, path: str) -> str:
+    """A short text that changes if a file under a path or pattern is added, removed or modified."""
+    files = spark.read.format("binaryFile").load(path)
+    return str(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").collect()[0][:])
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, job: str) -> Iterator[Store]:
     """Give a function that computes a table once, as Parquet in a new folder that this call makes for the purpose.
@@ -71,8 +99,14 @@ def scratch_tables(spark: SparkSession, job: str) -> Iterator[Store]:
     own_folder, numbers = work_folder(spark, job), itertools.count()
     file_system, location = _locate(spark, own_folder)
     file_system.mkdirs(location)
+
+    def store(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        path = f"{own_folder}/{next(numbers)}"
+        df.write.parquet(path, partitionBy=partition_by)
+        return spark.read.schema(df.schema).parquet(path)
+
     try:
-        yield lambda df: store_parquet(df, f"{own_folder}/{next(numbers)}")
+        yield store
     finally:
         file_system.delete(location, True)
 
@@ -86,11 +120,20 @@ def _versions_newest_first(spark: SparkSession, output: str) -> list[str]:
 
 
 @contextmanager
-def publish(spark: SparkSession, output: str) -> Iterator[str]:
-    """Give a new folder to write to, and make it the current version of ``output`` if the block succeeds."""
+def publish(spark: SparkSession, output: str, request: str | None = None) -> Iterator[str]:
+    """Give a new folder to write to, and make it the current version of ``output`` if the block succeeds.
+
+    A job that can go on where it stopped describes its input and settings in ``request``. If the newest folder is
+    unfinished and was begun with the same request, it is given again.
+    """
     earlier = _versions_newest_first(spark, output)
-    number = int(_VERSION.fullmatch(earlier[0])[1]) + 1 if earlier else 1
-    folder = f"{output}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+    begun = request and f"_BEGUN-{hashlib.sha256(request.encode()).hexdigest()}"
+    folder = f"{output}/{earlier[0]}" if earlier else None
+    if not (begun and folder and exists(spark, f"{folder}/{begun}") and not exists(spark, f"{folder}/{_MARKER}")):
+        number = int(_VERSION.fullmatch(earlier[0])[1]) + 1 if earlier else 1
+        folder = f"{output}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+        if begun:
+            write_file(spark, f"{folder}/{begun}", b"")
     yield folder
     write_file(spark, f"{folder}/{_MARKER}", b"")
 

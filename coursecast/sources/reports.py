@@ -1,9 +1,18 @@
-"""Writing results. Each writer returns the table as it reads back, so callers see what was really stored."""
+"""Writing results. Each writer returns the table as it reads back, so callers see what was really stored.
+
+A path that is taken is an error, except with ``once``. That is for jobs which go on after an interruption: the table
+then gets its name only when complete, and one that has it already is kept.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from coursecast.functions.sql import quoted
+from coursecast.sources.folders import write_once
+
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -12,17 +21,24 @@ _CSV_OPTIONS = {
 }
 
 
-def store_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    df.write.parquet(path, partitionBy=partition_by)
+def _write(df: DataFrame, path: str, once: bool, write: Callable[[str], None]) -> None:
+    if once:
+        write_once(df.sparkSession, path, write)
+    else:
+        write(path)
+
+
+def store_parquet(df: DataFrame, path: str, partition_by: str | None = None, once: bool = False) -> DataFrame:
+    _write(df, path, once, lambda target: df.write.parquet(target, partitionBy=partition_by))
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return stored if partition_by is None else stored.select(df.columns)
+    return stored if partition_by is None else stored.selectExpr(*map(quoted, df.columns))
 
 
-def store_csv(df: DataFrame, path: str) -> DataFrame:
-    df.write.options(**_CSV_OPTIONS).csv(path)
+def store_csv(df: DataFrame, path: str, once: bool = False) -> DataFrame:
+    _write(df, path, once, df.write.options(**_CSV_OPTIONS).csv)
     return df.sparkSession.read.schema(df.schema).options(**_CSV_OPTIONS, multiLine=True).csv(path)
 
 
-def store_json(df: DataFrame, path: str) -> DataFrame:
-    df.write.json(path, ignoreNullFields=False)
+def store_json(df: DataFrame, path: str, once: bool = False) -> DataFrame:
+    _write(df, path, once, df.write.option("ignoreNullFields", False).json)
     return df.sparkSession.read.schema(df.schema).json(path)

@@ -7,11 +7,9 @@ from collections.abc import Iterable, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from coursecast.functions.sql import schema_of
+from coursecast.functions.sql import quoted, schema_of
 from coursecast.schema import SNAPSHOT_KEY, SOURCE_TYPES
-from coursecast.session import work_folder
 from coursecast.sources.folders import files_and_bytes, is_file, require_input
-from coursecast.sources.reports import store_parquet
 
 SCHEMAS = {
     "enrollments": f"row_id bigint, {schema_of(SOURCE_TYPES)}",
@@ -25,7 +23,8 @@ SCHEMAS = {
         mae double, val_mae double, auc double, val_auc double""",
     "review_requests": "request_id bigint, student_id string, requested_at timestamp",
     "saved_models": """model_name string,
-        inputs array<struct<name string, vocabulary array<string>, fill double, mean double, scale double>>,
+        inputs array<struct<name string, vocabulary array<string>, fill double, mean double, scale double,
+            is_coded boolean>>,
         layers array<struct<weights array<array<double>>, bias array<double>, gamma array<double>,
             beta array<double>, moving_mean array<double>, moving_var array<double>>>,
         outputs array<struct<name string, mean double, scale double>>""",
@@ -62,12 +61,11 @@ def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enrollments as stored, for a job that passes over them many times. A small input is spread only once."""
+def read_history(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
+    """The enrollments as stored."""
     path = table_path(data_dir, "enrollments")
     enrollments = read_as_stored(spark, path)
-    spread = spread_small_input(enrollments, path)
-    return enrollments if spread is enrollments else store_parquet(spread, work_folder(spark, "spread-history"))
+    return spread_small_input(enrollments, path) if spread else enrollments
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +107,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[st
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(types, row)) for row in rows], schema)).coalesce(1)
 
 
+def describe_rows(df: DataFrame) -> str:
+    """A short text that changes with any column or value of a table of distinct rows, but not with their order."""
+    # A hash skips nulls, so which values are null is hashed too.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, df.columns))
+    return str((df.dtypes, *df.selectExpr("count(*)", f"bit_xor(xxhash64({cells}))").collect()[0]))
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], needed_by: str) -> None:
     present = set(df.columns)
     absent = [column for column in columns if column not in present]
