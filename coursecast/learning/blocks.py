@@ -1,8 +1,8 @@
-"""A training set cached on the executors, and the one job that training runs on it: a sum over blocks.
+"""A training set stored in blocks, and the one job that training runs on it: a sum over the blocks of a round.
 
 Rows are dealt to blocks by a hash of their key. Every block is therefore a random share of the data, of a size that
-doesn't grow with it, and the same whatever the order or storage of the rows. Blocks are checkpointed and tasks
-keep no state, so Spark can reload or repeat whatever a lost executor held.
+doesn't grow with it, and the same whatever the order or storage of the rows. Blocks lie in the shared folder and
+tasks keep no state, so Spark can reload or repeat whatever a lost executor held.
 """
 
 from __future__ import annotations
@@ -33,10 +33,8 @@ from coursecast.sources.folders import scratch_tables
 
 TRAIN, VALIDATION = "train", "validation"
 
+# For full batches, whose gradient is the same however the rows are divided.
 ROWS_PER_BLOCK = 16_384
-# Blocks come in multiples of this many, so that they load the cores evenly, unless that makes them tiny.
-_BLOCK_MULTIPLE = 8
-_FEWEST_ROWS_PER_BLOCK = 512
 _BLOCKS_PER_TASK = 64
 # No task, and no collect, receives more partial sums than this.
 FAN_IN = 64
@@ -66,16 +64,16 @@ class Block(NamedTuple):
 Work = Callable[[Block], Sums]
 
 
-def block_count(rows: int) -> int:
-    """Depends on the number of rows alone, so that the size of the cluster doesn't change what is learned."""
-    wanted = _BLOCK_MULTIPLE * math.ceil(rows / (_BLOCK_MULTIPLE * ROWS_PER_BLOCK))
-    return max(1, min(wanted, rows // _FEWEST_ROWS_PER_BLOCK))
+def block_count(rows: int, recipe: Recipe) -> int:
+    """Depends on the rows and the recipe alone, so that the size of the cluster doesn't change what is learned."""
+    per_worker = recipe.rounds(rows) if recipe.batch_size else math.ceil(rows / (recipe.workers * ROWS_PER_BLOCK))
+    return recipe.workers * per_worker
 
 
-def _task_count(spark: SparkSession, blocks: int) -> int:
-    """One task per core, or more for much data, up to the number of partitions that a shuffle is allowed."""
+def _task_count(spark: SparkSession, blocks: int, workers: int) -> int:
+    """One task per worker or core, or more for much data, up to the number of partitions that a shuffle is allowed."""
     for_size = min(math.ceil(blocks / _BLOCKS_PER_TASK), shuffle_partitions(spark))
-    return min(blocks, max(spark.sparkContext.defaultParallelism, for_size))
+    return min(blocks, max(workers, spark.sparkContext.defaultParallelism, for_size))
 
 
 def _add_up(parts: Iterable[Mapping[str, Sums]]) -> dict[str, Sums]:
@@ -103,20 +101,25 @@ def _freeze_imports() -> None:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A cached table with one row per block and split, in ``tasks`` partitions."""
+    """A table with one row per block and split. The blocks of each of the ``rounds`` are in files of their own."""
 
     table: DataFrame
-    tasks: int
+    sizes: Mapping[str, int]
+    rounds: int
     precision: str
-    has_validation: bool
 
-    def total(self, work: Mapping[str, Work]) -> dict[str, Sums]:
+    @property
+    def has_validation(self) -> bool:
+        return bool(self.sizes.get(VALIDATION))
+
+    def total(self, work: Mapping[str, Work], only_round: int | None = None) -> dict[str, Sums]:
         """Run each split's work on its blocks in one job, and add up the results in a tree."""
         precision = self.precision
+        table = self.table if only_round is None or self.rounds == 1 else self.table.where(f"round = {only_round}")
 
         def results(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Sums]]:
             for batch in batches:
-                for number, split, rows, *buffers in zip(*batch.columns):
+                for number, split, rows, *buffers in zip(*batch.drop_columns("round").columns):
                     if split.as_py() in work:
                         arrays = (np.frombuffer(b.as_buffer(), precision).reshape(rows.as_py(), -1) for b in buffers)
                         yield {split.as_py(): work[split.as_py()](Block(number.as_py(), *arrays))}
@@ -129,7 +132,7 @@ class Blocks:
         def combine(group: tuple[pa.Scalar], partials: pa.Table) -> pa.Table:
             return pa.table({"task": [group[0].as_py()], "sums": [pickle.dumps(_add_up_partials(partials))]})
 
-        partials, count = self.table.mapInArrow(run, _PARTIAL_SUMS), self.tasks
+        partials, count = table.mapInArrow(run, _PARTIAL_SUMS), table.rdd.getNumPartitions()
         while count > FAN_IN:
             groups = partials.withColumn("group", F.expr(f"task DIV {FAN_IN}")).groupBy("group")
             partials, count = groups.applyInArrow(combine, _PARTIAL_SUMS), math.ceil(count / FAN_IN)
@@ -146,15 +149,15 @@ def cached_blocks(
     weight: str = "1",
     vector: str | None = None,
 ) -> Iterator[Blocks]:
-    """Code the train and validation rows for a model, and keep them cached for the length of a ``with``.
+    """Code the train and validation rows for a model, and keep them as blocks for the length of a ``with``.
 
     ``rows`` have a unique ``row_id`` and a ``split``, and ``sizes`` counts them by split. ``targets`` and ``weight``
     are expressions; the weight applies to train rows only, and a missing target or weight counts as 0.
     """
     if not sizes.get(TRAIN):
         raise ValueError(f"There are no rows to train {model.name!r} on.")
-    count, precision = block_count(sizes[TRAIN]), recipe.precision
-    tasks = _task_count(rows.sparkSession, count)
+    count, rounds, precision = block_count(sizes[TRAIN], recipe), recipe.rounds(sizes[TRAIN]), recipe.precision
+    tasks = _task_count(rows.sparkSession, count, recipe.workers)
 
     def pack(key: tuple[pa.Scalar, pa.Scalar], members: pa.Table) -> pa.Table:
         members = members.sort_by(ROW_KEY)
@@ -181,8 +184,9 @@ def cached_blocks(
         .applyInArrow(pack, "number bigint, split string, rows bigint, inputs binary, targets binary, weights binary")
     )
     with scratch_tables(rows.sparkSession, "blocks") as store:
-        table = store(packed).repartitionById(tasks, F.col("number").cast("int")).persist()
+        table = store(packed.withColumn("round", F.expr(f"number DIV {count // rounds}")), partition_by="round")
         try:
-            yield Blocks(table, tasks, precision, bool(sizes.get(VALIDATION)))
+            # A table that every job reads whole is cached. Otherwise a job reads just the files of its round.
+            yield Blocks(table.persist() if rounds == 1 else table, sizes, rounds, precision)
         finally:
             table.unpersist()

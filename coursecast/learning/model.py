@@ -13,19 +13,26 @@ from coursecast.learning.network import Network
 
 
 class Input(NamedTuple):
-    """A column as the network reads it: its number, or its text's position in ``vocabulary``, standardized."""
+    """A column as the network reads it: its number, or its text's position in ``vocabulary``, standardized.
+
+    An input that ``is_coded`` is text whose vocabulary, of any size, is a table beside the model. It reaches the
+    network as its code, in a vector.
+    """
 
     name: str
     vocabulary: Sequence[str] | None
     fill: float
     mean: float
     scale: float
+    is_coded: bool = False
 
     def numbers(self, column: pa.Array) -> np.ndarray:
         """NaN for null, and -1 for text that the vocabulary lacks."""
         if self.vocabulary is not None:
             position = pc.index_in(column, value_set=pa.array(self.vocabulary, column.type)).fill_null(-1)
             column = pc.if_else(column.is_valid(), position, None)
+        elif self.is_coded or column.type in (pa.string(), pa.large_string()):
+            raise TypeError(f"The model holds no vocabulary for {self.name!r}: code the text first.")
         return column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
 
 

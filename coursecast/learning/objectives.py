@@ -6,7 +6,7 @@ rows to sums that add up across tasks, and ``measures`` reads the grand total.
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -23,6 +23,7 @@ def _softplus(values: np.ndarray) -> np.ndarray:
     return np.maximum(values, 0) + np.log1p(np.exp(-np.abs(values)))
 
 
+@dataclass(frozen=True)
 class SquaredError:
     """Regression on one output per target, averaged over the outputs."""
 
@@ -40,6 +41,7 @@ class SquaredError:
         return {"mae": sums["absolute_error"] / sums["rows"], "mse": sums["squared_error"] / sums["rows"]}
 
 
+@dataclass(frozen=True)
 class BinaryCrossEntropy:
     """Two classes from a single logit."""
 
@@ -63,13 +65,14 @@ class BinaryCrossEntropy:
         negatives, positives = sums["steps"].astype(np.float64)
         pairs = negatives.sum() * positives.sum()
         return {
-            "auc": positives @ (np.cumsum(negatives) - negatives / 2) / pairs if pairs else math.nan,
+            "auc": positives @ (np.cumsum(negatives) - negatives / 2) / pairs if pairs else 0.0,
             "accuracy": (tn + tp) / sums["rows"],
             "precision": tp / max(tp + fp, 1),
             "recall": tp / max(tp + fn, 1),
         }
 
 
+@dataclass(frozen=True)
 class TwoLogitCrossEntropy:
     """Two classes from the softmax of one logit each, which depends only on their difference."""
 

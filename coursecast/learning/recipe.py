@@ -60,6 +60,9 @@ class Recipe:
         hidden: Widths of the ReLU layers.
         dropout: Share of units dropped after each hidden layer.
         batch_size: Rows per Adam step; None takes one step per epoch, over all rows.
+        workers: Blocks that are trained side by side, each in a task. Set it to the cores that training should use.
+            With mini-batches, an epoch takes ``rows / (workers * batch_size)`` successive steps.
+        steps_per_round: The steps that each worker takes, at most and on average, before their weights are averaged.
         batch_norm: Normalize after each ReLU.
         he_start: He-normal hidden weights, a Glorot-uniform last layer and zero biases. Otherwise everything
             starts uniform within 1 / sqrt(inputs).
@@ -74,6 +77,8 @@ class Recipe:
     dropout: tuple[float, ...]
     epochs: int
     batch_size: int | None = None
+    workers: int = 8
+    steps_per_round: int = 512
     learning_rate: float = 1e-3
     adam_epsilon: float = 1e-8
     batch_norm: bool = False
@@ -91,6 +96,12 @@ class Recipe:
             raise ValueError("Give one dropout rate per hidden layer.")
         if self.batch_norm and self.batch_size is None:
             raise ValueError("Batch normalization needs a batch size.")
+        if min(self.workers, self.steps_per_round) < 1:
+            raise ValueError("A round needs at least one worker and one step.")
+
+    def rounds(self, rows: int) -> int:
+        """How often weights are averaged in an epoch over this many rows."""
+        return math.ceil(rows / (self.workers * self.steps_per_round * self.batch_size)) if self.batch_size else 1
 
     def next_rate(self, history: History) -> float:
         return self.rate_cut.rate_after(history, self.learning_rate) if self.rate_cut else self.learning_rate

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import math
 import time
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -18,7 +20,7 @@ from coursecast.learning.recipe import History, Recipe
 from coursecast.learning.store import pick_models, read_model_table, write_model_table
 from coursecast.learning.training import Progress, run_epochs
 from coursecast.session import concurrently
-from coursecast.sources.folders import current, publish, published, write_file
+from coursecast.sources.folders import current, exists, publish, published, read_file, write_file, write_once
 from coursecast.sources.reports import store_parquet
 from coursecast.sources.tables import small_table
 
@@ -42,7 +44,14 @@ def save_checkpoint(spark: SparkSession, progress: Progress, checkpoints: str) -
     model = progress.model
     moments = (model._replace(network=model.network.holding(moment)) for moment in progress.moments)
     parts = (part._replace(name=name) for name, part in zip(_CHECKPOINT_PARTS, (model, progress.best, *moments)))
-    counters = {"name": model.name, "steps": progress.steps, "history": progress.history}
+    counters = {
+        "name": model.name,
+        "steps": progress.steps,
+        "history": progress.history,
+        "request": progress.request,
+        "rounds_done": progress.rounds_done,
+        "tally": {name: np.asarray(value).tolist() for name, value in progress.tally.items()},
+    }
     with publish(spark, checkpoints) as folder:
         write_model_table(spark, f"{folder}/state.parquet", *parts)
         write_file(spark, f"{folder}/progress.json", json.dumps(counters).encode())
@@ -51,17 +60,42 @@ def save_checkpoint(spark: SparkSession, progress: Progress, checkpoints: str) -
 def load_checkpoint(spark: SparkSession, checkpoints: str) -> Progress:
     """The progress of the last checkpoint that was written completely."""
     folder = current(spark, checkpoints)
-    counters = json.loads(spark.read.text(f"{folder}/progress.json", wholetext=True).collect()[0].value)
+    counters = json.loads(read_file(spark, f"{folder}/progress.json"))
     parts = pick_models(read_model_table(spark, f"{folder}/state.parquet"), *_CHECKPOINT_PARTS)
     model, best, *moments = (part._replace(name=counters["name"]) for part in parts)
     stacked = np.stack([moment.network.values for moment in moments])
-    return Progress(model, stacked, counters["steps"], tuple(counters["history"]), best)
+    tally = {name: np.asarray(value) for name, value in counters["tally"].items()}
+    history, request = tuple(counters["history"]), counters["request"]
+    return Progress(model, stacked, counters["steps"], history, best, request, counters["rounds_done"], tally)
 
 
-def resume_or_start(spark: SparkSession, model: Model, folder: str) -> Progress:
-    """Where the run in ``folder`` stopped, or the start of a new one from ``model`` if it left no checkpoint."""
-    checkpoints = f"{folder}/checkpoints"
-    return load_checkpoint(spark, checkpoints) if any(published(spark, checkpoints)) else Progress.start(model)
+def _describe_request(sizes: Mapping[str, int], recipe: Recipe, model: Model) -> str:
+    """The recipe, the split sizes, and a digest of the model that a run starts from, with its inputs.
+
+    Numbers are rounded, since the last digits of a mean depend on the order in which Spark sums.
+    """
+    scalings = [number for source in model.inputs for number in (source.fill, source.mean, source.scale)]
+    numbers = np.concatenate([model.network.values, scalings]).astype(np.float32)
+    names = [(source.name, source.vocabulary) for source in model.inputs], [output.name for output in model.outputs]
+    return f"{recipe} on {dict(sizes)} from {hashlib.sha256(numbers.tobytes() + str(names).encode()).hexdigest()}"
+
+
+def _require_same_request(stored: str, request: str, folder: str) -> None:
+    if stored != request:
+        raise ValueError(f"{folder} holds another run.\nIt was begun with {stored}\nand not with {request}")
+
+
+def resume_or_start(blocks: Blocks, recipe: Recipe, model: Model, folder: str) -> Progress:
+    """Where the run in ``folder`` stopped, or the start of a new one from ``model`` if it left no checkpoint.
+
+    A checkpoint of another recipe, starting model or number of rows is refused.
+    """
+    spark, request = blocks.table.sparkSession, _describe_request(blocks.sizes, recipe, model)
+    if not any(published(spark, f"{folder}/checkpoints")):
+        return Progress.start(model, request)
+    progress = load_checkpoint(spark, f"{folder}/checkpoints")
+    _require_same_request(progress.request, request, folder)
+    return progress
 
 
 def _publish_best(spark: SparkSession, model: Model, epoch: int, folder: str) -> None:
@@ -73,20 +107,23 @@ def train(blocks: Blocks, recipe: Recipe, start: Progress, folder: str, stop_aft
     """Run the recipe's remaining epochs, or those up to ``stop_after``.
 
     If the recipe watches a measure, each new best is published in ``best_model`` while the next epoch runs.
-    A checkpoint goes to ``checkpoints`` every ``CHECKPOINT_SECONDS``, and when told to stop.
+    A checkpoint goes to ``checkpoints`` after the first round that ends ``CHECKPOINT_SECONDS`` after the last one, and
+    when told to stop.
     """
     spark, progress, saves = blocks.table.sparkSession, start, []
     due = time.monotonic() + CHECKPOINT_SECONDS
     with ThreadPoolExecutor(1) as background:
         for progress in run_epochs(blocks, recipe, start):
-            epoch = len(progress.history)
-            log.info("%s, epoch %d: loss %.4f", progress.model.name, epoch, progress.history[-1]["loss"])
-            if recipe.early_stop and progress.best is progress.model:
+            epoch, is_complete = len(progress.history), progress.rounds_done == 0
+            if is_complete:
+                log.info("%s, epoch %d: loss %.4f", progress.model.name, epoch, progress.history[-1]["loss"])
+            if is_complete and recipe.early_stop and progress.best is progress.model:
                 saves.append(background.submit(_publish_best, spark, progress.best, epoch, folder))
-            if epoch == stop_after or time.monotonic() >= due:
+            must_stop = is_complete and epoch == stop_after
+            if must_stop or time.monotonic() >= due:
                 save_checkpoint(spark, progress, f"{folder}/checkpoints")
                 due = time.monotonic() + CHECKPOINT_SECONDS
-            if epoch == stop_after:
+            if must_stop:
                 break
     for save in saves:
         save.result()
@@ -107,20 +144,30 @@ def finish(spark: SparkSession, recipe: Recipe, progress: Progress, folder: str)
     """Write ``final_model``, which has the best epoch's weights, and ``history``."""
     if not np.isfinite(progress.best.network.values).all():
         raise FloatingPointError(f"Training {progress.best.name!r} diverged. Check for extreme targets or rates.")
-    write_model_table(spark, f"{folder}/final_model/model.parquet", progress.best)
+
+    def write_model(path: str) -> None:
+        write_model_table(spark, f"{path}/model.parquet", progress.best)
+        write_file(spark, f"{path}/_REQUEST", progress.request.encode())
+
+    store_parquet(history_table(spark, recipe, progress.history), f"{folder}/history", once=True)
+    write_once(spark, f"{folder}/final_model", write_model)
+    return _finished_run(spark, progress.best.name, folder)
+
+
+def _finished_run(spark: SparkSession, name: str, folder: str) -> Trained:
     table = read_model_table(spark, f"{folder}/final_model")
-    (model,), history = concurrently(
-        spark,
-        lambda: pick_models(table, progress.best.name),
-        lambda: store_parquet(history_table(spark, recipe, progress.history), f"{folder}/history"),
-    )
-    return Trained(model, table, history)
+    return Trained(*pick_models(table, name), table, spark.read.parquet(f"{folder}/history"))
 
 
 def fit(blocks: Blocks, recipe: Recipe, model: Model, folder: str) -> Trained:
     """Train a model from its present weights with a fresh optimizer, and store the run in ``folder``.
 
-    If the same run was interrupted there before, it goes on from its last checkpoint.
+    If the same run was interrupted there before, it goes on from its last checkpoint, and if it was finished there, it
+    is only read back. A folder with any other run is refused.
     """
     spark = blocks.table.sparkSession
-    return finish(spark, recipe, train(blocks, recipe, resume_or_start(spark, model, folder), folder), folder)
+    if exists(spark, f"{folder}/final_model"):
+        stored = read_file(spark, f"{folder}/final_model/_REQUEST").decode()
+        _require_same_request(stored, _describe_request(blocks.sizes, recipe, model), folder)
+        return _finished_run(spark, model.name, folder)
+    return finish(spark, recipe, train(blocks, recipe, resume_or_start(blocks, recipe, model, folder), folder), folder)

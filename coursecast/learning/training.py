@@ -1,15 +1,16 @@
-"""Data-parallel training, in one Spark job per epoch. Only sums of the size of the model leave the executors.
+"""Data-parallel training, in one Spark job per round. Only sums of the size of the model leave the executors.
 
-* **Full batch.** The blocks' gradients are summed and one Adam step is taken, exactly as on a single machine.
-* **Mini-batch.** Every block starts from the same weights and takes Adam steps through its own rows, reshuffled
-  each epoch. Weights, moments and moving statistics are then averaged by row count (Zinkevich et al., 2010;
-  McMahan et al., 2017). Blocks have a bounded size, so their weights cannot drift far apart between averages.
+* **Full batch.** An epoch is one round: the blocks' gradients are summed and one Adam step is taken, exactly as on a
+  single machine.
+* **Mini-batch.** In a round, every worker starts from the same weights and takes Adam steps through a block of its own.
+  Weights, moments and moving statistics are then averaged by row count (Zinkevich et al., 2010; McMahan et al., 2017).
+  More rows make more rounds, not longer ones. Each epoch reshuffles the rounds, and the rows within each block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -23,22 +24,31 @@ from coursecast.learning.recipe import History, Recipe
 
 # A full batch is worked through in pieces of this many rows, which fit the processor's cache.
 _PIECE_ROWS = 512
+# Of the sums that a round returns, these lead to the new weights and all others to its measures.
+_STATE_SUMS = ("gradient", "values", "moments", "adam_steps")
 
 
 @dataclass(frozen=True)
 class Progress:
-    """Everything a run needs to go on: current weights, Adam's state, the history, and the best weights so far."""
+    """Everything a run needs to go on: current weights, Adam's state, the history, and the best weights so far.
+
+    Within an epoch, ``rounds_done`` counts its finished rounds and ``tally`` sums their train measures. ``request``
+    tells which run this is.
+    """
 
     model: Model
     moments: np.ndarray
     steps: float
     history: History
     best: Model
+    request: str = ""
+    rounds_done: int = 0
+    tally: Sums = field(default_factory=dict)
 
     @classmethod
-    def start(cls, model: Model) -> Progress:
+    def start(cls, model: Model, request: str = "") -> Progress:
         """Begin with a fresh optimizer, from new or already trained weights."""
-        return cls(model, np.zeros((2, len(model.network.values))), 0, (), model)
+        return cls(model, np.zeros((2, len(model.network.values))), 0, (), model, request)
 
 
 def _penalty(network: Network, recipe: Recipe) -> float:
@@ -128,7 +138,7 @@ def _epoch_work(progress: Progress, recipe: Recipe, number: int, rate: float) ->
 
 
 def _advance(progress: Progress, recipe: Recipe, rate: float, sums: Sums) -> Progress:
-    """The weights and optimizer state that an epoch's sums lead to."""
+    """The weights, optimizer state and tally that a round's sums lead to."""
     network = progress.model.network
     if recipe.batch_size is None:
         values, moments, steps = network.values.astype(np.float64), progress.moments.copy(), progress.steps + 1
@@ -137,7 +147,10 @@ def _advance(progress: Progress, recipe: Recipe, rate: float, sums: Sums) -> Pro
     else:
         values, moments, steps = (sums[name] / sums["rows"] for name in ("values", "moments", "adam_steps"))
     model = progress.model._replace(network=network.holding(values))
-    return replace(progress, model=model, moments=moments, steps=steps)
+    measured = {name: value for name, value in sums.items() if name not in _STATE_SUMS}
+    measured["penalty"] = sums["rows"] * _penalty(_for_tasks(progress, recipe), recipe)
+    tally = {name: progress.tally.get(name, 0) + value for name, value in measured.items()}
+    return replace(progress, model=model, moments=moments, steps=steps, tally=tally)
 
 
 def _measures(recipe: Recipe, sums: Sums, penalty: float, prefix: str = "") -> dict[str, float]:
@@ -148,29 +161,42 @@ def _measures(recipe: Recipe, sums: Sums, penalty: float, prefix: str = "") -> d
 
 
 def run_epochs(blocks: Blocks, recipe: Recipe, progress: Progress) -> Iterator[Progress]:
-    """Train until the recipe is finished, and yield the progress after every epoch.
+    """Train until the recipe is finished, and yield the progress after every round.
 
-    Train measures are taken while the epoch runs, with the penalty of the weights that it began with.
+    Train measures are taken while a round runs, with the penalty of the weights that it began with.
 
-    The job that validates an epoch also trains the next one, at the rate that follows if nothing improves. Should
-    validation lead to another rate, that work is done again, so the result is that of taking turns.
+    Where an epoch is a single round, the job that validates it also trains the next one, at the rate that follows if
+    nothing improves. Should validation lead to another rate, that work is done again, so the result is that of taking
+    turns.
     """
     ahead: dict[float, Sums | None] = {}
     while not recipe.is_finished(progress.history):
         epoch, rate = len(progress.history) + 1, recipe.next_rate(progress.history)
-        sums = ahead.get(rate) or blocks.total({TRAIN: _epoch_work(progress, recipe, epoch, rate)})[TRAIN]
-        record = {**_measures(recipe, sums, _penalty(_for_tasks(progress, recipe), recipe)), "learning_rate": rate}
-        progress = _advance(progress, recipe, rate, sums)
-        if blocks.has_validation:
-            network, unimproved = _for_tasks(progress, recipe), (*progress.history, record)
-            work = {VALIDATION: partial(_validate, network, recipe.objective)}
-            likely_rate = recipe.next_rate(unimproved)
-            if not recipe.is_finished(unimproved):
-                work[TRAIN] = _epoch_work(progress, recipe, epoch + 1, likely_rate)
-            totals = blocks.total(work)
-            ahead = {likely_rate: totals.get(TRAIN)}
-            record = record | _measures(recipe, totals[VALIDATION], _penalty(network, recipe), "val_")
-        history = (*progress.history, record)
-        best = progress.model if recipe.best_epoch(history) == epoch else progress.best
-        progress = replace(progress, history=history, best=best)
+        number = np.random.default_rng([recipe.seed, epoch]).permutation(blocks.rounds)[progress.rounds_done]
+        sums = ahead.get(rate) or blocks.total({TRAIN: _epoch_work(progress, recipe, epoch, rate)}, number).get(TRAIN)
+        # By chance, the blocks of a very short round can all be empty.
+        progress = _advance(progress, recipe, rate, sums) if sums else progress
+        progress = replace(progress, rounds_done=progress.rounds_done + 1)
+        if progress.rounds_done == blocks.rounds:
+            progress, ahead = _end_epoch(blocks, recipe, progress, rate)
         yield progress
+
+
+def _end_epoch(
+    blocks: Blocks, recipe: Recipe, progress: Progress, rate: float
+) -> tuple[Progress, dict[float, Sums | None]]:
+    """Validate and record an epoch. Also returns, by its rate, any work that was done ahead."""
+    epoch, tally, ahead = len(progress.history) + 1, progress.tally, {}
+    record = {**_measures(recipe, tally, tally["penalty"] / tally["rows"]), "learning_rate": rate}
+    if blocks.has_validation:
+        network, unimproved = _for_tasks(progress, recipe), (*progress.history, record)
+        work = {VALIDATION: partial(_validate, network, recipe.objective)}
+        likely_rate = recipe.next_rate(unimproved)
+        if blocks.rounds == 1 and not recipe.is_finished(unimproved):
+            work[TRAIN] = _epoch_work(progress, recipe, epoch + 1, likely_rate)
+        totals = blocks.total(work)
+        ahead = {likely_rate: totals.get(TRAIN)}
+        record = record | _measures(recipe, totals[VALIDATION], _penalty(network, recipe), "val_")
+    history = (*progress.history, record)
+    best = progress.model if recipe.best_epoch(history) == epoch else progress.best
+    return replace(progress, history=history, best=best, rounds_done=0, tally={}), ahead

@@ -35,7 +35,8 @@ MINI_BATCH = replace(
     rate_cut=replace(COMPLETION_CLASSIFIER.rate_cut, patience=1, absolute_gain=0.05),
 )
 FULL_BATCH = replace(MINI_BATCH, batch_size=None, batch_norm=False, precision="float64")
-both_modes = pytest.mark.parametrize("recipe", [MINI_BATCH, FULL_BATCH], ids=["mini-batch", "full batch"])
+IN_ROUNDS = replace(MINI_BATCH, workers=3, steps_per_round=10, epochs=3)
+every_mode = pytest.mark.parametrize("recipe", [MINI_BATCH, IN_ROUNDS, FULL_BATCH], ids=["one round", "three", "full"])
 
 
 @pytest.fixture
@@ -64,12 +65,36 @@ def run(table, recipe) -> Progress:
     return last
 
 
+@every_mode
 @pytest.mark.parametrize("count", [1, 700, 70_000, 10**6, 10**12])
-def test_blocks_stay_bounded(count):
-    assert 1 <= count / block_count(count) <= ROWS_PER_BLOCK
-
-
-@both_modes
+def test_blocks_stay_bounded(count, recipe):
+    assert count / block_count(count, recipe) <= ROWS_PER_BLOCK
+    assert block_count(count, recipe) <= max(count, recipe.workers)
+
+
+def test_successive_steps_grow_with_the_rows(spark):
+    recipe, steps = replace(IN_ROUNDS, epochs=1, workers=2, batch_size=8), {}
+    # A round holds 160 rows at most, so these lie on both sides of its limit.
+    for count in (16, 160, 161, 480, 481, 1600):
+        table = spark.range(count).selectExpr("id AS row_id", "'train' AS split", "sin(id) AS x", "'a' AS word")
+        with cached_blocks(table, {"train": count}, new_model(recipe), recipe, ["row_id % 2"]) as blocks:
+            *_, last = run_epochs(blocks, recipe, Progress.start(new_model(recipe)))
+        steps[count] = last.steps
+    assert all(count / 16 <= taken <= 1.15 * count / 16 + 1 for count, taken in steps.items())
+
+
+def test_the_rounds_of_an_epoch_use_each_row_once(table, monkeypatch):
+    asked_for, total = [], blocks_module.Blocks.total
+    with cached_blocks(table, SIZES, new_model(IN_ROUNDS), IN_ROUNDS, ["row_id"]) as blocks:
+        count_uses = {"train": lambda block: {"uses": np.bincount(block.targets[:, 0].astype(int), minlength=2400)}}
+        uses = [blocks.total(count_uses, number)["train"]["uses"] for number in range(blocks.rounds)]
+    assert len(uses) == 3 and (sum(uses) == 1).all()
+    monkeypatch.setattr(blocks_module.Blocks, "total", lambda *given: asked_for.extend(given[2:]) or total(*given))
+    run(table, IN_ROUNDS)
+    assert np.sort(np.reshape(asked_for, (3, 3))).tolist() == [[0, 1, 2]] * 3
+
+
+@every_mode
 def test_row_order_and_storage_do_not_matter(table, recipe):
     first, second = run(table, recipe), run(table.repartition(3).sortWithinPartitions(F.desc("row_id")), recipe)
     np.testing.assert_array_equal(first.model.network.values, second.model.network.values)
@@ -84,9 +109,9 @@ def test_validation_rows_never_reach_the_weights(table):
 
 def test_a_tree_of_sums_over_many_blocks_equals_one_batch(table, monkeypatch):
     recipe = replace(FULL_BATCH, dropout=(0.0, 0.0), epochs=2)
-    monkeypatch.setattr(blocks_module, "block_count", lambda _: 1)
+    monkeypatch.setattr(blocks_module, "block_count", lambda *_: 1)
     whole = run(table, recipe)
-    monkeypatch.setattr(blocks_module, "block_count", lambda _: 300)
+    monkeypatch.setattr(blocks_module, "block_count", lambda *_: 300)
     monkeypatch.setattr(blocks_module, "FAN_IN", 2)
     np.testing.assert_allclose(run(table, recipe).model.network.values, whole.model.network.values, atol=1e-9)
 
@@ -110,7 +135,7 @@ def test_losing_the_cached_blocks_changes_nothing(table):
     assert last.history == run(table, MINI_BATCH).history
 
 
-@both_modes
+@every_mode
 def test_a_resumed_run_equals_an_uninterrupted_one(spark, table, tmp_path, recipe):
     with blocks_of(table, recipe) as blocks:
         train(blocks, recipe, Progress.start(new_model(recipe)), str(tmp_path), stop_after=2)
@@ -143,6 +168,29 @@ def test_a_crashed_fit_goes_on_from_its_last_checkpoint(table, tmp_path, monkeyp
     np.testing.assert_array_equal(trained.model.network.values, run(table, MINI_BATCH).best.network.values)
 
 
+def test_a_checkpoint_between_rounds_loses_nothing(spark, table, tmp_path):
+    with blocks_of(table, IN_ROUNDS) as blocks:
+        every_round = list(run_epochs(blocks, IN_ROUNDS, Progress.start(new_model(IN_ROUNDS))))
+        runs.save_checkpoint(spark, every_round[4], str(tmp_path))
+        rest = list(run_epochs(blocks, IN_ROUNDS, load_checkpoint(spark, str(tmp_path))))
+    assert (every_round[4].rounds_done, len(every_round), len(rest)) == (2, 9, 4)
+    assert rest[-1].history == every_round[-1].history
+
+
+def test_a_folder_with_another_run_is_refused(table, tmp_path):
+    model, other = new_model(MINI_BATCH), replace(MINI_BATCH, hidden=(5, 5))
+    with blocks_of(table, MINI_BATCH) as blocks:
+        start = runs.resume_or_start(blocks, MINI_BATCH, model, str(tmp_path))
+        train(blocks, MINI_BATCH, start, str(tmp_path), stop_after=1)
+        # First the run is only begun, then it is finished.
+        for _ in range(2):
+            with pytest.raises(ValueError, match="another run"):
+                fit(blocks, other, new_model(other), str(tmp_path))
+            with pytest.raises(ValueError, match="another run"):
+                fit(replace(blocks, sizes={"train": 7}), MINI_BATCH, model, str(tmp_path))
+            assert fit(blocks, MINI_BATCH, model, str(tmp_path)).history.count() == MINI_BATCH.epochs
+
+
 def test_the_stored_model_is_the_best_epoch_and_scores_as_reported(spark, table, tmp_path):
     with blocks_of(table, MINI_BATCH) as blocks:
         trained = fit(blocks, MINI_BATCH, new_model(MINI_BATCH), str(tmp_path))
