@@ -123,6 +123,18 @@ def test_training_data_of_the_supplied_history(spark, small_dir):
     assert_prepared_rightly(preparation.prepare_training_data(spark, small_dir), small_dir)
 
 
+def test_the_history_is_read_once(spark, small_dir, tmp_path):
+    history, rows_read = read_history(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    preparation.run_preparation(history.mapInArrow(counted, history.schema), str(tmp_path))
+    assert rows_read.value == history.count()
+
+
 def test_training_data_of_an_awkward_history(prepared, odd_dir):
     assert_prepared_rightly(prepared[0].rows, odd_dir)
 
