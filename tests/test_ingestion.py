@@ -71,6 +71,54 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert [(row.file_name[-5:], row.line_no, row.line) for row in lines] == expected
 
 
+DECLARED = {"id": "string", "name": "string", "grade": "double", "progress": "double"}
+
+
+def load(spark, folder, files, pattern="s*.csv", **options):
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode())
+    ingested = run_ingestion(spark, str(folder / pattern), str(folder / "output"), declared=DECLARED, **options)
+    records = rows(ingested.records.sort("line_id").drop("line_id"))
+    return records, rows(ingested.quarantine.sort("line_id").select("line_no", "reason", "bad_column"))
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_each_file_is_matched_by_its_own_header(spark, tmp_path, multi_line):
+    files = {
+        "s1.csv": "id,name,grade,progress\na,Ann,1,2\nb,Bo,1,2,surplus\n",
+        "s2.csv": '\ufeffprogress,extra,"grade",name,id\r\n4,x,3,"Lee, ""Jr""",c\r\n'
+        "high,x,3,Di,d\r\n6,x,5\r\n1,2,3,4,5,6",
+        "s3.csv": "",
+        "notes.csv": "not,an,export",
+    }
+    records, rejected = load(spark, tmp_path, files, multi_line=multi_line)
+    assert records == [("a", "Ann", 1, 2), ("c", 'Lee, "Jr"', 3, 4), (None, None, 5, 6)]
+    assert rejected == [(3, "malformed", None), (3, "bad_number", "progress"), (5, "malformed", None)]
+
+
+@pytest.mark.parametrize("header", ["id,name,progress", "id,name,Grade,progress", "id,name,grade,grade,progress"])
+def test_a_file_with_a_wrong_header_is_named_and_nothing_is_written(spark, tmp_path, header):
+    with pytest.raises(ValueError, match="s2.csv lacks or repeats: grade"):
+        load(spark, tmp_path, {"s1.csv": "id,name,grade,progress\n", "s2.csv": f"{header}\na,b,1\n"})
+    assert not (tmp_path / "output").exists()
+
+
+@pytest.mark.parametrize("name", ["Ann\nMarie\nLee", "Ann\n" + 'x,""y"",1,2\n\n' * 300])
+def test_a_quoted_line_break_is_read_whole_or_refused(spark, tmp_path, name):
+    files = {"s1.csv": f'id,name,grade,progress\na,"{name}",1,2\nb,"Bo",3,4\n'}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024", "spark.sql.files.openCostInBytes": "1"}):
+        with pytest.raises(ValueError, match="s1.csv has a line break inside a quoted field"):
+            load(spark, tmp_path, files)
+        loaded = load(spark, tmp_path, files, multi_line=True)
+    assert loaded == ([("a", name.replace('""', '"'), 1, 2), ("b", "Bo", 3, 4)], [])
+
+
+def test_quotes_that_are_never_closed_spoil_only_their_own_lines(spark, tmp_path):
+    files = {"s1.csv": 'id,name,grade,progress\na,"Ann,1,2\nb,Bo,3,4\nc,"Cy,5,6\n"d","",7,8\n'}
+    records, rejected = load(spark, tmp_path, files)
+    assert (records, [line for line, *_ in rejected]) == ([("b", "Bo", 3, 4), ("d", None, 7, 8)], [2, 4])
+
+
 def test_a_rerun_replaces_the_records(spark, small_dir, odd_dir, tmp_path):
     run_ingestion(spark, table_path(small_dir, "export_lines"), str(tmp_path))
     latest = run_ingestion(spark, table_path(odd_dir, "export_lines"), str(tmp_path))
@@ -99,3 +147,15 @@ def test_a_run_that_stops_halfway_replaces_nothing(spark, tmp_path):
         write_file(spark, f"{third}/result", b"3")
     assert current(spark, output) == third
     assert (tmp_path / "notes.txt").read_text() == "not ours"
+
+
+def test_an_unfinished_folder_is_given_again_only_for_the_same_request(spark, tmp_path):
+    def interrupted(request):
+        with pytest.raises(InterruptedError), publish(spark, str(tmp_path), request) as folder:
+            raise InterruptedError
+        return folder
+
+    first, again, changed = interrupted("one"), interrupted("one"), interrupted("other")
+    with publish(spark, str(tmp_path), "other") as finished:
+        assert first == again != changed == finished
+    assert interrupted("other") != finished
