@@ -22,11 +22,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Tables are partitioned three ways at most, so rows can be written without being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Streams remember every snapshot id, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

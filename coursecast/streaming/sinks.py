@@ -6,9 +6,11 @@ the same output folder makes it go on where it stopped.
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,9 +18,18 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from coursecast.functions.sql import literal, with_columns
 from coursecast.operators.ordering import latest_per_key
-from coursecast.sources.folders import exists, publish, published
+from coursecast.session import session_settings
+from coursecast.sources.folders import exists, files_and_bytes, publish, published, read_file, write_file
 
 _BATCH = "_batch"
+# Streams remember every snapshot id, which belongs on disk and not on the heap. A session's own choices prevail.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -43,7 +54,13 @@ class StreamedTable(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as ``"1 minute"``, or without one take what is there and stop."""
         writer = self._writer().option("checkpointLocation", f"{self.output}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        spark = self.rows.sparkSession
+        # A stream copies the session's settings as it starts, so they need to hold only for that moment.
+        with _STARTING:
+            unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+            with session_settings(spark, unset):
+                return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, and return the table."""
@@ -65,45 +82,69 @@ class AppendedTable(StreamedTable):
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class UpsertedTable(StreamedTable):
     """New keys are inserted and known ones updated: the row last in ``order`` wins, by default the last written.
 
-    A batch writes only its own ``changes``, so it costs the same however large the table is. Every ``merge_every``
-    batches, the changes and the last snapshot are merged into a new ``snapshot``. A batch that is repeated after
-    a stop writes the same rows again, which changes nothing.
+    A batch writes only its own ``changes``, so it costs the same however large the table is. Once the table has
+    ``merge_every`` parts, the newest are merged with those of similar size. The ``snapshot`` is thus rewritten only
+    when the changes amount to half of it. A batch that is repeated after a stop writes the same rows again, which
+    changes nothing.
+
+    ``finish`` computes the stored columns from a batch's last row per key, so no work goes into superseded rows.
     """
 
     keys: Sequence[str]
     order: Sequence[str] = (_BATCH,)
     merge_every: int = 16
+    finish: Callable[[DataFrame], DataFrame] = _unchanged
 
     def read(self) -> DataFrame:
         parts = self._live_parts()
         stored = self._stored(self.rows.sparkSession, parts)
-        return (latest_per_key(stored, self.keys, self.order) if len(parts) > 1 else stored).select(self.rows.columns)
+        return (self._latest(stored) if len(parts) > 1 else stored).drop(_BATCH)
 
     def upsert(self, batch: DataFrame, number: int) -> None:
         spark, parts = batch.sparkSession, self._live_parts()
-        changes = with_columns(batch, {_BATCH: literal(number)})
+        # Without an order of their own, rows come from an aggregate and a batch has one per key.
+        latest = batch if _BATCH in self.order else self._latest(batch)
+        changes = with_columns(self.finish(latest), {_BATCH: literal(number)})
+        merged = self._count_to_merge(spark, parts)
+        if merged:
+            changes = self._latest(self._stored(spark, parts[:merged]).unionByName(changes))
         with publish(spark, self.path) as version:
-            if 0 < len(parts) < self.merge_every:
-                changes.write.parquet(f"{version}/changes")
-            else:
-                merged = latest_per_key(self._stored(spark, parts).unionByName(changes), self.keys, self.order)
-                merged.write.parquet(f"{version}/snapshot")
+            changes.write.parquet(f"{version}/{'changes' if merged < len(parts) else 'snapshot'}")
+            if merged < len(parts):
+                write_file(spark, f"{version}/_FOLLOWS", basename(dirname(parts[merged])).encode())
 
     def _writer(self) -> DataStreamWriter:
         return self.rows.writeStream.outputMode("update").foreachBatch(self.upsert)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.order).select(rows.columns)
+
+    def _count_to_merge(self, spark: SparkSession, parts: Sequence[str]) -> int:
+        """How many of the newest parts: as far as each is at most twice the size of the newer ones together."""
+        if len(parts) < self.merge_every:
+            return 0
+        sizes, count = [files_and_bytes(spark, part)[1] for part in parts], 1
+        while count < len(parts) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        return count
+
     def _live_parts(self) -> list[str]:
-        """The last snapshot and all changes since."""
+        """Newest first, the changes that no later ones have absorbed, and the last snapshot. Each names the next."""
         spark, parts = self.rows.sparkSession, []
-        for version in published(spark, self.path):
-            if exists(spark, f"{version}/snapshot"):
-                return [*parts, f"{version}/snapshot"]
+        version = next(published(spark, self.path), None)
+        while version and exists(spark, f"{version}/_FOLLOWS"):
             parts.append(f"{version}/changes")
-        return parts
+            version = f"{self.path}/{read_file(spark, f'{version}/_FOLLOWS').decode()}"
+        return [*parts, f"{version}/snapshot"] if version else []
 
     def _stored(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
-        return spark.read.schema(StructType([*self.rows.schema, StructField(_BATCH, LongType())])).parquet(*parts)
+        schema = StructType([*self.finish(self.rows).schema, StructField(_BATCH, LongType())])
+        return spark.read.schema(schema).parquet(*parts)

@@ -66,8 +66,12 @@ def latest_outcomes(feed: DataFrame, model: Model, output: str) -> StreamedTable
     """
     keep = (*_ENROLLMENT, SNAPSHOT_KEY, "updated_at")
     known = feed.where(" AND ".join(f"{key} IS NOT NULL" for key in _ENROLLMENT))
-    scored = apply_models(known, [model], keep).select(*keep, *named(predictions(model, prefix="predicted_")))
-    return UpsertedTable(scored, output, _ENROLLMENT, order=("updated_at", SNAPSHOT_KEY))
+    needed = known.select(*dict.fromkeys([*keep, *model.input_columns()]))
+
+    def score(latest: DataFrame) -> DataFrame:
+        return apply_models(latest, [model], keep).select(*keep, *named(predictions(model, prefix="predicted_")))
+
+    return UpsertedTable(needed, output, _ENROLLMENT, order=("updated_at", SNAPSHOT_KEY), finish=score)
 
 
 def stream_course_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,3 +93,25 @@ def test_changes_are_merged_into_snapshots_as_they_pile_up(spark, tmp_path):
     assert sorted(rows(table.read())) == [("a", 5), ("b", 3), ("c", 1)]
     written = [part.name for part in sorted(tmp_path.glob("table/*/*/"))]
     assert written == ["snapshot", "changes", "snapshot", "changes"]
+
+
+def test_small_batches_are_reduced_first_and_leave_a_large_snapshot_alone(spark, tmp_path):
+    def batch(keys: int, version: int):
+        return spark.range(2 * keys).selectExpr("id DIV 2 AS key", f"{version} - id % 2 AS version", "md5(string(id))")
+
+    def refuse_superseded(latest):
+        return latest.where("assert_true(version % 10 = 0) IS NULL")
+
+    table = UpsertedTable(batch(0, 0), str(tmp_path), ["key"], ["version"], merge_every=3, finish=refuse_superseded)
+    for number, keys in enumerate([20_000, 7, 6, 5, 4, 3, 2, 1]):
+        table.upsert(batch(keys, 10 * number), number)
+    assert len(list(tmp_path.glob("table/*/snapshot"))) == 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert dict(rows(table.read().select("key", "version"))) == {key: 10 * max(7 - key, 0) for key in range(20_000)}
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_dir, tmp_path):
+    query = snapshots.daily_course_counts(stream_table(spark, odd_dir, "new_enrollments"), str(tmp_path)).start()
+    query.awaitTermination()
+    assert all("rocksdbGetCount" in state["customMetrics"] for state in query.lastProgress["stateOperators"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
