@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursecast.functions.missing import finite
-from coursecast.functions.sql import literal, named
-from coursecast.learning.recipe import EarlyStop
+from coursecast.functions.sql import literal, named, struct_of
+from coursecast.learning.recipe import EarlyStop, RateCut
 
 TRIAL = ("trial_id", "task")
 
@@ -71,3 +71,26 @@ def replay_early_stopping(logs: DataFrame, rules: Mapping[str, EarlyStop]) -> Da
         "best_value": "max_by(value, if(improves, epoch, NULL))",
     }
     return replayed.where("stopped IS NOT TRUE").groupBy(*TRIAL).agg(*named(outcome))
+
+
+def replay_rate_cuts(logs: DataFrame, rule: RateCut, first_rate: float) -> DataFrame:
+    """One row for each entry at which the rule lowers a trial's learning rate, with the best value up to there.
+
+    Whether an entry improves depends on which earlier ones did, so each trial's epochs are folded in order.
+    """
+    best = f"best_{rule.watch}"
+    cut_type = f"STRUCT<epoch: INT, cut_number: INT, learning_rate: DOUBLE, {best}: DOUBLE>"
+    no_cuts = f"CAST(array() AS ARRAY<{cut_type}>)"
+    start = {"best": "double(NULL)", "stalled": "0", "rate": literal(first_rate), "cuts": no_cuts}
+    same = {name: f"state.{name}" for name in start}
+    bar = f"state.best * {literal(1 - rule.relative_gain)} - {literal(rule.absolute_gain)}"
+    lower = f"greatest(state.rate * {literal(rule.factor)}, {literal(rule.lowest_rate)})"
+    cut = {"epoch": "entry.epoch", "cut_number": "size(state.cuts) + 1", "learning_rate": lower, best: "state.best"}
+    step = f"""CASE WHEN entry.value < coalesce({bar}, double('inf'))
+            THEN {struct_of(same | {"best": "entry.value", "stalled": "0"})}
+        WHEN state.stalled + 1 = {rule.patience} AND {lower} < state.rate
+            THEN {struct_of(same | {"stalled": "0", "rate": lower, "cuts": f"state.cuts || array({struct_of(cut)})"})}
+        ELSE {struct_of(same | {"stalled": "state.stalled + 1"})} END"""
+    trials = _last_entries(logs, {"value": rule.watch}).groupBy(*TRIAL)
+    ordered = trials.agg(F.expr("sort_array(collect_list(struct(epoch, value))) AS entries"))
+    return ordered.selectExpr(*TRIAL, f"inline(aggregate(entries, {struct_of(start)}, (state, entry) -> {step}).cuts)")

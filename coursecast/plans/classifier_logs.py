@@ -57,6 +57,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.exact_curve(_probabilities(spark, data_dir), RUN)
 
 
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's exact precision and recall at every threshold, and its average precision."""
+    return roc.precision_recall_curve(_probabilities(spark, data_dir), RUN)
+
+
 def binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's AUC on 200 fixed thresholds: the quick measure that early stopping watches."""
     return roc.threshold_auc(_probabilities(spark, data_dir), RUN)

@@ -90,3 +90,14 @@ SELECT run_id, course_id, row_count, {BINARY_MEASURES}, auc_roc FROM (
     SELECT run_id, course_id, count(*) AS row_count, {CONFUSION_COUNTS}, {AUC_FROM_RANKS}
     FROM ranked GROUP BY run_id, course_id)
 """
+
+PRECISION_RECALL_POINTS = f"""
+WITH points AS (
+    SELECT DISTINCT run_id, count(*) FILTER (label = 0) OVER above AS false_positives,
+        count(*) FILTER (label = 1) OVER above AS true_positives, probability AS threshold,
+        avg(label) OVER above AS "precision", sum(label) OVER above / sum(label) OVER (PARTITION BY run_id) AS recall
+    FROM {WITH_PROBABILITY} WINDOW above AS (PARTITION BY run_id ORDER BY probability DESC)
+    QUALIFY max(label) OVER (PARTITION BY run_id) = 1),
+rises AS (SELECT *, recall - lag(recall, 1, 0) OVER (PARTITION BY run_id ORDER BY threshold DESC) AS rise FROM points)
+SELECT * EXCLUDE rise, sum("precision" * rise) OVER (PARTITION BY run_id) AS average_precision FROM rises
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursecast.operators.trials import replay_early_stopping, summarize_trials
+from coursecast.operators.trials import replay_early_stopping, replay_rate_cuts, summarize_trials
 from coursecast.plans.recipes import COMPLETION_CLASSIFIER, OUTCOME_REGRESSOR
 from coursecast.sources.tables import read_table
 
@@ -19,3 +19,9 @@ def training_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stopping_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the main networks' stopping rules would end each trial, and which epoch's checkpoint to keep."""
     return replay_early_stopping(read_table(spark, data_dir, "epoch_logs"), STOPPING_RULES)
+
+
+def rate_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The epochs of each trial at which the main networks' rule would halve the rate for a stalled validation loss."""
+    logs = read_table(spark, data_dir, "epoch_logs")
+    return replay_rate_cuts(logs, OUTCOME_REGRESSOR.rate_cut, OUTCOME_REGRESSOR.learning_rate)

@@ -32,3 +32,20 @@ SELECT trial_id, task, stop_epoch, stopped_early, max(epoch) FILTER (improves) A
     arg_max(value, epoch) FILTER (improves) AS best_value
 FROM stops JOIN judged USING (trial_id, task) WHERE epoch <= stop_epoch GROUP BY ALL
 """
+
+RATE_CUTS = f"""
+WITH RECURSIVE entries AS (
+    SELECT trial_id, task, epoch, if(isfinite(val_loss), val_loss, NULL) AS value,
+        row_number() OVER (PARTITION BY trial_id, task ORDER BY epoch) AS place FROM {_LAST_ENTRIES}),
+replay(trial_id, task, place, epoch, best, waited) AS (
+    SELECT trial_id, task, place, epoch, value, (value IS NULL)::INT FROM entries WHERE place = 1
+    UNION ALL
+    SELECT e.trial_id, e.task, e.place, e.epoch, if(value < coalesce(best - 1e-4, 'inf'::DOUBLE), value, best),
+        if(value < coalesce(best - 1e-4, 'inf'::DOUBLE), 0, waited + 1)
+    FROM replay AS r JOIN entries AS e ON (e.trial_id, e.task, e.place) = (r.trial_id, r.task, r.place + 1)),
+cuts AS (
+    SELECT *, (row_number() OVER (PARTITION BY trial_id, task ORDER BY epoch))::INT AS cut_number
+    FROM replay WHERE waited > 0 AND waited % 10 = 0)
+SELECT trial_id, task, epoch, cut_number, greatest(1e-3 / 2 ** cut_number, 1e-7) AS learning_rate, best AS best_val_loss
+FROM cuts WHERE 1e-3 / 2 ** (cut_number - 1) > 1e-7
+"""

@@ -93,6 +93,8 @@ STATED_IN_SQL = {
     snapshots.stream_scaler_statistics: snapshots_sql.SCALER_STATISTICS,
     snapshots.stream_score_completion: snapshots_sql.COMPLETION_SCORES,
     snapshots.stream_upsert_latest_outcomes: snapshots_sql.LATEST_OUTCOMES,
+    trial_logs.rate_cut_points: trial_logs_sql.RATE_CUTS,
+    classifier_logs.precision_recall_curve: classifier_logs_sql.PRECISION_RECALL_POINTS,
     quality.stream_daily_binary_metrics: quality_sql.DAILY_MEASURES,
     quality.stream_regression_metrics: quality_sql.ERRORS,
 }
