@@ -5,11 +5,13 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursecast.learning.recipe import Recipe
 from coursecast.learning.store import saved_models
-from coursecast.plans import five_target_study, ingestion, main_run, pass_fail_study, preparation
+from coursecast.plans import five_target_study, ingestion, main_run, pass_fail_study, preparation, recipes
 from coursecast.session import build_session
 from coursecast.sources.folders import current
 from coursecast.sources.tables import read_as_stored, stream_table
@@ -25,6 +27,12 @@ _EXPORT_JOBS = {
     "pass-fail": "run the pass-or-fail study",
     "five-targets": "run the five-target study",
 }
+# The jobs that train, each with the function that applies its outputs to new snapshots.
+_SCORERS = {
+    "train": main_run.score_with_run,
+    "pass-fail": pass_fail_study.score_with_study,
+    "five-targets": five_target_study.score_with_study,
+}
 # Each stream with the table that it reads and the saved models that it needs.
 _STREAMS = {
     "exports": (exports.loaded_lines, "export_lines", ()),
@@ -42,16 +50,20 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True)
     for name, purpose in _EXPORT_JOBS.items():
         job = jobs.add_parser(name, help=purpose)
-        job.add_argument("input", help="a CSV file, a folder of them, or a .parquet table of their lines")
+        job.add_argument("input", help="a CSV file, a folder or pattern of them, or a .parquet table of their lines")
         job.add_argument("output", help="the folder in which to publish the results")
         job.add_argument("--infer-columns", action="store_true", help="take names from the header, types from values")
+        job.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
         if name not in ("explore", "ingest"):
             job.add_argument("--exclude", nargs="+", default=[], metavar="FEATURE", help="inputs to do without")
+        if name in _SCORERS:
+            job.add_argument("--workers", type=int, default=Recipe.workers, help="tasks that train side by side")
 
-    score = jobs.add_parser("score", help="predict for new snapshots with the networks of a train run")
+    score = jobs.add_parser("score", help="predict for new snapshots with what a training job stored")
     score.add_argument("input", help="a Parquet table of snapshots")
     score.add_argument("output", help="the folder in which to publish the predictions")
-    score.add_argument("--run", required=True, help="the output folder of a train run")
+    score.add_argument("--run", required=True, help="the output folder of the training job")
+    score.add_argument("--trained-by", choices=_SCORERS, default="train", help="which job that was")
 
     stream = jobs.add_parser("stream", help="bring a streamed table up to date")
     stream.add_argument("name", choices=_STREAMS)
@@ -64,24 +76,34 @@ def _parser() -> argparse.ArgumentParser:
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
     source, output = options.input, options.output
 
+    def layout() -> dict[str, bool]:
+        return {"infer_columns": options.infer_columns, "multi_line": options.multi_line}
+
     def enrollments() -> DataFrame:
-        return ingestion.run_ingestion(spark, source, f"{output}/ingested", options.infer_columns).enrollments
+        return ingestion.run_ingestion(spark, source, f"{output}/ingested", **layout()).enrollments
+
+    def sized(recipe: Recipe) -> Recipe:
+        return replace(recipe, workers=options.workers)
 
     match options.job:
         case "explore":
-            ingestion.run_exploration(spark, source, output, options.infer_columns)
+            ingestion.run_exploration(spark, source, output, **layout())
         case "ingest":
-            ingestion.run_ingestion(spark, source, output, options.infer_columns)
+            ingestion.run_ingestion(spark, source, output, **layout())
         case "prepare":
             preparation.run_preparation(enrollments(), output, options.exclude)
         case "train":
-            main_run.run_training(spark, source, output, options.infer_columns, options.exclude).show(vertical=True)
+            both = {"regressor": sized(recipes.OUTCOME_REGRESSOR), "classifier": sized(recipes.COMPLETION_CLASSIFIER)}
+            report = main_run.run_training(spark, source, output, exclude=options.exclude, **both, **layout())
+            report.show(vertical=True)
         case "pass-fail":
-            pass_fail_study.run_pass_fail_study(enrollments().drop(*options.exclude), output)
+            history = enrollments().drop(*options.exclude)
+            pass_fail_study.run_pass_fail_study(history, output, sized(recipes.PASS_FAIL_CLASSIFIER))
         case "five-targets":
-            five_target_study.run_five_target_study(enrollments().drop(*options.exclude), output)
+            history = enrollments().drop(*options.exclude)
+            five_target_study.run_five_target_study(history, output, sized(recipes.FIVE_TARGET_REGRESSOR))
         case "score":
-            main_run.score_with_run(read_as_stored(spark, source), options.run, output)
+            _SCORERS[options.trained_by](read_as_stored(spark, source), options.run, output)
     log.info("Published %s", current(spark, output))
 
 

@@ -80,12 +80,12 @@ def _code_in_list(text: str, values: Sequence[str]) -> str:
     return f"coalesce(get({_constant(codes, 'bigint')}[{part}], {position}), {UNSEEN_CODE})"
 
 
-def _describe(entries: DataFrame, columns: Sequence[str], mode: str, occurrences: str) -> dict[str, Vocabulary]:
+def _describe(entries: DataFrame, columns: Sequence[str] | None, mode: str, occurrences: str) -> dict[str, Vocabulary]:
     """Measure each column's vocabulary, and fetch only those that prove to be short."""
     size_bytes = f"sum({row_bytes(entries)})"
     measures = named({"size": "count(*)", "size_bytes": size_bytes, "mode": mode, "occurrences": occurrences})
     measured = {name: Vocabulary(*rest) for name, *rest in entries.groupBy("column_name").agg(*measures).collect()}
-    found = {column: measured.get(column, Vocabulary()) for column in columns}
+    found = {column: measured.get(column, Vocabulary()) for column in (measured if columns is None else columns)}
     limit = min(_LISTED_BYTES, broadcast_limit(entries.sparkSession))
     listed = {column: [] for column, v in found.items() if v.size <= ONE_HOT_LIMIT or v.size_bytes <= limit}
     for column, value in entries.where(_in_columns(listed)).select("column_name", "value").collect():
@@ -115,8 +115,8 @@ class Vocabularies:
         return cls(_describe(counts, columns, MODE, "sum(frequency)"), counts)
 
     @classmethod
-    def from_table(cls, table: DataFrame, columns: Sequence[str]) -> Vocabularies:
-        """Restore stored vocabularies. Modes and frequencies are not part of the table."""
+    def from_table(cls, table: DataFrame, columns: Sequence[str] | None = None) -> Vocabularies:
+        """Restore stored vocabularies, by default all. Modes and frequencies are not part of the table."""
         return cls(_describe(table, columns, "NULL", "0"), table)
 
     @cached_property

@@ -11,9 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursecast import cli
-from coursecast.learning.scoring import predicted_and_actual
+from coursecast.learning import runs
 from coursecast.learning.store import pick_models, read_model_table
+from coursecast.operators.ordinal import OrdinalCoding
 from coursecast.plans import five_target_study, main_run, pass_fail_study
+from coursecast.plans.ingestion import Ingested
+from coursecast.plans.preparation import TrainingData
 from coursecast.plans.recipes import (
     COMPLETION_CLASSIFIER,
     FIVE_TARGET_REGRESSOR,
@@ -21,9 +24,10 @@ from coursecast.plans.recipes import (
     WARM_UP,
     without_noise,
 )
+from coursecast.plans.study import StoredStudy
 from coursecast.sources.folders import current
 from coursecast.sources.tables import read_snapshots, read_table
-from tests.support import rows
+from tests.support import column, rows
 
 
 def brief(recipe):
@@ -71,10 +75,51 @@ def test_a_run_publishes_all_of_its_outputs_together(spark, run):
 def test_a_run_scores_new_snapshots(spark, run, odd_dir, tmp_path):
     feed = f"{odd_dir}/new_enrollments.parquet"
     assert cli.main(["score", feed, str(tmp_path), "--run", run[1]]) == 0
-    scored = spark.read.parquet(f"{current(spark, str(tmp_path))}/predictions").sort("update_id")
+    scored = spark.read.parquet(f"{current(spark, str(tmp_path))}/predictions")
+    set_aside = spark.read.parquet(f"{current(spark, str(tmp_path))}/quarantine")
     identity = ("update_id", "student_id", "course_id")
-    assert rows(scored.select(*identity)) == rows(read_snapshots(spark, odd_dir).select(*identity).sort("update_id"))
-    assert np.isfinite(scored.drop(*identity).toPandas()).all(axis=None)
+    everyone = scored.select(*identity).union(set_aside.select(*identity)).sort("update_id")
+    assert rows(everyone) == rows(read_snapshots(spark, odd_dir).select(*identity).sort("update_id"))
+    assert set(column(set_aside, "reason")) == {"invalid_date"}
+    assert np.isfinite(scored.drop(*identity, "features").toPandas()).all(axis=None)
+
+
+def test_records_fed_back_as_snapshots_get_the_predictions_of_the_run(spark, run, tmp_path):
+    folder = current(spark, run[1])
+    feed = Ingested.load(spark, f"{folder}/lines").records.withColumnRenamed("line_id", "update_id")
+    scored = main_run.score_with_run(feed, run[1], str(tmp_path)).sort("update_id")
+    prepared = TrainingData.load(spark, f"{folder}/prepared").rows
+    (completion,) = pick_models(read_model_table(spark, f"{folder}/classifier/final_model"), "completion")
+    (outcomes,) = pick_models(read_model_table(spark, f"{folder}/regressor/final_model"), "four_outcomes")
+    assert rows(scored.select("update_id", "features")) == rows(prepared.select("row_id", "features").sort("row_id"))
+    own = main_run.completion_predictions(prepared, completion).sort("row_id")
+    assert rows(scored.select("probability", "predicted_completed")) == rows(own.select("probability", "predicted"))
+    pairs = main_run.outcome_predictions(prepared, outcomes).toPandas()
+    for target, predicted in pairs.pivot(index="row_id", columns="target", values="predicted").items():
+        assert column(scored, f"predicted_{target}") == list(predicted)
+
+
+def test_an_interrupted_run_repeats_no_stage_and_no_epoch(spark, run, foreign_csv, tmp_path, monkeypatch):
+    epochs, run_epochs = [], runs.run_epochs
+
+    def crash_once(*arguments):
+        for progress in run_epochs(*arguments):
+            epochs.append((progress.model.name, len(progress.history)))
+            yield progress
+            if (progress.model.name, len(progress.history)) == ("completion", 2):
+                raise InterruptedError
+
+    monkeypatch.setattr(runs, "run_epochs", crash_once)
+    monkeypatch.setattr(runs, "CHECKPOINT_SECONDS", 0)
+    recipes = {"regressor": brief(OUTCOME_REGRESSOR), "classifier": brief(COMPLETION_CLASSIFIER)}
+    with pytest.raises(InterruptedError):
+        main_run.run_training(spark, foreign_csv, str(tmp_path), infer_columns=True, **recipes)
+    for finished_stage in ("store_lines", "store_training_data"):
+        monkeypatch.delattr(main_run, finished_stage)
+    report = main_run.run_training(spark, foreign_csv, str(tmp_path), infer_columns=True, **recipes).first()
+    assert sorted(epochs) == [(name, epoch) for name in ("completion", "four_outcomes") for epoch in (1, 2, 3)]
+    assert tuple(report) == pytest.approx(tuple(run[0]), rel=1e-4)
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_the_command_line_explores_a_csv_file(spark, foreign_csv, tmp_path):
@@ -121,7 +166,34 @@ def test_awkward_rows_get_finite_predictions(spark, odd_dir, tmp_path):
     assert len(pairs) == 5 * enrollments.count()
     assert np.isfinite(pairs[["actual", "predicted", "residual"]]).all(axis=None)
 
-    # The stored model carries its own coding, so it gives the same predictions straight from the raw rows.
-    stored = pick_models(read_model_table(spark, f"{current(spark, str(tmp_path))}/final_model"), "five_outcomes")
-    from_raw = predicted_and_actual(enrollments, stored, ["row_id"]).toPandas().merge(pairs, on=["row_id", "target"])
-    np.testing.assert_array_equal(from_raw.predicted_x, from_raw.predicted_y)
+    # The study stores its whole coding, so it gives the same predictions straight from the raw rows.
+    feed = enrollments.withColumnRenamed("row_id", "update_id")
+    scored = five_target_study.score_with_study(feed, str(tmp_path), str(tmp_path / "scored")).sort("update_id")
+    for target, predicted in pairs.pivot(index="row_id", columns="target", values="predicted").items():
+        assert column(scored, f"predicted_{target}") == list(predicted)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_stored_study_keeps_long_vocabularies_of_digits(spark, medium_dir, tmp_path, monkeypatch):
+    history = read_table(spark, medium_dir, "enrollments").select("row_id", "name", "city", "age", "completed")
+    history = history.withColumn("student_id", F.expr("string(row_id * 7)"))
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(pass_fail_study, "most_influential_inputs")
+        pass_fail_study.run_pass_fail_study(history, str(tmp_path), brief(WARM_UP))
+    # The study was stopped before its reports. Going on, it neither codes nor trains again.
+    monkeypatch.delattr(OrdinalCoding, "fit")
+    monkeypatch.delattr(runs, "train")
+    own = pass_fail_study.run_pass_fail_study(history, str(tmp_path), brief(WARM_UP))
+
+    stranger = history.limit(1).withColumns({"row_id": F.lit(-1), "student_id": F.lit("8")})
+    feed = history.union(stranger).withColumnRenamed("row_id", "update_id")
+    scored = pass_fail_study.score_with_study(feed, str(tmp_path), str(tmp_path / "scored"))
+    results = ("logit_0", "logit_1", "predicted")
+    assert set(rows(own.select("row_id", *results))) < set(rows(scored.select("update_id", *results)))
+    assert column(scored.where("update_id = -1"), "features[3]") == [-1]
+    as_numbers = feed.withColumn("student_id", F.col("student_id").cast("long"))
+    with pytest.raises(ValueError, match="between text and number: student_id"):
+        pass_fail_study.score_with_study(as_numbers, str(tmp_path), str(tmp_path / "scored"))
+    model = StoredStudy.load(spark, str(tmp_path), "pass_fail").model
+    with pytest.raises(TypeError, match="code the text first"):
+        model.input_matrix(feed.limit(1).toArrow())
