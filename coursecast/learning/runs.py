@@ -19,7 +19,6 @@ from coursecast.learning.model import Model
 from coursecast.learning.recipe import History, Recipe
 from coursecast.learning.store import pick_models, read_model_table, write_model_table
 from coursecast.learning.training import Progress, run_epochs
-from coursecast.session import concurrently
 from coursecast.sources.folders import current, exists, publish, published, read_file, write_file, write_once
 from coursecast.sources.reports import store_parquet
 from coursecast.sources.tables import small_table
