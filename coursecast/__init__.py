@@ -1,3 +1,10 @@
 """Predict course completion and learning outcomes from enrollment records, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the little code that they need, so executors run them without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,10 +3,3 @@
 MLlib's perceptron has no regression, ReLU, dropout, batch normalization or row weights. Here Spark deals out,
 caches and reduces the rows, and NumPy does the matrix arithmetic inside each task.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the little code that they need, so executors run them without this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
