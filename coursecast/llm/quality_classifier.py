@@ -1,8 +1,8 @@
 """Scoring the quality of documents with a regularised quadratic discriminant (Friedman, 1989).
 
-Each class is a Gaussian over a dozen statistics of the text. Good text is alike in many ways while junk differs in
-its own few, and a covariance per class expresses that where a linear boundary could not. Spark sums the moments of
-all labelled documents in one pass; only those sums leave the executors.
+Each class is a Gaussian over a few statistics of the text, none of which depends on how its lines are wrapped. Good
+text is alike in many ways while junk differs in its own few, and a covariance per class expresses that where a linear
+boundary could not. Spark sums the moments of all labelled documents in one pass; only those sums leave the executors.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ _CHARACTER_KINDS = {
 STATISTICS = (
     "words",
     "word_length",
-    "words_per_line",
     "reused_words",
     "doubled_words",
     "repeated_phrases",
@@ -61,7 +60,7 @@ def _statistics_of_slice(texts: pa.Array) -> np.ndarray:
     some_words = words.counts + _PADDING_WORDS
     keyed = words.owners.astype(np.uint64) << 48 | words.hashes >> 16
     reused, doubled = (sum_lists(~starts_of_runs(keys), words.offsets) for keys in (np.sort(keyed), keyed))
-    counts = [words.counts, characters / some_words, words.counts / (byte_counts[:, ord("\n")] + 1)]
+    counts = [words.counts, characters / some_words]
     shares = [reused / some_words, doubled / some_words, words.count_repeated(3) / some_words]
     shares += [byte_counts[:, list(kind.encode())].sum(axis=1) / characters for kind in _CHARACTER_KINDS.values()]
     return np.column_stack([*map(np.log1p, counts), *map(np.sqrt, shares)])
@@ -93,10 +92,10 @@ class QualityModel:
     prior_log_odds: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1) -> QualityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.1) -> QualityModel:
         """Learn from the ``text`` of every document whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-        Each class's covariance is moved by ``pooling`` towards that of all examples, and then by ``shrinkage`` towards
+        Each class's covariance is moved by ``pooling`` towards the classes' average, and then by ``shrinkage`` towards
         its own diagonal. Null ids and other labels are ignored. A repeated label counts once, a repeated document each
         time, and one that has both labels for both. Unless both classes have examples, every score is the prior.
         """
@@ -107,12 +106,14 @@ class QualityModel:
         if not counts.all():
             unknown = Gaussian.of(np.zeros(len(STATISTICS)), np.eye(len(STATISTICS)))
             return cls(unknown, unknown, log_odds)
-        overall = _covariance(counts.sum(), sums.sum(axis=0), products.sum(axis=0))
+        means = sums / counts[:, None]
+        covariances = products / counts[:, None, None] - means[:, :, None] * means[:, None, :]
+        average = np.average(covariances, axis=0, weights=counts)
 
         def density(label: int) -> Gaussian:
-            pooled = (1 - pooling) * _covariance(counts[label], sums[label], products[label]) + pooling * overall
+            pooled = (1 - pooling) * covariances[label] + pooling * average
             shrunk = (1 - shrinkage) * pooled + np.diag(shrinkage * np.diag(pooled) + _LEAST_VARIANCE)
-            return Gaussian.of(sums[label] / counts[label], shrunk)
+            return Gaussian.of(means[label], shrunk)
 
         return cls(density(0), density(1), log_odds)
 
@@ -137,10 +138,6 @@ class QualityModel:
         return with_fields(docs, judge.asNondeterministic()("text"))
 
 
-def _covariance(count: float, sums: np.ndarray, products: np.ndarray) -> np.ndarray:
-    return products / count - np.outer(sums, sums) / count**2
-
-
 def _class_moments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By label: the number of examples, the sums of their statistics, and the sums of those statistics' products."""
     size = len(STATISTICS)

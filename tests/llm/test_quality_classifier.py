@@ -26,9 +26,11 @@ def overlapping_classes() -> tuple[list[str], np.ndarray]:
 def test_scores_follow_the_shrunken_gaussians(spark):
     texts, labels = overlapping_classes()
     points = document_statistics(pa.array(texts))
+    class_means = np.array([points[labels == label].mean(axis=0) for label in (0, 1)])
+    within_classes = np.cov((points - class_means[labels]).T, bias=True)
 
     def log_joint(own: np.ndarray) -> np.ndarray:
-        pooled = 0.7 * np.cov(own.T, bias=True) + 0.3 * np.cov(points.T, bias=True)
+        pooled = 0.7 * np.cov(own.T, bias=True) + 0.3 * within_classes
         covariance, apart = 0.8 * pooled + np.diag(0.2 * np.diag(pooled) + 1e-4), points - own.mean(axis=0)
         squared_distances = np.einsum("ij,jk,ik->i", apart, np.linalg.inv(covariance), apart)
         return np.log(len(own) + 1) - (np.linalg.slogdet(covariance)[1] + squared_distances) / 2
