@@ -5,6 +5,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from coursecast.llm.jobs import fit_quality_model, mix_by_rotating_weights
 from coursecast.llm.line_dedup import remove_similar_lines
 from coursecast.llm.near_dedup import NearDedup
 from coursecast.llm.tables import read_corpus_table
-from coursecast.session import shuffles_released, work_folder
+from coursecast.session import build_session, shuffles_released, work_folder
 from coursecast.sources.folders import current, publish, published
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -70,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 stage(spark, docs, sf_dir).write.parquet(f"{folder}/rows")
         docs = spark.read.parquet(f"{current(spark, f'{output}/{name}')}/rows")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder in which to publish each stage")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,10 +3,3 @@
 Spark partitions, shuffles and joins the rows. Where words must be hashed, NumPy does so inside each task, on
 slices of bounded size. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the little code that they need, so executors run them without this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.llm.tables import aliased, fields, with_facts
-from coursecast.llm.words import Words, text_slices
+from coursecast.llm.words import Words, text_slices, valid_text
 from coursecast.operators.joins import Lookup
 
 # Characters of the scripts that are written without spaces. Each counts as a word.
@@ -61,8 +61,8 @@ class Decontamination:
         return with_facts(docs, self._matches(docs, benchmark), _row_identity(), result)
 
     def _matches(self, docs: DataFrame, benchmark: DataFrame) -> Lookup:
-        texts = docs.select(*aliased(_row_identity()), "text")
-        items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
+        texts = docs.select(*aliased(_row_identity()), valid_text())
+        items = benchmark.select(F.col("item_id").cast("long"), valid_text()).dropna(subset="text").distinct()
         size = items.selectExpr("coalesce(sum(octet_length(text) + 16L), 1)").collect()[0][0]
         blocks = math.ceil(size / self.block_bytes)
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))

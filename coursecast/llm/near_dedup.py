@@ -23,7 +23,7 @@ from coursecast.llm.arrays import enumerate_lists, mix, mix_in, sum_lists
 from coursecast.llm.components import connected_components
 from coursecast.llm.dart_minhash import WeightedSets
 from coursecast.llm.tables import fields, with_facts
-from coursecast.llm.words import text_slices
+from coursecast.llm.words import text_slices, valid_text
 from coursecast.operators.joins import Lookup, no_hot_keys
 from coursecast.session import shuffle_partitions, shuffles_released
 from coursecast.sources.folders import Store, scratch_tables
@@ -66,7 +66,7 @@ class NearDedup:
 
     def _duplicates(self, docs: DataFrame) -> Lookup:
         spark = docs.sparkSession
-        texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
+        texts = docs.select(F.col("doc_id").cast("long"), "text").dropna().select("doc_id", valid_text())
         with shuffles_released(spark), scratch_tables(spark, "near-dedup") as store:
             signed = _with_original(store(texts.mapInArrow(self._sign, _SIGNATURE)), store)
             members = store(_shared_buckets(signed.where("doc_id = original"), store))

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from coursecast.llm.tables import fields, let, with_fields
 from coursecast.llm.tokenizing import Tokenizer
+from coursecast.llm.words import valid_text
 
 UNKNOWN_ROLE = "unknown"
 _IDS, _MASK = pa.list_(pa.int32()), pa.list_(pa.bool_())
@@ -112,7 +113,8 @@ def format_preferences(pairs: DataFrame, tokenizer: Tokenizer, template: ChatTem
 
 def _without_nulls(turns: str) -> Column:
     def fill(turn: Column) -> Column:
-        return fields(role=F.coalesce(turn["role"], F.lit(UNKNOWN_ROLE)), text=F.coalesce(turn["text"], F.lit("")))
+        role, text = valid_text(turn["role"]), valid_text(turn["text"])
+        return fields(role=F.coalesce(role, F.lit(UNKNOWN_ROLE)), text=F.coalesce(text, F.lit("")))
 
     return F.coalesce(F.transform(turns, fill), F.array())
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursecast.llm.tokenizing import Tokenizer
+from coursecast.llm.words import valid_text
 from coursecast.operators.ordering import window_of_group
 
 
@@ -24,7 +25,7 @@ def encoded_length(text: Column | str, tokenizer: Tokenizer) -> Column:
     def count_tokens(texts: pa.Array) -> pa.Array:
         return pa.array([len(tokenizer.encode(one.as_py())) for one in texts], pa.int64())
 
-    return count_tokens(text)
+    return count_tokens(valid_text(text))
 
 
 def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

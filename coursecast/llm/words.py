@@ -20,6 +20,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 _SLICE_BYTES = 1 << 19
 
 
+def valid_text(text: Column | str = "text") -> Column:
+    """With U+FFFD in place of bytes that aren't UTF-8. Spark carries those along, but Arrow and Python reject them."""
+    return F.make_valid_utf8(text).alias("text")
+
+
 def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
