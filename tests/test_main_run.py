@@ -87,7 +87,11 @@ def test_a_run_scores_new_snapshots(spark, run, odd_dir, tmp_path):
 def test_records_fed_back_as_snapshots_get_the_predictions_of_the_run(spark, run, tmp_path):
     folder = current(spark, run[1])
     feed = Ingested.load(spark, f"{folder}/lines").records.withColumnRenamed("line_id", "update_id")
-    scored = main_run.score_with_run(feed, run[1], str(tmp_path)).sort("update_id")
+    # Scoring ignores the label, so it also takes the records whose label kept them out of training.
+    unprepared = column(spark.read.parquet(f"{folder}/prepared/quarantine").where("reason = 'unknown_label'"), "row_id")
+    scored = main_run.score_with_run(feed, run[1], str(tmp_path))
+    assert scored.where(F.col("update_id").isin(unprepared)).count() == len(unprepared) > 0
+    scored = scored.where(~F.col("update_id").isin(unprepared)).sort("update_id")
     prepared = TrainingData.load(spark, f"{folder}/prepared").rows
     (completion,) = pick_models(read_model_table(spark, f"{folder}/classifier/final_model"), "completion")
     (outcomes,) = pick_models(read_model_table(spark, f"{folder}/regressor/final_model"), "four_outcomes")
