@@ -114,10 +114,10 @@ class NearDedup:
     def _seats_with_strays(self, contested: DataFrame, store: Store) -> DataFrame:
         """Tiles of two blocks, in which every stray of a bucket meets every other member of it.
 
-        A document goes only to the blocks that hold a candidate of its own. Those with the same earliest leader tend
-        to share their buckets, so they are put in the same blocks.
+        A document goes only to the blocks that hold a candidate of its own. Those that border on the same large class
+        tend to share their buckets, so they are put in the same blocks.
         """
-        home = F.xxhash64(F.min("leader"), F.max("is_stray")).alias("home")
+        home = F.xxhash64(F.max("main"), F.max("is_stray")).alias("home")
         homes = store(contested.groupBy("doc_id").agg(home, F.max("load").alias("load")))
         blocks = self._with_blocks(homes, store).selectExpr("doc_id", f"{_block(0)} AS block")
         placed = store(contested.join(blocks, "doc_id"))
@@ -175,10 +175,10 @@ def _contested(members: DataFrame, classes: DataFrame, store: Store) -> DataFram
     sizes = Lookup.of_stored(store(classes.groupBy("root").count()))
     ranked = store(sizes.join(known, ["root"], "left").fillna({"count": 0}))
     mains = ranked.groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("main"), (F.min("root") < F.max("root")).alias("is_contested")
+        F.max(F.struct("count", "root")).alias("main"), (F.min("root") < F.max("root")).alias("is_contested")
     )
     contested = Lookup.of_stored(store(mains.where("is_contested").drop("is_contested"))).join(ranked, ["bucket"])
-    return store(contested.selectExpr("bucket", "doc_id", "load", "leader", "root != main AS is_stray"))
+    return store(contested.selectExpr("bucket", "doc_id", "load", "main", "root != main.root AS is_stray"))
 
 
 def weighted_jaccard(sets: WeightedSets) -> np.ndarray:
