@@ -131,7 +131,7 @@ class NearDedup:
             .groupBy("doc_id", "block")
             .agg(F.expr("array_distinct(flatten(collect_list(if(is_stray, all_blocks, stray_blocks)))) AS partners"))
             .selectExpr("doc_id", "block", "explode(partners) AS partner")
-            .selectExpr("doc_id", "xxhash64(least(block, partner), greatest(block, partner)) AS tile")
+            .selectExpr("doc_id", f"{_tile('least(block, partner)', 'greatest(block, partner)')} AS tile")
         )
 
     def _compare(self, texts: DataFrame, seats: DataFrame, store: Store) -> DataFrame:
@@ -155,6 +155,11 @@ def _block(deal: int) -> str:
     return f"xxhash64(home) DIV 2 + {deal} * blocks + pmod(xxhash64(doc_id, {deal}), blocks)"
 
 
+def _tile(one_block: str, other_block: str) -> str:
+    """The tiles of a block with a row of others are numbered in a row too. The stride is a large prime."""
+    return f"pmod({one_block}, {1 << 30}) * 2654435761 + {other_block}"
+
+
 def _with_original(signatures: DataFrame, store: Store) -> DataFrame:
     """Add the smallest id that has the very same shingles."""
     groups = signatures.groupBy(_DIGEST).agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
