@@ -50,8 +50,10 @@ def summarize_lines(docs: Iterator[pa.RecordBatch], rarity: WordRarity, threshol
 
 def _summaries(lines: pa.RecordBatch, rarity: WordRarity, threshold: float) -> pa.RecordBatch:
     words = Words.of(lines["line"])
-    ordered = np.sort(words.owners.astype(np.uint64) << TOKEN_BITS | rarity.tokens(words))
-    ordered = ordered[starts_of_runs(ordered)].view(np.int64)
+    keys = words.owners.astype(np.uint64) << TOKEN_BITS | rarity.tokens(words)
+    order = np.argsort(keys)
+    distinct = order[starts_of_runs(keys[order])]
+    ordered = keys[distinct].view(np.int64)
     owners, tokens = ordered >> TOKEN_BITS, ordered & ((1 << TOKEN_BITS) - 1)
     offsets = np.searchsorted(owners, np.arange(len(lines) + 1))
     sizes = np.diff(offsets)
@@ -59,11 +61,12 @@ def _summaries(lines: pa.RecordBatch, rarity: WordRarity, threshold: float) -> p
     bitmaps = np.packbits(parities).view(np.int64)
     prefix_sizes = np.minimum(sizes - np.ceil(threshold * sizes - TOLERANCE).astype(np.int64) + 1, sizes)
     line, position = enumerate_lists(prefix_sizes)
-    scrambled = mix(tokens.view(np.uint64))
+    # Equal fingerprints are not verified, so they take the whole hashes: among millions of words, some share a token.
+    hashes = words.hashes[distinct]
     return pa.record_batch(
         {
-            "fingerprint": sum_lists(scrambled, offsets).view(np.int64),
-            "second_fingerprint": sum_lists(mix(scrambled), offsets).view(np.int64),
+            "fingerprint": sum_lists(hashes, offsets).view(np.int64),
+            "second_fingerprint": sum_lists(mix(hashes), offsets).view(np.int64),
             **{name: lines[name] for name in ("doc_id", "line_no", "version")},
             "size": sizes,
             "low_bits": bitmaps[0::2],

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from coursecast.llm import line_dedup
 from coursecast.llm.line_dedup import remove_similar_lines
+from coursecast.llm.word_rarity import WordRarity
+from coursecast.llm.words import Words
 from tests.llm.support import documents, edited, prose, with_clashing_columns, words
 from tests.support import rows
 
@@ -52,6 +56,15 @@ def test_salts_and_narrow_windows_lose_no_match(spark, monkeypatch):
     assert sorted(rows(remove_similar_lines(documents(spark, corpus)))) == brute_force(corpus, 0.8)
 
 
+def test_different_words_that_share_a_token_are_told_apart(spark):
+    numbers = Words.of(pa.array(np.arange(4_000_000)).cast(pa.string()))
+    tokens = WordRarity.of(documents(spark, [])).tokens(numbers)
+    values, counts = np.unique(tokens, return_counts=True)
+    corpus = [(number, f"Order {number}") for number in np.flatnonzero(np.isin(tokens, values[counts > 1])).tolist()]
+    assert corpus
+    assert sorted(rows(remove_similar_lines(documents(spark, corpus)))) == [(*row, 1, 0) for row in corpus]
+
+
 def test_odd_rows_and_columns(spark):
     long_line = " ".join(f"w{number}" for number in range(70_000))
     given_and_expected = [
