@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from coursecast.functions.batches import first_of_each
 from coursecast.functions.missing import finite_numbers
 from coursecast.functions.scores import larger_logit_class, sigmoid, threshold_class
 from coursecast.functions.sql import literal, quoted, rows_of, with_columns
@@ -17,11 +18,14 @@ from coursecast.learning.network import forward
 from coursecast.sources.tables import require_columns
 
 
-def apply_models(df: DataFrame, models: Sequence[Model], keep: Sequence[str], vector: str | None = None) -> DataFrame:
+def apply_models(
+    df: DataFrame, models: Sequence[Model], keep: Sequence[str], vector: str | None = None, once_per: str | None = None
+) -> DataFrame:
     """The ``keep`` columns and the outputs of every model, from one pass. Read them with ``predictions``.
 
     Inputs come from the columns of their names, or from the array column ``vector``. Only the needed columns reach
     Python, as Arrow batches. The models travel with the task; their size is set by their layers, not by the rows.
+    Of the rows in a batch that agree in the kept column ``once_per``, only the first is scored and returned.
     """
     for model in models:
         require_columns(df, model.input_columns(vector), f"Model {model.name!r}")
@@ -32,7 +36,8 @@ def apply_models(df: DataFrame, models: Sequence[Model], keep: Sequence[str], ve
     names = schema.names
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for arrived in filter(len, batches):
+            batch = first_of_each(arrived, once_per) if once_per else arrived
             results = [forward(model.network.layers(), model.input_matrix(batch, vector)) for model in models]
             yield pa.record_batch([*(batch[column] for column in keep), *np.hstack(results).T], names=names)
 
@@ -62,9 +67,11 @@ def probability(model: Model) -> str:
     return sigmoid(logits["logit"] if "logit" in logits else f"{logits['logit_1']} - {logits['logit_0']}")
 
 
-def classify_by_probability(df: DataFrame, model: Model, keep: Sequence[str], vector: str | None = None) -> DataFrame:
+def classify_by_probability(
+    df: DataFrame, model: Model, keep: Sequence[str], vector: str | None = None, once_per: str | None = None
+) -> DataFrame:
     """Per row: a classifier's ``probability`` and the class that it gives as ``predicted``."""
-    scored = apply_models(df, [model], keep, vector).selectExpr(*keep, f"{probability(model)} AS probability")
+    scored = apply_models(df, [model], keep, vector, once_per).selectExpr(*keep, f"{probability(model)} AS probability")
     return with_columns(scored, {"predicted": threshold_class("probability")})
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from coursecast.functions.batches import first_of_each
 from coursecast.functions.dates import utc_day
 from coursecast.functions.sql import named
 from coursecast.learning.model import Model
@@ -31,7 +31,7 @@ def _once_each(feed: DataFrame) -> DataFrame:
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[SNAPSHOT_KEY].to_numpy(), return_index=True)[1])
+            yield first_of_each(batch, SNAPSHOT_KEY)
 
     return feed.mapInArrow(without_copies, feed.schema).dropDuplicates([SNAPSHOT_KEY])
 
@@ -53,10 +53,13 @@ def scaler_statistics(feed: DataFrame, output: str) -> StreamedTable:
 
 
 def completion_scores(feed: DataFrame, model: Model, output: str) -> StreamedTable:
-    """One probability of completion per snapshot."""
-    keep = (SNAPSHOT_KEY, "updated_at", *_ENROLLMENT)
-    needed = feed.select(*dict.fromkeys([*keep, *model.input_columns()]))
-    return AppendedTable(classify_by_probability(_once_each(needed), model, keep), output)
+    """One probability of completion per snapshot.
+
+    A redelivered snapshot gets the same score, so it is dropped afterwards, when a row is a few columns and not all the
+    model's inputs. Scoring itself drops the copies within an Arrow batch.
+    """
+    scored = classify_by_probability(feed, model, (SNAPSHOT_KEY, "updated_at", *_ENROLLMENT), once_per=SNAPSHOT_KEY)
+    return AppendedTable(scored.dropDuplicates([SNAPSHOT_KEY]), output)
 
 
 def latest_outcomes(feed: DataFrame, model: Model, output: str) -> StreamedTable:
@@ -87,7 +90,7 @@ def stream_scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed through the stored completion network, scoring each snapshot exactly once."""
+    """Stream the feed through the stored completion network into exactly one score per snapshot."""
     feed, (model,) = stream_table(spark, data_dir, "new_enrollments"), saved_models(spark, data_dir, "completion")
     return completion_scores(feed, model, work_folder(spark, "completion-scores")).catch_up()
 

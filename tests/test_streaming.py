@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from coursecast import cli
+from coursecast.functions.batches import first_of_each
 from coursecast.learning.store import saved_models
 from coursecast.operators.csv_records import accepted_records, count_lines_per_file, rejected_lines
 from coursecast.plans import ingestion_sql
@@ -17,7 +20,7 @@ from coursecast.session import session_settings
 from coursecast.sources.tables import stream_table, table_path
 from coursecast.streaming import exports, exports_sql, quality, quality_sql, snapshots, snapshots_sql
 from coursecast.streaming.sinks import UpsertedTable
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, physical_plan, rows
 
 
 @pytest.fixture(autouse=True)
@@ -70,6 +73,19 @@ def test_predictions(spark, odd_dir, tmp_path, job, model_name, sql):
     assert_matches_sql(table, sql, odd_dir)
 
 
+def test_copies_within_a_batch_go_and_large_ids_stay_apart():
+    batch = pa.record_batch({"id": [2**60, None, 2**60 + 1, 2**60, None], "place": range(5)})
+    assert first_of_each(batch, "id")["place"].to_pylist() == [0, 1, 2]
+    assert len(first_of_each(batch[:0], "id")) == 0
+
+
+def test_scoring_crosses_to_python_once_and_before_the_shuffle(spark, small_dir, tmp_path):
+    (model,) = saved_models(spark, small_dir, "completion")
+    feed = spark.read.parquet(table_path(small_dir, "new_enrollments"))
+    plan = physical_plan(snapshots.completion_scores(feed, model, str(tmp_path)).rows)
+    assert re.findall(r"^\(\d+\) (MapInArrow|Exchange)", plan, re.MULTILINE) == ["MapInArrow", "Exchange"]
+
+
 def test_streamed_exports_end_like_a_batch_load(spark, odd_dir, tmp_path):
     lines = stream_with_a_stop(spark, odd_dir, "export_lines", tmp_path, exports.loaded_lines)
     assert_matches_sql(accepted_records(lines, SOURCE_TYPES), ingestion_sql.ACCEPTED_RECORDS, odd_dir)
