@@ -121,18 +121,13 @@ class NearDedup:
         homes = store(contested.groupBy("doc_id").agg(home, F.max("load").alias("load")))
         blocks = self._with_blocks(homes, store).selectExpr("doc_id", f"{_block(0)} AS block")
         placed = store(contested.join(blocks, "doc_id"))
-        present = placed.groupBy("bucket").agg(
-            F.collect_set("block").alias("all_blocks"),
-            F.collect_set(F.when(F.col("is_stray"), F.col("block"))).alias("stray_blocks"),
-        )
-        return (
-            Lookup.of_stored(store(present))
-            .join(placed, ["bucket"])
-            .groupBy("doc_id", "block")
-            .agg(F.expr("array_distinct(flatten(collect_list(if(is_stray, all_blocks, stray_blocks)))) AS partners"))
-            .selectExpr("doc_id", "block", "explode(partners) AS partner")
-            .selectExpr("doc_id", f"{_tile('least(block, partner)', 'greatest(block, partner)')} AS tile")
-        )
+        present = placed.groupBy("bucket", F.col("block").alias("partner")).agg(F.max("is_stray").alias("has_stray"))
+        # Strays visit every block of their bucket, and the other members only those that have a stray.
+        visitors = "explode(if(has_stray, array(true, false), array(true))) AS is_stray"
+        visited = present.selectExpr("bucket", "partner", visitors)
+        visits = Lookup.of_stored(store(visited)).join(placed, ["bucket", "is_stray"])
+        tile = _tile("least(block, partner)", "greatest(block, partner)")
+        return visits.selectExpr("doc_id", f"{tile} AS tile").distinct()
 
     def _compare(self, texts: DataFrame, seats: DataFrame, store: Store) -> DataFrame:
         """Send each text to its tiles, and link it there to the first document of its class."""
