@@ -40,7 +40,7 @@ def is_held_out() -> Column:
 
 
 def fit_quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """Learn from all labels of a data folder that aren't held out."""
+    """Learn from the labels of a data folder that aren't held out."""
     return QualityModel.fit(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
 
 

@@ -92,15 +92,20 @@ class QualityModel:
     prior_log_odds: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.1) -> QualityModel:
-        """Learn from the ``text`` of every document whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.1, max_labels: int = 500_000
+    ) -> QualityModel:
+        """Learn from the ``text`` of the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
         Each class's covariance is moved by ``pooling`` towards the classes' average, and then by ``shrinkage`` towards
-        its own diagonal. Null ids and other labels are ignored. A repeated label counts once, a repeated document each
-        time, and one that has both labels for both. Unless both classes have examples, every score is the prior.
+        its own diagonal. Of more than ``max_labels`` labels, about that many are drawn by a hash of their ids. The
+        default is thousands per parameter, and few enough to broadcast, so the corpus isn't shuffled to find them.
+
+        Null ids and other labels are ignored. A repeated label counts once, a repeated document each time, and one that
+        has both labels for both. Unless both classes have examples, every score is the prior.
         """
-        known = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)").distinct()
-        examples = Lookup.of(known).join(docs.select("doc_id", "text"), ["doc_id"], hot_keys=no_hot_keys)
+        drawn = _drawn_labels(labels, max_labels)
+        examples = drawn.join(docs.select("doc_id", "text"), ["doc_id"], hot_keys=no_hot_keys)
         counts, sums, products = _class_moments(examples)
         log_odds = math.log((counts[1] + 1) / (counts[0] + 1))
         if not counts.all():
@@ -138,6 +143,15 @@ class QualityModel:
         return with_fields(docs, judge.asNondeterministic()("text"))
 
 
+def _drawn_labels(labels: DataFrame, max_labels: int) -> Lookup:
+    if max_labels < 1:
+        raise ValueError("max_labels must be at least 1.")
+    given = labels.select("doc_id", F.col("quality").cast("int"))
+    known = given.where("doc_id IS NOT NULL AND quality IN (0, 1)").distinct()
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    return Lookup.of(known.where(lot < max_labels))
+
+
 def _class_moments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By label: the number of examples, the sums of their statistics, and the sums of those statistics' products."""
     size = len(STATISTICS)

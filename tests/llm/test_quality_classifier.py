@@ -62,6 +62,18 @@ def test_held_out_labels_play_no_part(spark, tmp_path):
     assert means[0] == pytest.approx(means[1], abs=1e-12)
 
 
+def test_labels_are_drawn_only_beyond_their_bound_and_whatever_their_order(spark):
+    docs, labels = documents(spark, [(n, "some text") for n in range(1000)]), [(n, 1) for n in range(1000)]
+
+    def examples(given: list[tuple[int, int]], max_labels: int) -> int:
+        """With one class, the prior odds are its examples plus one."""
+        model = QualityModel.fit(docs, table(spark, given, LABELS), max_labels=max_labels)
+        return round(np.exp(model.prior_log_odds)) - 1
+
+    assert examples(labels, 1000) == 1000
+    assert 160 < examples(labels, 200) == examples(2 * labels[::-1], 200) < 240
+
+
 def test_odd_rows_and_columns(spark):
     given = [(1, None), (2, ""), (3, "$$$ " * 300_000), (4, "A word."), (4, "A word."), (None, "A word.")]
     docs = with_clashing_columns(documents(spark, given), "quality", "x", "Score")
