@@ -2,8 +2,8 @@
 
 An item that may suffer k edits is cut into k + 1 pieces, of which at least one must survive untouched. Every document
 is searched for exact pieces, and only the stretch around a hit is verified, with the bit-parallel edit distance of
-Myers (1999). No match within the budget is missed. Documents are not shuffled for the search: the benchmark comes to
-them, in blocks of bounded size.
+Myers (1999). No match within the budget is missed. The benchmark comes to the documents, in blocks of bounded size.
+One block is searched where the documents lie, in a single scan; the matches of several are gathered and joined to them.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from coursecast.llm.tables import aliased, fields, with_facts
+from coursecast.llm.tables import aliased, fields, let, with_facts, with_fields
 from coursecast.llm.words import Words, text_slices, valid_text
 from coursecast.operators.joins import Lookup
 
@@ -29,7 +30,7 @@ from coursecast.operators.joins import Lookup
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 _NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N} ]+"
 _SIEVE_BITS = 22
-_MATCH = {"doc_key": pa.int64(), "version": pa.int64(), "item_id": pa.int64(), "distance": pa.int32()}
+_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32()}))
 
 
 @dataclass(frozen=True)
@@ -57,32 +58,47 @@ class Decontamination:
         also where ``doc_id`` is null or repeated. Null and empty texts are clean, as is everything if the benchmark is
         empty. Null and empty items match nothing; items that share an id, or have a null one, are reported once.
         """
-        result = fields(contaminated=F.col("matches").isNotNull(), matches=F.coalesce("matches", F.array()))
-        return with_facts(docs, self._matches(docs, benchmark), _row_identity(), result)
-
-    def _matches(self, docs: DataFrame, benchmark: DataFrame) -> Lookup:
-        texts = docs.select(*aliased(_row_identity()), valid_text())
+        searches = [self._search(block) for block in self._blocks(benchmark)]
+        if len(searches) == 1:
+            return with_fields(docs, searches[0], _verdict)
+        # Each block has its own scan, so that a task holds only one index.
+        keys = _row_identity()
+        found = reduce(DataFrame.union, (docs.select(*aliased(keys), F.inline(search)) for search in searches))
+        gathered = found.groupBy(*keys).agg(F.collect_set(F.struct("item_id", "distance")).alias("found"))
+        return with_facts(docs, Lookup.of(gathered), keys, _verdict(F.coalesce("found", F.array())))
+
+    def _blocks(self, benchmark: DataFrame) -> list[DataFrame]:
         items = benchmark.select(F.col("item_id").cast("long"), valid_text()).dropna(subset="text").distinct()
         size = items.selectExpr("coalesce(sum(octet_length(text) + 16L), 1)").collect()[0][0]
-        blocks = math.ceil(size / self.block_bytes)
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        found = reduce(DataFrame.union, (self._search(texts, items.where(block == number)) for number in range(blocks)))
-        closest = found.groupBy("doc_key", "version", "item_id").agg(F.min("distance").alias("distance"))
-        matches = F.sort_array(F.collect_list(F.struct("item_id", "distance")))
-        return Lookup.of(closest.groupBy("doc_key", "version").agg(matches.alias("matches")))
+        count = math.ceil(size / self.block_bytes)
+        return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) for number in range(count)]
 
-    def _search(self, texts: DataFrame, items: DataFrame) -> DataFrame:
-        shared_items = texts.sparkSession.sparkContext.broadcast(items.toArrow())
+    def _search(self, items: DataFrame) -> Column:
+        """An item and its distance for every stretch of a row's ``text`` that matches one."""
+        shared_items = items.sparkSession.sparkContext.broadcast(items.toArrow())
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @F.arrow_udf(from_arrow_type(_MATCHES))
+        def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             index = _PieceIndex(shared_items.value, self)
-            for batch in (whole[rows] for whole in batches for rows in text_slices(whole["text"])):
-                if matches := list(index.matches(batch["text"])):
-                    rows, item_ids, distances = map(list, zip(*matches))
-                    columns = [batch["doc_key"].take(rows), batch["version"].take(rows), item_ids, distances]
-                    yield pa.record_batch(columns, pa.schema(_MATCH))
+            for texts in batches:
+                found = [[] for _ in range(len(texts))]
+                for rows in text_slices(texts):
+                    for row, item_id, distance in index.matches(texts[rows]):
+                        found[rows.start + row].append((item_id, distance))
+                yield pa.array(found, _MATCHES)
+
+        # Marked so, the function isn't copied into a later filter and run twice.
+        return search.asNondeterministic()(valid_text())
+
+
+def _verdict(found: Column) -> Column:
+    def closest_of_each(ordered: Column) -> Column:
+        def is_first(match: Column, place: Column) -> Column:
+            return (place == 0) | ~match["item_id"].eqNullSafe(F.get(ordered, place - 1)["item_id"])
+
+        return F.filter(ordered, is_first)
 
-        return texts.mapInArrow(search, "doc_key bigint, version bigint, item_id bigint, distance int")
+    return fields(contaminated=F.array_size(found) > 0, matches=let(F.sort_array(found), closest_of_each))
 
 
 def _row_identity() -> dict[str, Column]:

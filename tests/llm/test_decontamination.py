@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Sequence
 
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from coursecast.llm.decontamination import Decontamination, best_match_distance
 from tests.llm.support import documents, edited, prose, table, with_clashing_columns
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 ITEMS = "item_id bigint, text string"
 
@@ -48,7 +49,16 @@ def test_every_match_within_the_budget_is_found_and_no_other(spark, block_bytes)
     assert sorted(rows(marked.drop("text"))) == [(doc_id, bool(own), own) for doc_id, own in enumerate(expected)]
 
 
-def test_odd_rows_and_columns(spark):
+def test_one_block_is_searched_once_and_without_a_shuffle(spark, small_dir):
+    docs, benchmark = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    plan = physical_plan(Decontamination().mark(docs, benchmark).where("NOT contaminated"))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.count("Scan") == steps.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 60])
+def test_odd_rows_and_columns(spark, block_bytes):
     # These questions are made up for the test.
     question, filler = "Which Straße is the widest in town?", "and so on " * 100_000
     items = [(1, question), (1, question), (None, "地球上最高的山是什么"), (2, None), (3, ""), (4, "and so on")]
@@ -65,7 +75,7 @@ def test_odd_rows_and_columns(spark):
         ((6, "which Straße is the oldest in Europe"), []),
     ]
     docs = with_clashing_columns(documents(spark, [given for given, _ in given_and_matches]), "matches", "item_id")
-    found = Decontamination().mark(docs, table(spark, items, ITEMS)).collect()
+    found = Decontamination(block_bytes=block_bytes).mark(docs, table(spark, items, ITEMS)).collect()
     assert {row.item_id for row in found} == {"given"}
     found = [((row.doc_id, row.text), list(map(tuple, row.matches))) for row in found]
     assert sorted(found, key=str) == sorted(given_and_matches, key=str)
