@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.llm.prefix_filter import CANDIDATES, PARCELS, SUMMARIES, TOLERANCE, ShardedSearch, summarize_lines
-from coursecast.llm.tables import aliased, fields, let, with_facts
+from coursecast.llm.tables import aliased, fetch_documents, fields, let, with_facts
 from coursecast.llm.word_rarity import WordRarity
 from coursecast.llm.words import WORD, words_of
 from coursecast.operators.joins import Lookup, no_hot_keys, salted_join, sketched_hot_keys
@@ -146,7 +146,7 @@ class _SimilarityJoin:
 
             return F.transform("numbers", word_set)
 
-        found = wanted.join(self.texts, ["doc_id"], hot_keys=no_hot_keys)
+        found = fetch_documents(self.texts, wanted)
         sets = self.store(found.select("doc_id", "version", F.inline(let(F.split("text", "\n"), pick))))
         earlier_sets = sets.toDF(*[f"earlier_{name}" for name in sets.columns])
         hot_earlier = partial(sketched_hot_keys, pairs, _EARLIER_PLACE)

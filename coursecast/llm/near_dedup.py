@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from coursecast.llm.arrays import enumerate_lists, mix, mix_in, sum_lists
 from coursecast.llm.components import connected_components
 from coursecast.llm.dart_minhash import WeightedSets
-from coursecast.llm.tables import fields, with_facts
+from coursecast.llm.tables import fetch_documents, fields, with_facts
 from coursecast.llm.words import text_slices, valid_text
 from coursecast.operators.joins import Lookup, no_hot_keys
 from coursecast.session import shuffle_partitions, shuffles_released
@@ -138,7 +138,7 @@ class NearDedup:
             firsts = _first_connected(weighted_jaccard(sets) >= self.threshold)
             return pa.table({"doc_id": tile["doc_id"], "first": tile["doc_id"].take(firsts)})
 
-        seated = Lookup.of_stored(store(seats)).join(texts, ["doc_id"], hot_keys=no_hot_keys)
+        seated = fetch_documents(texts, Lookup.of_stored(store(seats)))
         tasks = shuffle_partitions(texts.sparkSession)
         dealt = seated.withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
         tiles = dealt.distinct().groupBy("task", "tile")

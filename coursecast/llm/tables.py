@@ -1,4 +1,4 @@
-"""Reading the corpus tables, and adding results to a table whatever its other columns are called."""
+"""Reading the corpus tables, fetching rows, and adding results to a table whatever its other columns are called."""
 
 from __future__ import annotations
 
@@ -7,15 +7,36 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.operators.joins import HotKeys, Lookup, no_hot_keys
+from coursecast.operators.joins import HotKeys, Lookup, broadcast_limit, no_hot_keys
 from coursecast.sources.tables import read_as_stored, table_path
 
+# A Bloom filter of at most 2^20 words of 64 bits: an id's hash picks one word, and three bits of it.
+_SIEVE_WORD = "shiftrightunsigned(xxhash64(doc_id), 64 - 20)"
+_SIEVE_BITS = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(doc_id), {shift}) & 63))" for shift in (0, 6, 12))
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of ``documents``, ``pages``, ``labels``, ``benchmark`` and ``conversations``."""
     return read_as_stored(spark, table_path(data_dir, table))
 
 
+def fetch_documents(docs: DataFrame, wanted: Lookup) -> DataFrame:
+    """The inner join on a bigint ``doc_id``, for when few of the documents are wanted.
+
+    If their ids are too many to broadcast, a Bloom filter of them still keeps other texts out of the shuffle: all but
+    6 percent at ten million ids, and ever fewer beyond.
+    """
+    if wanted.size_bytes > broadcast_limit(docs.sparkSession):
+        docs = possibly_among(docs, wanted.facts)
+    return wanted.join(docs, ["doc_id"], hot_keys=no_hot_keys)
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every row whose ``doc_id`` is wanted, and a few others. The rows are not shuffled."""
+    sieve = wanted.groupBy(F.expr(f"{_SIEVE_WORD} AS _word")).agg(F.expr(f"bit_or({_SIEVE_BITS}) AS _bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"_word = {_SIEVE_WORD} AND (_bits | {_SIEVE_BITS}) = _bits"), "semi")
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
