@@ -1,6 +1,8 @@
 """From raw documents to a training mix: filter by quality, deduplicate lines and documents, decontaminate, mix.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder with the other tables.
+Each stage takes a session, the documents that the stage before it kept, and the folder with the other tables. All
+read whole texts of any length, ignore and drop columns other than ``DOCUMENT_COLUMNS`` whatever they are called, and
+turn an empty table into an empty one. Null is allowed in every column.
 """
 
 from __future__ import annotations
@@ -16,36 +18,55 @@ from coursecast.llm.line_dedup import remove_similar_lines
 from coursecast.llm.near_dedup import NearDedup
 from coursecast.llm.tables import read_corpus_table
 from coursecast.session import build_session, shuffles_released, work_folder
-from coursecast.sources.folders import current, publish, published
+from coursecast.sources.folders import describe_files, publish, write_once
+from coursecast.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model of the labelled ones accepts."""
+    """Keep the documents that a model of the labelled ones accepts.
+
+    Only the text decides, so repeated rows stay or go together, and a null text fares like an empty one. Unless the
+    documents include labelled examples of both classes, all get the same score: the share of good labels, smoothed.
+    """
     return fit_quality_model(docs, sf_dir).score(docs).where("predicted = 1").select(*DOCUMENT_COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that resemble earlier ones, and the documents that had no others."""
+    """Remove the lines that resemble earlier ones, and the documents that had no others.
+
+    Of equal lines, the first in the document with the smallest id stays. ``n_chars`` is counted anew where a line went.
+    Rows with a null id or without a word pass unchanged. Repeated rows don't remove each other's lines.
+    """
     remaining = remove_similar_lines(docs).where("n_removed = 0 OR n_removed < n_lines")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return remaining.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows that share an id are one document, and stay or go together. Null ids and texts without a word link to nothing.
+    """
     return NearDedup().classify(docs).where("NOT is_duplicate").select(*DOCUMENT_COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
+    """Keep the documents that hold no benchmark item.
+
+    Every row is judged by its own text, also where its id is null or repeated. Null and empty texts stay.
+    """
     marked = Decontamination().mark(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return marked.where("NOT contaminated").select(*DOCUMENT_COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: pieces of documents, to be read in order of ``slot`` and ``offset``."""
+    """The training mix: pieces of documents, to be read in order of ``slot`` and ``offset``.
+
+    Repeated rows count once. Null is a source, and an id, like any other. A text without a word gives no piece.
+    """
     return mix_by_rotating_weights(docs).texts(docs)
 
 
@@ -59,18 +80,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` of a folder. Each is published under ``output`` and read back by the next.
+    """Apply the stages to the ``documents`` of a folder. Each is written as Parquet and read back by the next.
 
-    A run that was interrupted goes on after its last complete stage if it is given the same ``output``, so name a new
-    one for new input. The default is a new folder under ``spark.checkpoint.dir``.
+    The stages are published together, as a new version of ``output``; the default is a new folder under
+    ``spark.checkpoint.dir``. An interrupted run goes on after its last complete stage if it is given the same
+    ``output``, unless a file of ``INPUT_TABLES`` has changed since.
     """
-    output = output or work_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        if not any(published(spark, f"{output}/{name}")):
-            with shuffles_released(spark), publish(spark, f"{output}/{name}") as folder:
-                stage(spark, docs, sf_dir).write.parquet(f"{folder}/rows")
-        docs = spark.read.parquet(f"{current(spark, f'{output}/{name}')}/rows")
+    request = " ".join(describe_files(spark, table_path(sf_dir, table)) for table in INPUT_TABLES) if output else None
+    with shuffles_released(spark), publish(spark, output or work_folder(spark, "corpus"), request) as folder:
+        for name, stage in STAGES:
+            write_once(spark, f"{folder}/{name}", lambda path: stage(spark, docs, sf_dir).write.parquet(path))
+            docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 

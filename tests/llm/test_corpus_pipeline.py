@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 
 import pytest
 
@@ -37,19 +38,23 @@ def planted_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_a_rerun_repeats_none(spark, planted_dir, tmp_path, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+def stop(*_):
+    raise InterruptedError
+
 
+def test_each_stage_removes_its_own_cases_and_a_rerun_repeats_none(spark, planted_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:2], ("near_dedup", stop)])
         corpus_pipeline.run(spark, planted_dir, str(tmp_path))
+    assert not any(published(spark, str(tmp_path)))
+    finished = [(name, stop) for name, _ in corpus_pipeline.STAGES[:2]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + corpus_pipeline.STAGES[2:])
     mix = corpus_pipeline.run(spark, planted_dir, str(tmp_path)).collect()
+    assert len(list(published(spark, str(tmp_path)))) == 1
 
     remaining = set(range(WITH_FOOTER + 1))
     for (name, _), removed in zip(corpus_pipeline.STAGES, [JUNK, {COPY}, {REFLOWED}, {LEAK}]):
-        kept = spark.read.parquet(f"{current(spark, str(tmp_path / name))}/rows")
-        assert len(list(published(spark, str(tmp_path / name)))) == 1
+        kept = spark.read.parquet(f"{current(spark, str(tmp_path))}/{name}")
         assert kept.dtypes == table(spark, [], DOCUMENTS).dtypes
         remaining -= removed
         by_id = {row.doc_id: row for row in kept.collect()}
@@ -61,6 +66,23 @@ def test_each_stage_removes_its_own_cases_and_a_rerun_repeats_none(spark, plante
     assert sum(piece.words for piece in mix if piece.source == "source2") == round(total * 3 / 7)
 
 
+@pytest.mark.parametrize("changed", corpus_pipeline.INPUT_TABLES)
+def test_no_stage_is_reused_once_an_input_has_changed(spark, planted_dir, tmp_path, monkeypatch, changed):
+    tables, output = str(shutil.copytree(planted_dir, tmp_path / "tables")), str(tmp_path / "output")
+    path = f"{tables}/{changed}.parquet"
+    copy = ("copy", lambda *_: spark.read.parquet(path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [copy, ("last", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, tables, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [copy, ("last", lambda _, docs, __: docs)])
+    original = spark.read.parquet(f"{planted_dir}/{changed}.parquet")
+    # The first change follows an interrupted run, and the second a finished one.
+    for copies in (2, 3):
+        original.write.parquet(path, mode="append")
+        assert corpus_pipeline.run(spark, tables, output).count() == copies * original.count()
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, planted_dir, name, stage):
     long = " ".join(f"w{number}" for number in range(50_000))
