@@ -3,6 +3,8 @@
 Rows are dealt to blocks by a hash of their key. Every block is therefore a random share of the data, of a size that
 doesn't grow with it, and the same whatever the order or storage of the rows. Blocks lie in the shared folder and
 tasks keep no state, so Spark can reload or repeat whatever a lost executor held.
+
+Spark sizes its buffers in rows, so a block is stored as several small slices, and a task streams through them.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -28,18 +32,36 @@ from coursecast.learning.model import Model
 from coursecast.learning.objectives import Sums
 from coursecast.learning.recipe import Recipe
 from coursecast.schema import ROW_KEY
-from coursecast.session import shuffle_partitions
+from coursecast.session import session_with, shuffle_partitions
 from coursecast.sources.folders import scratch_tables
 
 TRAIN, VALIDATION = "train", "validation"
 
 # For full batches, whose gradient is the same however the rows are divided.
 ROWS_PER_BLOCK = 16_384
-_BLOCKS_PER_TASK = 64
+_BLOCKS_PER_FILE = 64
 # No task, and no collect, receives more partial sums than this.
 FAN_IN = 64
 _MANY_OBJECTS = 20_000
 
+SLICE_BYTES = 256 << 10
+_CACHED_BYTES_PER_CORE = 64 << 20
+_WRITE_OPTIONS = {
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "4",
+    "parquet.page.size.row.check.max": "4",
+    "maxRecordsPerFile": "0",
+}
+_READ_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1",
+    # No file is split, so a block's slices reach one task in order, and every core gets as many files as the next.
+    "spark.sql.files.openCostInBytes": str(1 << 40),
+    "spark.sql.files.maxPartitionBytes": str(1 << 62),
+}
+
+_MATRICES = ("inputs", "targets", "weights")
+_SLICES = "number bigint, split string, slice bigint, rows bigint, inputs binary, targets binary, weights binary"
 _PARTIAL_SUMS = StructType([StructField("task", LongType()), StructField("sums", BinaryType())])
 
 
@@ -70,10 +92,34 @@ def block_count(rows: int, recipe: Recipe) -> int:
     return recipe.workers * per_worker
 
 
-def _task_count(spark: SparkSession, blocks: int, workers: int) -> int:
-    """One task per worker or core, or more for much data, up to the number of partitions that a shuffle is allowed."""
-    for_size = min(math.ceil(blocks / _BLOCKS_PER_TASK), shuffle_partitions(spark))
-    return min(blocks, max(workers, spark.sparkContext.defaultParallelism, for_size))
+def _file_count(spark: SparkSession, blocks: int) -> int:
+    """Equally many files per core, and more of them for much data, up to about the partitions of a shuffle."""
+    cores = spark.sparkContext.defaultParallelism
+    for_size = min(math.ceil(blocks / _BLOCKS_PER_FILE), shuffle_partitions(spark))
+    return min(blocks, cores * math.ceil(for_size / cores))
+
+
+def _sliced(block: Block, split: str) -> pa.Table:
+    rows = max(1, SLICE_BYTES // sum(matrix[0].nbytes for matrix in block[1:]))
+    slices = [
+        {"number": block.number, "split": split, "slice": position, "rows": len(matrices[0])}
+        | {name: matrix.tobytes() for name, matrix in zip(_MATRICES, matrices)}
+        for position, matrices in enumerate(block.pieces(rows))
+    ]
+    return pa.Table.from_pylist(slices)
+
+
+def _reassembled(batches: Iterable[pa.RecordBatch], precision: str) -> Iterator[tuple[str, Block]]:
+    """Each block of a stream of slices, with its split. Only one is held at a time."""
+
+    def slices() -> Iterator[tuple[str, int, list[np.ndarray]]]:
+        for batch in batches:
+            for split, number, rows, *buffers in zip(*(batch[c] for c in ("split", "number", "rows", *_MATRICES))):
+                matrices = [np.frombuffer(b.as_buffer(), precision).reshape(rows.as_py(), -1) for b in buffers]
+                yield split.as_py(), number.as_py(), matrices
+
+    for (split, number), parts in groupby(slices(), itemgetter(0, 1)):
+        yield split, Block(number, *map(np.concatenate, zip(*map(itemgetter(2), parts))))
 
 
 def _add_up(parts: Iterable[Mapping[str, Sums]]) -> dict[str, Sums]:
@@ -101,7 +147,7 @@ def _freeze_imports() -> None:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table with one row per block and split. The blocks of each of the ``rounds`` are in files of their own."""
+    """A table with the slices of every block. The blocks of each of the ``rounds`` are in files of their own."""
 
     table: DataFrame
     sizes: Mapping[str, int]
@@ -118,11 +164,9 @@ class Blocks:
         table = self.table if only_round is None or self.rounds == 1 else self.table.where(f"round = {only_round}")
 
         def results(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Sums]]:
-            for batch in batches:
-                for number, split, rows, *buffers in zip(*batch.drop_columns("round").columns):
-                    if split.as_py() in work:
-                        arrays = (np.frombuffer(b.as_buffer(), precision).reshape(rows.as_py(), -1) for b in buffers)
-                        yield {split.as_py(): work[split.as_py()](Block(number.as_py(), *arrays))}
+            for split, block in _reassembled(batches, precision):
+                if split in work:
+                    yield {split: work[split](block)}
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _freeze_imports()
@@ -157,7 +201,12 @@ def cached_blocks(
     if not sizes.get(TRAIN):
         raise ValueError(f"There are no rows to train {model.name!r} on.")
     count, rounds, precision = block_count(sizes[TRAIN], recipe), recipe.rounds(sizes[TRAIN]), recipe.precision
-    tasks = _task_count(rows.sparkSession, count, recipe.workers)
+    spark = rows.sparkSession
+    files = rounds * recipe.workers if recipe.batch_size else _file_count(spark, count)
+    size = (sizes[TRAIN] + sizes.get(VALIDATION, 0)) * len(model.inputs) * np.dtype(precision).itemsize
+    # A small table that every job reads whole is cached. Any other is read again and again, and so isn't compressed.
+    is_cached = rounds == 1 and size <= _CACHED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = _WRITE_OPTIONS if is_cached else _WRITE_OPTIONS | {"compression": "none"}
 
     def pack(key: tuple[pa.Scalar, pa.Scalar], members: pa.Table) -> pa.Table:
         members = members.sort_by(ROW_KEY)
@@ -166,8 +215,8 @@ def cached_blocks(
             "targets": np.nan_to_num(pc.list_flatten(members["_targets"]).to_numpy()),
             "weights": np.nan_to_num(members["_weight"].to_numpy()),
         }
-        block = {"number": key[0].as_py(), "split": key[1].as_py(), "rows": len(members)}
-        return pa.Table.from_pylist([block | {name: a.astype(precision).tobytes() for name, a in arrays.items()}])
+        matrices = {name: array.astype(precision).reshape(len(members), -1) for name, array in arrays.items()}
+        return _sliced(Block(key[0].as_py(), **matrices), key[1].as_py())
 
     packed = (
         rows.where(f"split IN ('{TRAIN}', '{VALIDATION}')")
@@ -179,14 +228,15 @@ def cached_blocks(
             f"if(split = '{TRAIN}', double({weight}), 1D) AS _weight",
             *map(quoted, model.input_columns(vector)),
         )
-        .repartitionById(tasks, "_block")
+        .repartitionById(files, "_block")
         .groupBy("_block", "split")
-        .applyInArrow(pack, "number bigint, split string, rows bigint, inputs binary, targets binary, weights binary")
+        .applyInArrow(pack, _SLICES)
+        .withColumn("round", F.expr(f"number DIV {count // rounds}"))
+        .sortWithinPartitions("round", "split", "number", "slice")
     )
-    with scratch_tables(rows.sparkSession, "blocks") as store:
-        table = store(packed.withColumn("round", F.expr(f"number DIV {count // rounds}")), partition_by="round")
+    with scratch_tables(session_with(spark, _READ_SETTINGS), "blocks") as store:
+        table = store(packed, partition_by="round", options=options)
         try:
-            # A table that every job reads whole is cached. Otherwise a job reads just the files of its round.
-            yield Blocks(table.persist() if rounds == 1 else table, sizes, rounds, precision)
+            yield Blocks(table.persist() if is_cached else table, sizes, rounds, precision)
         finally:
             table.unpersist()

@@ -46,6 +46,15 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A second session that differs in some settings, which jobs that run beside it in the first don't see."""
+    second = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - second.conf.getAll.items())
+    for name, value in {**changed_since_start, **values}.items():
+        second.conf.set(name, value)
+    return second
+
+
 def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark free each action's shuffle files as it ends, so that a job of many steps needs disk for just one."""
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

@@ -11,7 +11,7 @@ import hashlib
 import itertools
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -100,9 +100,9 @@ def scratch_tables(spark: SparkSession, job: str) -> Iterator[Store]:
     file_system, location = _locate(spark, own_folder)
     file_system.mkdirs(location)
 
-    def store(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def store(df: DataFrame, partition_by: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
         path = f"{own_folder}/{next(numbers)}"
-        df.write.parquet(path, partitionBy=partition_by)
+        df.write.options(**(options or {})).parquet(path, partitionBy=partition_by)
         return spark.read.schema(df.schema).parquet(path)
 
     try:

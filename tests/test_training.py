@@ -72,6 +72,23 @@ def test_blocks_stay_bounded(count, recipe):
     assert block_count(count, recipe) <= max(count, recipe.workers)
 
 
+def numbered_rows(spark, count):
+    return spark.range(count).selectExpr("id AS row_id", "'train' AS split", "sin(id) AS x", "'a' AS word")
+
+
+def test_blocks_are_stored_in_small_slices_and_arrive_whole(spark):
+    recipe, count = replace(FULL_BATCH, workers=1), 3 * ROWS_PER_BLOCK
+
+    def census(block):
+        ids = block.targets[:, 0]
+        in_place = np.isclose(block.inputs[:, 0], np.sin(ids) / 0.7) & (np.diff(ids, prepend=-1) > 0)
+        return {"blocks": 1, "rows_in_place": in_place.sum()}
+
+    with cached_blocks(numbered_rows(spark, count), {"train": count}, new_model(recipe), recipe, ["row_id"]) as blocks:
+        assert blocks.table.selectExpr("max(length(concat(inputs, targets, weights)))").first()[0] <= 256 << 10
+        assert blocks.total({"train": census}) == {"train": {"blocks": 3, "rows_in_place": count}}
+
+
 def test_successive_steps_grow_with_the_rows(spark):
     recipe, steps = replace(IN_ROUNDS, epochs=1, workers=2, batch_size=8), {}
     # A round holds 160 rows at most, so these lie on both sides of its limit.
