@@ -165,6 +165,17 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, table, tmp_path, recip
     np.testing.assert_array_equal(resumed.best.network.values, uninterrupted.best.network.values)
 
 
+def test_a_run_on_blocks_too_large_to_cache_resumes_alike(spark, table, tmp_path, monkeypatch):
+    uninterrupted = run(table, FULL_BATCH)
+    monkeypatch.setattr(blocks_module, "SLICE_BYTES", 1000)
+    monkeypatch.setattr(blocks_module, "_CACHED_BYTES_PER_CORE", 0)
+    with blocks_of(table, FULL_BATCH) as blocks:
+        assert not blocks.table.is_cached
+        train(blocks, FULL_BATCH, Progress.start(new_model(FULL_BATCH)), str(tmp_path), stop_after=2)
+        resumed = train(blocks, FULL_BATCH, load_checkpoint(spark, f"{tmp_path}/checkpoints"), str(tmp_path))
+    np.testing.assert_allclose(resumed.model.network.values, uninterrupted.model.network.values, rtol=0, atol=1e-12)
+
+
 def test_a_crashed_fit_goes_on_from_its_last_checkpoint(table, tmp_path, monkeypatch):
     epochs_run = []
 
