@@ -55,6 +55,7 @@ _WRITE_OPTIONS = {
 _READ_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
     # No file is split, so a block's slices reach one task in order, and every core gets as many files as the next.
     "spark.sql.files.openCostInBytes": str(1 << 40),
     "spark.sql.files.maxPartitionBytes": str(1 << 62),

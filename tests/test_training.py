@@ -7,6 +7,7 @@ import sys
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -89,6 +90,16 @@ def test_blocks_are_stored_in_small_slices_and_arrive_whole(spark):
         assert blocks.total({"train": census}) == {"train": {"blocks": 3, "rows_in_place": count}}
 
 
+def test_python_is_handed_a_few_slices_at_a_time(spark):
+    recipe, count = replace(MINI_BATCH, workers=1, steps_per_round=10_000), 200_000
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    with cached_blocks(numbered_rows(spark, count), {"train": count}, new_model(recipe), recipe, ["row_id"]) as blocks:
+        assert max(rows(blocks.table.mapInArrow(sizes, "size bigint")))[0] < 1 << 20
+
+
 def test_successive_steps_grow_with_the_rows(spark):
     recipe, steps = replace(IN_ROUNDS, epochs=1, workers=2, batch_size=8), {}
     # A round holds 160 rows at most, so these lie on both sides of its limit.
