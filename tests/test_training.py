@@ -122,6 +122,12 @@ def test_the_rounds_of_an_epoch_use_each_row_once(table, monkeypatch):
     assert np.sort(np.reshape(asked_for, (3, 3))).tolist() == [[0, 1, 2]] * 3
 
 
+def test_training_in_rounds_and_validation_read_separate_files(table):
+    with blocks_of(table, IN_ROUNDS) as blocks:
+        splits = blocks.table.groupBy("_metadata.file_path").agg(F.countDistinct("split").alias("splits"))
+        assert set(rows(splits.select("splits"))) == {(1,)}
+
+
 @every_mode
 def test_row_order_and_storage_do_not_matter(table, recipe):
     first, second = run(table, recipe), run(table.repartition(3).sortWithinPartitions(F.desc("row_id")), recipe)
