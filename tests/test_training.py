@@ -111,6 +111,18 @@ def test_successive_steps_grow_with_the_rows(spark):
     assert all(count / 16 <= taken <= 1.15 * count / 16 + 1 for count, taken in steps.items())
 
 
+def test_more_rows_send_no_more_models_back_and_lose_no_step(spark, monkeypatch):
+    recipe, count = replace(IN_ROUNDS, epochs=1, batch_size=8), 9600
+    table, received = numbered_rows(spark, count), []
+    to_arrow = type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda df: received.append(to_arrow(df)) or received[-1])
+    with cached_blocks(table, {"train": count}, new_model(recipe), recipe, ["row_id % 2"]) as blocks:
+        *_, last = run_epochs(blocks, recipe, Progress.start(new_model(recipe)))
+    assert [len(partials) for partials in received] == [1, 1, 1]
+    assert sum(cloudpickle.loads(partials["sums"][0].as_py())["train"]["rows"] for partials in received) == count
+    assert last.steps >= count / (recipe.workers * recipe.batch_size)
+
+
 def test_the_rounds_of_an_epoch_use_each_row_once(table, monkeypatch):
     asked_for, total = [], blocks_module.Blocks.total
     with cached_blocks(table, SIZES, new_model(IN_ROUNDS), IN_ROUNDS, ["row_id"]) as blocks:
