@@ -140,6 +140,14 @@ def test_training_in_rounds_and_validation_read_separate_files(table):
         assert set(rows(splits.select("splits"))) == {(1,)}
 
 
+def test_the_scans_of_an_epoch_are_set_up_once(table, monkeypatch):
+    conditions, where = [], type(table).where
+    with blocks_of(table, IN_ROUNDS) as blocks:
+        monkeypatch.setattr(type(table), "where", lambda df, given: conditions.append(given) or where(df, given))
+        list(run_epochs(blocks, IN_ROUNDS, Progress.start(new_model(IN_ROUNDS))))
+    assert len(conditions) == len(set(conditions)) == blocks.rounds + 1
+
+
 @every_mode
 def test_row_order_and_storage_do_not_matter(table, recipe):
     first, second = run(table, recipe), run(table.repartition(3).sortWithinPartitions(F.desc("row_id")), recipe)
