@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from coursecast.learning.network import adam_step, backpropagate, forward
+from coursecast.learning.network import adam_step, aligned, backpropagate, forward
 from coursecast.plans.recipes import (
     COMPLETION_CLASSIFIER,
     DEEP_PASS_FAIL_CLASSIFIER,
@@ -61,6 +61,14 @@ def test_adam_follows_the_published_update():
     np.testing.assert_allclose(values, expected, rtol=1e-12)
 
 
+@pytest.mark.parametrize("shape", [(1,), (1001,), (2, 1001), (2, 64)])
+def test_an_aligned_copy_is_equal_and_starts_each_row_on_a_cache_line(shape):
+    given = np.random.default_rng(0).random(shape, np.float32)
+    copy = aligned(given)
+    assert np.array_equal(copy, given) and not np.shares_memory(copy, given)
+    assert all(row.ctypes.data % 64 == 0 for row in np.atleast_2d(copy))
+
+
 def history(measure, values):
     return [{measure: value} for value in values]
 
