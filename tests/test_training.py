@@ -155,6 +155,16 @@ def test_row_order_and_storage_do_not_matter(table, recipe):
     assert first.history[-1]["loss"] < first.history[0]["loss"]
 
 
+def test_units_that_never_fire_leave_no_subnormal_numbers(spark):
+    recipe, count = replace(MINI_BATCH, workers=1, batch_size=2, steps_per_round=4000, epochs=1), 8000
+    model = new_model(recipe)
+    model.network.layers()[0]["bias"][:4] = -1000
+    with cached_blocks(numbered_rows(spark, count), {"train": count}, model, recipe, ["row_id % 2"]) as blocks:
+        *_, last = run_epochs(blocks, recipe, Progress.start(model))
+    state = np.abs([last.model.network.values, *last.moments])
+    assert state[state > 0].min() >= np.finfo(np.float32).smallest_normal
+
+
 def test_validation_rows_never_reach_the_weights(table):
     recipe = replace(MINI_BATCH, rate_cut=None, epochs=2)
     flipped = table.withColumn("label", F.expr("if(split = 'train', label, 1 - label)"))
