@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from coursecast.learning.network import adam_step, aligned, backpropagate, forward
+from coursecast.learning.network import adam_step, aligned, backpropagate, forward, kept_units
 from coursecast.plans.recipes import (
     COMPLETION_CLASSIFIER,
     DEEP_PASS_FAIL_CLASSIFIER,
@@ -50,6 +50,13 @@ def test_dropout_keeps_the_expected_output():
     np.testing.assert_allclose(noisy.mean(axis=0), forward(network.layers(), x[:1])[0], atol=0.005)
 
 
+@pytest.mark.parametrize("dropout", [0.1, 0.2, 0.3, 0.5])
+def test_raw_bits_drop_the_units_that_fractions_would(dropout):
+    one, other = (np.random.Generator(np.random.SFC64(0)) for _ in range(2))
+    for shape in [(512, 64), (512, 128), (513, 65)]:
+        assert np.array_equal(kept_units(shape, dropout, one), other.random(shape, np.float32) >= dropout)
+
+
 def test_adam_follows_the_published_update():
     gradients = np.random.default_rng(0).normal(size=(30, 5)) * [1, 1e-9, 1e3, 0, 1]
     values, moments = np.ones(5), np.zeros((2, 5))
