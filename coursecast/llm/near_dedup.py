@@ -6,7 +6,9 @@
 
 Most neighbourhoods fit one tile. A larger one is first cut into overlapping tiles, which joins its mass of near
 copies into one class in linear time. Only the *strays* outside a bucket's main class then meet the rest of that
-bucket, block against block. No candidate is skipped, and no pairs are ever listed.
+bucket, block against block. Before that, a bound on their overlaps rules out, in linear time too, the documents that
+share boilerplate but have too much text of their own to reach the threshold. No link between candidates is lost, and
+no pairs are ever listed.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from coursecast.llm.arrays import enumerate_lists, mix, mix_in, sum_lists
 from coursecast.llm.components import connected_components
 from coursecast.llm.dart_minhash import WeightedSets
+from coursecast.llm.shared_weight import shared_weights
 from coursecast.llm.tables import fetch_documents, fields, with_facts
 from coursecast.llm.words import text_slices, valid_text
 from coursecast.operators.joins import Lookup, no_hot_keys
@@ -33,6 +36,8 @@ _SIGNATURE = "doc_id bigint, digest bigint, second_digest bigint, load double, b
 # In a block, a longer document takes the room of several.
 _SHINGLES_PER_SEAT = 2_000
 _COLUMNS_AT_ONCE = 4_096
+_SIZES_PER_DOUBLING = 16
+_ROUNDING_SLACK = 1e-3
 
 
 @dataclass(frozen=True)
@@ -104,8 +109,38 @@ class NearDedup:
             return links
         classes = connected_components(crowded.join(links, ["doc_id"], "left_semi", no_hot_keys), store)
         contested = _contested(crowded.join(members, ["doc_id"], "left_semi", no_hot_keys), classes, store)
+        if not contested.isEmpty():
+            contested = self._within_reach(texts, contested, store)
+        if contested.isEmpty():
+            return links
         return links.union(self._compare(texts, self._seats_with_strays(contested, store), store))
 
+    def _within_reach(self, texts: DataFrame, contested: DataFrame, store: Store) -> DataFrame:
+        """The members of each bucket that could reach the threshold with a member of another class.
+
+        Texts of weights a and b need an overlap of ``(a + b) * threshold / (1 + threshold)``, and neither has more to
+        give than it shares with all other classes together. So the ``need`` of each must fit the other's ``room``.
+        A bucket lists the least need and the most room per range of sizes, however many members it has.
+        """
+        documents = store(contested.groupBy("doc_id", "root").agg(F.max("load").alias("load")))
+        most_shingles = _SHINGLES_PER_SEAT * documents.agg(F.sum("load")).collect()[0][0]
+        fetched = fetch_documents(texts, Lookup.of_stored(documents))
+        need = F.col("total") * (self.threshold / (1 + self.threshold))
+        bounds = shared_weights(fetched, self.shingle_words, most_shingles, store).select(
+            "doc_id",
+            F.floor(F.log2("total") * _SIZES_PER_DOUBLING).alias("size"),
+            need.alias("need"),
+            (F.col("shared") - need + _ROUNDING_SLACK).alias("room"),
+        )
+        bounded = store(contested.join(bounds.where("room >= 0"), "doc_id"))
+        extremes = fields(need=F.min("need"), room=F.max("room"), low=F.min("root"), high=F.max("root"))
+        by_size = bounded.groupBy("bucket", "is_stray", "size").agg(extremes.alias("offer"))
+        offers = by_size.groupBy("bucket").agg(F.expr("collect_list(struct(is_stray, offer.*)) AS offers"))
+        has_partner = """exists(offers, other -> (is_stray OR other.is_stray)
+            AND (other.low != root OR other.high != root) AND other.need <= room AND need <= other.room)"""
+        offered = Lookup.of_stored(store(offers)).join(bounded, ["bucket"])
+        return store(offered.where(has_partner).select(contested.columns))
+
     def _with_blocks(self, homes: DataFrame, store: Store) -> DataFrame:
         """Add the number of ``blocks`` that the documents of each ``home`` fill."""
         sizes = homes.groupBy("home").agg(F.ceil(F.sum("load") / self.block_documents).alias("blocks"))
@@ -178,7 +213,7 @@ def _contested(members: DataFrame, classes: DataFrame, store: Store) -> DataFram
         F.max(F.struct("count", "root")).alias("main"), (F.min("root") < F.max("root")).alias("is_contested")
     )
     contested = Lookup.of_stored(store(mains.where("is_contested").drop("is_contested"))).join(ranked, ["bucket"])
-    return store(contested.selectExpr("bucket", "doc_id", "load", "main", "root != main.root AS is_stray"))
+    return store(contested.selectExpr("bucket", "doc_id", "load", "root", "main", "root != main.root AS is_stray"))
 
 
 def weighted_jaccard(sets: WeightedSets) -> np.ndarray:

@@ -12,6 +12,7 @@ import pytest
 from coursecast.llm.components import connected_components
 from coursecast.llm.dart_minhash import WeightedSets
 from coursecast.llm.near_dedup import NearDedup, weighted_jaccard
+from coursecast.llm.shared_weight import shared_weights
 from coursecast.sources.folders import scratch_tables
 from tests.llm.support import (
     documents,
@@ -93,6 +94,33 @@ def test_groups_that_span_many_blocks_lose_no_link(spark):
     assert_classes_are_those_of_all_pairs(spark, NearDedup(block_documents=4))
 
 
+def test_shared_weights_are_exact_across_batches(spark):
+    corpus = [(doc_id, doc_id % 3, text) for doc_id, text in [*families(), (2000, "so " * 30), (2001, "so " * 9)]]
+    held = {root: {s for _, own, text in corpus if own != root for s in shingles(text)} for root in range(3)}
+    expected = [
+        (doc_id, shingles(text).total(), sum(weight for s, weight in shingles(text).items() if s in held[root]))
+        for doc_id, root, text in corpus
+    ]
+    texts = table(spark, corpus, "doc_id bigint, root bigint, text string").repartition(7)
+    wordless = table(spark, [(2000, 2, " ")], "doc_id bigint, root bigint, text string")
+    with scratch_tables(spark, "test") as store:
+        assert sorted(rows(shared_weights(texts.union(wordless), 5, 0, store))) == sorted(expected)
+
+
+def test_a_crowd_that_shares_only_boilerplate_is_not_compared_block_against_block(spark, monkeypatch):
+    draw, seats, compare = random.Random(6), [], NearDedup._compare
+    passage = prose(draw, 100)
+    corpus = [(doc_id, " ".join(passage + [f"own{doc_id}x{word}" for word in range(15)])) for doc_id in range(400)]
+
+    def counting(dedup, texts, seated, store):
+        seats.append(seated.count())
+        return compare(dedup, texts, seated, store)
+
+    monkeypatch.setattr(NearDedup, "_compare", counting)
+    assert NearDedup(block_documents=16).classify(documents(spark, corpus)).where("is_duplicate").isEmpty()
+    assert sum(seats) <= 2 * len(corpus)
+
+
 def test_odd_rows_and_columns(spark):
     draw = random.Random(5)
     long, other_half = prose(draw, 150_000), prose(draw, 75_000)
