@@ -90,7 +90,8 @@ def test_blocks_are_stored_in_small_slices_and_arrive_whole(spark):
         assert blocks.total({"train": census}) == {"train": {"blocks": 3, "rows_in_place": count}}
 
 
-def test_python_is_handed_a_few_slices_at_a_time(spark):
+def test_python_is_handed_a_few_slices_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(blocks_module, "_CACHED_BYTES_PER_CORE", 0)
     recipe, count = replace(MINI_BATCH, workers=1, steps_per_round=10_000), 200_000
 
     def sizes(batches):
