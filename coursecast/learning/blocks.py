@@ -248,9 +248,8 @@ def cached_blocks(
             "weights": np.nan_to_num(members["_weight"].to_numpy()),
         }
         matrices = {name: array.astype(precision).reshape(len(members), -1) for name, array in arrays.items()}
-        return _sliced(Block(key[0].as_py(), **matrices), key[1].as_py(), whole)
+        return _sliced(Block(key[1].as_py(), **matrices), key[0].as_py(), whole)
 
-    train_round = f"number % {rounds * recipe.workers} DIV {recipe.workers}"
     packed = (
         rows.where(f"split IN ('{TRAIN}', '{VALIDATION}')")
         .selectExpr(
@@ -262,13 +261,16 @@ def cached_blocks(
             *map(quoted, model.input_columns(vector)),
         )
         .repartitionById(files, "_block")
-        .groupBy("_block", "split")
+        .groupBy("split", "_block")
         .applyInArrow(pack, _SLICES)
-        .withColumn("round", F.expr(f"if(split = '{TRAIN}', {train_round}, {_VALIDATION_ROUND if rounds > 1 else 0})"))
-        .sortWithinPartitions("round", "split", "number", "slice")
     )
+    # The slices of a single round are written as they come, so no task has to hold them back for sorting.
+    if rounds > 1:
+        train_round = f"number % {rounds * recipe.workers} DIV {recipe.workers}"
+        packed = packed.withColumn("round", F.expr(f"if(split = '{TRAIN}', {train_round}, {_VALIDATION_ROUND})"))
+        packed = packed.sortWithinPartitions("round", "split", "number", "slice")
     with scratch_tables(session_with(spark, _READ_SETTINGS), "blocks") as store:
-        table = store(packed, partition_by="round", options=options)
+        table = store(packed, partition_by="round" if rounds > 1 else None, options=options)
         try:
             yield Blocks(table.persist() if is_cached else table, sizes, rounds, precision, recipe.workers)
         finally:

@@ -101,6 +101,15 @@ def test_python_is_handed_a_few_slices_at_a_time(spark, monkeypatch):
         assert max(rows(blocks.table.mapInArrow(sizes, "size bigint")))[0] < 1 << 20
 
 
+def test_the_slices_of_a_single_round_are_written_without_being_sorted(table, monkeypatch):
+    written, write = [], type(table).write
+    monkeypatch.setattr(type(table), "write", property(lambda df: written.append(df) or write.fget(df)))
+    with blocks_of(table, FULL_BATCH):
+        (slices,) = written
+    after_packing, _ = slices._jdf.queryExecution().executedPlan().toString().split("FlatMapGroupsInArrow")
+    assert "Sort" not in after_packing
+
+
 def test_successive_steps_grow_with_the_rows(spark):
     recipe, steps = replace(IN_ROUNDS, epochs=1, workers=2, batch_size=8), {}
     # A round holds 160 rows at most, so these lie on both sides of its limit.
