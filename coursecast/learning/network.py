@@ -85,13 +85,35 @@ def _forward_tile(layers: Sequence[Layer], x: np.ndarray) -> np.ndarray:
     return _affine(layers[-1], x)
 
 
-def kept_units(shape: tuple[int, ...], dropout: float, random: np.random.Generator) -> np.ndarray:
-    """Which units escape dropout. Many draws are compared as raw bits, which saves turning them into fractions."""
-    size = math.prod(shape)
-    if size < _MANY_DRAWS or size % 2:
-        return random.random(shape, np.float32) >= dropout
-    least = math.ceil(float(np.float32(dropout)) * 2**24) << 8
-    return random.bit_generator.random_raw(size // 2).view(np.uint32).reshape(shape) >= least
+class Draws:
+    """The 32-bit words from which a generator would make its next fractions, drawn at least ``ahead`` at a time."""
+
+    def __init__(self, random: np.random.Generator, ahead: int = _MANY_DRAWS) -> None:
+        self.bits, self.ahead = random.bit_generator, ahead
+        # A generator makes its words in pairs, and may have one left over.
+        self.words = random.integers(1 << 32, size=self.bits.state["has_uint32"], dtype=np.uint32)
+
+    def at_least(self, least: np.ndarray, count: int) -> np.ndarray:
+        """Whether each of the next ``count`` words reaches ``least``."""
+        ready, self.words = self.words[:count], self.words[count:]
+        if len(ready) == count:
+            return ready >= least
+        reached, lacking = np.empty(count, bool), count - len(ready)
+        fresh = self.bits.random_raw(math.ceil(max(lacking, self.ahead) / 2)).view(np.uint32)
+        np.greater_equal(ready, least, reached[: len(ready)])
+        np.greater_equal(fresh[:lacking], least, reached[len(ready) :])
+        self.words = fresh[lacking:]
+        return reached
+
+
+Random = np.random.Generator | Draws
+
+
+def kept_units(shape: tuple[int, ...], dropout: float, random: Random) -> np.ndarray:
+    """Which units escape dropout. Draws are compared as raw bits, which saves turning them into fractions."""
+    draws = random if isinstance(random, Draws) else Draws(random, ahead=0)
+    least = np.array(math.ceil(float(np.float32(dropout)) * 2**24) << 8, np.uint32)
+    return draws.at_least(least, math.prod(shape)).reshape(shape)
 
 
 def _working_space(rows: int, units: int, dtype: np.dtype) -> np.ndarray:
@@ -112,7 +134,7 @@ class _Gate:
         self.active_bytes = self.active.view(np.uint8)
         self.zero, self.boost = _constants(h, 0, 1 / (1 - dropout))
 
-    def apply(self, random: np.random.Generator) -> None:
+    def apply(self, random: Random) -> None:
         np.greater(self.h, self.zero, self.active)
         if self.dropout:
             self.active &= kept_units(self.h.shape, self.dropout, random)
@@ -136,7 +158,7 @@ class _NormalizedGate:
         self.rows, self.boost = _constants(h, len(h), 1 / (1 - dropout))
         self.pace, self.epsilon = _constants(h, 1 - BATCH_NORM_MOMENTUM, BATCH_NORM_EPSILON)
 
-    def apply(self, random: np.random.Generator) -> None:
+    def apply(self, random: Random) -> None:
         h, layer = self.h, self.layer
         self.relu.apply(random)
         mean = self.ones.dot(h) / self.rows
@@ -184,7 +206,7 @@ class TrainingPass:
             _working_space(*h.shape, dtype) if "gamma" in layer else h for h, layer in zip(self.hidden, layers)
         ]
 
-    def run(self, inputs: np.ndarray, loss_slope: LossSlope, random: np.random.Generator) -> np.ndarray:
+    def run(self, inputs: np.ndarray, loss_slope: LossSlope, random: Random) -> np.ndarray:
         seen = [inputs, *self.hidden]
         for layer, x, h, gate in zip(self.layers, seen, self.hidden, self.gates):
             x.dot(layer["weights"].T, h)
@@ -209,7 +231,7 @@ def backpropagate(
     inputs: np.ndarray,
     loss_slope: LossSlope,
     dropout: Sequence[float],
-    random: np.random.Generator,
+    random: Random,
 ) -> np.ndarray:
     """One training pass over a batch: fill ``gradients``, update the moving statistics, return the outputs."""
     return TrainingPass(layers, gradients, len(inputs), dropout).run(inputs, loss_slope, random)

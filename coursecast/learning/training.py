@@ -20,6 +20,7 @@ import numpy as np
 from coursecast.learning.blocks import TRAIN, VALIDATION, Block, Blocks, InTurn, Work
 from coursecast.learning.model import Model
 from coursecast.learning.network import (
+    Draws,
     Network,
     TrainingPass,
     adam_step,
@@ -106,14 +107,14 @@ class _Epoch(NamedTuple):
         self, block: Block, rows: int, network: Network, gradient: Network, random: np.random.Generator
     ) -> Iterator[np.ndarray]:
         """For each piece of so many ``rows`` in turn, fill ``gradient`` and yield the outputs."""
-        layers, slots, dropout = network.layers(), gradient.layers(), self.recipe.dropout
+        layers, slots, dropout, draws = network.layers(), gradient.layers(), self.recipe.dropout, Draws(random)
         full_piece = TrainingPass(layers, slots, min(rows, len(block.inputs)), dropout)
         for inputs, targets, weights in block.pieces(rows):
             slope = partial(self.slope, targets, weights)
             if len(inputs) == len(full_piece.ones):
-                yield full_piece.run(inputs, slope, random)
+                yield full_piece.run(inputs, slope, draws)
             else:
-                yield backpropagate(layers, slots, inputs, slope, dropout, random)
+                yield backpropagate(layers, slots, inputs, slope, dropout, draws)
 
     def sum_gradients(self, block: Block) -> Sums:
         gradient, total, outputs = self.network.zeros(), np.zeros(len(self.network.values)), []
