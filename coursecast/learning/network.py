@@ -200,10 +200,16 @@ class _NormalizedGate:
 
 
 class TrainingPass:
-    """``backpropagate`` for any number of batches of ``rows`` rows, in working space that is set aside once."""
+    """``backpropagate`` for any number of batches of ``rows`` rows, in working space that is set aside once.
 
-    def __init__(self, layers: Sequence[Layer], gradients: Sequence[Layer], rows: int, dropout: Sequence[float]):
+    If the layers are ``fixed`` from batch to batch, their biases are laid out for all rows, and add quicker that way.
+    """
+
+    def __init__(
+        self, layers: Sequence[Layer], gradients: Sequence[Layer], rows: int, dropout: Sequence[float], fixed: bool
+    ) -> None:
         dtype = layers[0]["weights"].dtype
+        self.biases = [np.tile(layer["bias"], (rows, 1)) if fixed else layer["bias"] for layer in layers]
         self.layers, self.gradients, self.ones = layers, gradients, np.ones(rows, dtype)
         self.hidden = [_working_space(rows, len(layer["bias"]), dtype) for layer in layers[:-1]]
         self.gates = [
@@ -217,11 +223,12 @@ class TrainingPass:
 
     def run(self, inputs: np.ndarray, loss_slope: LossSlope, random: Random) -> np.ndarray:
         seen = [inputs, *self.hidden]
-        for layer, x, h, gate in zip(self.layers, seen, self.hidden, self.gates):
+        for layer, bias, x, h, gate in zip(self.layers, self.biases, seen, self.hidden, self.gates):
             x.dot(layer["weights"].T, h)
-            h += layer["bias"]
+            h += bias
             gate.apply(random)
-        outputs = _affine(self.layers[-1], seen[-1])
+        outputs = seen[-1] @ self.layers[-1]["weights"].T
+        outputs += self.biases[-1]
 
         slope = loss_slope(outputs)
         for number in reversed(range(len(seen))):
@@ -243,7 +250,7 @@ def backpropagate(
     random: Random,
 ) -> np.ndarray:
     """One training pass over a batch: fill ``gradients``, update the moving statistics, return the outputs."""
-    return TrainingPass(layers, gradients, len(inputs), dropout).run(inputs, loss_slope, random)
+    return TrainingPass(layers, gradients, len(inputs), dropout, fixed=False).run(inputs, loss_slope, random)
 
 
 def adam_step(

@@ -117,10 +117,11 @@ class _Epoch(NamedTuple):
     ) -> Iterator[np.ndarray]:
         """For each piece of so many ``rows`` in turn, fill ``gradient`` and yield the outputs."""
         layers, slots, dropout, draws = network.layers(), gradient.layers(), self.recipe.dropout, Draws(random)
-        full_piece = TrainingPass(layers, slots, min(rows, len(block.inputs)), dropout)
+        rows = min(rows, len(block.inputs))
+        full_piece = TrainingPass(layers, slots, rows, dropout, fixed=self.recipe.batch_size is None)
         for inputs, targets, weights in block.pieces(rows):
             slope = partial(self.slope, targets, weights)
-            if len(inputs) == len(full_piece.ones):
+            if len(inputs) == rows:
                 yield full_piece.run(inputs, slope, draws)
             else:
                 yield backpropagate(layers, slots, inputs, slope, dropout, draws)
