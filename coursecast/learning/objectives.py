@@ -23,6 +23,11 @@ def _softplus(values: np.ndarray) -> np.ndarray:
     return np.maximum(values, 0) + np.log1p(np.exp(-np.abs(values)))
 
 
+def _lead(logits: np.ndarray) -> np.ndarray:
+    """Each row's second logit less its first, as a plain vector: NumPy is slow on matrices with very short rows."""
+    return logits[:, 1] - logits[:, 0]
+
+
 @dataclass(frozen=True)
 class SquaredError:
     """Regression on one output per target, averaged over the outputs."""
@@ -77,14 +82,16 @@ class TwoLogitCrossEntropy:
     """Two classes from the softmax of one logit each, which depends only on their difference."""
 
     def losses(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        return _softplus((1 - 2 * targets) * np.diff(outputs))[:, 0]
+        return _softplus((1 - 2 * targets[:, 0]) * _lead(outputs))
 
     def slope(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        excess = _sigmoid(np.diff(outputs)) - targets
-        return np.hstack([-excess, excess])
+        excess = _sigmoid(_lead(outputs)) - targets[:, 0]
+        slopes = np.empty(outputs.shape, excess.dtype)
+        slopes[:, 0], slopes[:, 1] = -excess, excess
+        return slopes
 
     def tally(self, outputs: np.ndarray, targets: np.ndarray) -> Sums:
-        return {"correct": np.count_nonzero((np.diff(outputs) > 0) == targets)}
+        return {"correct": np.count_nonzero((_lead(outputs) > 0) == targets[:, 0])}
 
     def measures(self, sums: Sums) -> dict[str, float]:
         return {"accuracy_pct": 100 * sums["correct"] / sums["rows"]}

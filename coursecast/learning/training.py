@@ -109,8 +109,9 @@ class _Epoch(NamedTuple):
     def random(self, block: Block) -> np.random.Generator:
         return np.random.Generator(np.random.SFC64([self.recipe.seed, self.number, block.number]))
 
-    def slope(self, targets: np.ndarray, weights: np.ndarray, outputs: np.ndarray) -> np.ndarray:
-        return self.recipe.objective.slope(outputs, targets) * weights
+    def slope(self, targets: np.ndarray, weights: np.ndarray | None, outputs: np.ndarray) -> np.ndarray:
+        slope = self.recipe.objective.slope(outputs, targets)
+        return slope if weights is None else slope * weights
 
     def _passes(
         self, block: Block, rows: int, network: Network, gradient: Network, random: np.random.Generator
@@ -119,8 +120,9 @@ class _Epoch(NamedTuple):
         layers, slots, dropout, draws = network.layers(), gradient.layers(), self.recipe.dropout, Draws(random)
         rows = min(rows, len(block.inputs))
         full_piece = TrainingPass(layers, slots, rows, dropout, fixed=self.recipe.batch_size is None)
+        is_weighted = (block.weights != 1).any()
         for inputs, targets, weights in block.pieces(rows):
-            slope = partial(self.slope, targets, weights)
+            slope = partial(self.slope, targets, weights if is_weighted else None)
             if len(inputs) == rows:
                 yield full_piece.run(inputs, slope, draws)
             else:
