@@ -174,7 +174,8 @@ class Vocabularies:
                 hot_keys = partial(counted_hot_keys, self.entries.where(own), ["value"], chosen[column].occurrences)
             else:
                 hot_keys = partial(sketched_hot_keys, df, [column])
-            joined = Lookup(entries, chosen[column].size_bytes).join(coded, [column], "left", hot_keys)
+            lookup = Lookup(entries, chosen[column].size_bytes, one_per_key=fitted_rows)
+            joined = lookup.join(coded, [column], "left", hot_keys)
             code = f"coalesce(_code, {UNSEEN_CODE}) AS {quoted(column)}"
             coded = joined.selectExpr(*[code if name == column else quoted(name) for name in df.columns])
         return coded

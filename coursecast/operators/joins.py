@@ -79,14 +79,20 @@ def counted_hot_keys(frequencies: DataFrame, on: Sequence[str], total: int) -> d
 
 
 def salted_join(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_keys: HotKeys | None = None,
+    method: str = "merge",
 ) -> DataFrame:
     """An inner, left or semi join by shuffle that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     Only the facts of hot keys are copied, to twice the number of shuffle partitions at most. The key columns must
     have the same types on both sides. Unless ``hot_keys`` tells them, they are found by a sketch of ``rows``.
+    ``method`` is Spark's join hint.
     """
-    facts = facts.hint("merge")
+    facts = facts.hint(method)
     hot = hot_keys() if hot_keys else sketched_hot_keys(rows, on)
     if not hot:
         return rows.join(facts, list(on), how)
@@ -101,10 +107,15 @@ def salted_join(
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of facts about keys, with a size that was measured and not estimated."""
+    """A table of facts about keys, with a size that was measured and not estimated.
+
+    Facts are ``one_per_key`` if they have the distinct keys of the very rows that they are joined to. A shuffle then
+    deals them out evenly, and no task gets many more facts than rows.
+    """
 
     facts: DataFrame
     size_bytes: float
+    one_per_key: bool = False
 
     @classmethod
     def of(cls, facts: DataFrame) -> Lookup:
@@ -133,7 +144,12 @@ class Lookup:
     def join(
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
     ) -> DataFrame:
-        """Join ``rows`` to the facts: by broadcast while these are small, by a salted shuffle beyond."""
-        if self.size_bytes <= broadcast_limit(rows.sparkSession):
+        """Join ``rows`` to the facts: by broadcast while these are small, by a salted shuffle beyond.
+
+        While a task's share of the facts is known to be small, it looks its rows up in them and sorts neither.
+        """
+        limit = broadcast_limit(rows.sparkSession)
+        if self.size_bytes <= limit:
             return rows.join(F.broadcast(self.facts), list(on), how)
-        return salted_join(rows, self.facts, on, how, hot_keys)
+        shares_are_small = self.one_per_key and self.size_bytes <= limit * shuffle_partitions(rows.sparkSession)
+        return salted_join(rows, self.facts, on, how, hot_keys, "shuffle_hash" if shares_are_small else "merge")
