@@ -79,7 +79,7 @@ class Block(NamedTuple):
 
     def shuffled(self, random: np.random.Generator) -> Block:
         order = random.permutation(len(self.inputs))
-        return Block(self.number, self.inputs[order], self.targets[order], self.weights[order])
+        return Block(self.number, *(matrix.take(order, axis=0) for matrix in self[1:]))
 
     def pieces(self, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for start in range(0, len(self.inputs), rows):

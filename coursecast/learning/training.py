@@ -90,9 +90,11 @@ def _losses(objective: Objective, outputs: np.ndarray, block: Block) -> np.ndarr
     return objective.losses(outputs, block.targets).astype(np.float64) * block.weights[:, 0]
 
 
-def _tally(objective: Objective, outputs: np.ndarray, block: Block) -> Sums:
-    loss = _losses(objective, outputs, block).sum()
-    return {"rows": len(outputs), "loss": loss, **objective.tally(outputs, block.targets)}
+def _tally(objective: Objective, outputs: np.ndarray, block: Block, batch_rows: np.ndarray | None = None) -> Sums:
+    """Given the size of each row's batch in ``batch_rows``, this also sums the mean losses of the batches."""
+    losses = _losses(objective, outputs, block)
+    sums = {"rows": len(outputs), "loss": losses.sum(), **objective.tally(outputs, block.targets)}
+    return sums if batch_rows is None else sums | {"batch_loss": (losses / batch_rows).sum()}
 
 
 def _validate(network: Network, objective: Objective, block: Block) -> Sums:
@@ -159,12 +161,7 @@ class _Epoch(NamedTuple):
                 adam_step(own_values, own_moments, total, steps + len(outputs), rate, recipe.adam_epsilon)
             if len(outputs) % _STEPS_BETWEEN_ZEROING == 0:
                 zero_vanishing(values, moments)
-        outputs = np.concatenate(outputs)
-        return {
-            **_tally(recipe.objective, outputs, block),
-            "batches": len(sizes),
-            "batch_loss": (_losses(recipe.objective, outputs, block) / batch_rows).sum(),
-        }
+        return {**_tally(recipe.objective, np.concatenate(outputs), block, batch_rows), "batches": len(sizes)}
 
 
 def _for_tasks(progress: Progress, recipe: Recipe) -> Network:
