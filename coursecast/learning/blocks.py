@@ -5,6 +5,8 @@ doesn't grow with it, and the same whatever the order or storage of the rows. Bl
 tasks keep no state, so Spark can reload or repeat whatever a lost executor held.
 
 Spark sizes its buffers in rows, so a block is stored as several small slices, and a task streams through them.
+Where the shared folder is mounted on every machine, Spark deals out the files and each task opens its own. That spares
+every pass the copying of all slices through the JVM.
 """
 
 from __future__ import annotations
@@ -18,10 +20,12 @@ from dataclasses import dataclass, field
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +124,17 @@ def _sliced(block: Block, split: str, whole: bool) -> pa.Table:
     return pa.Table.from_pylist(slices)
 
 
+def _is_mounted(table: DataFrame) -> bool:
+    """Whether a table's files have plain paths, which any process can open."""
+    return all(urlsplit(file)[:2] == ("file", "") for file in table.inputFiles())
+
+
+def _slices_in_files(listings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for listing in listings for file in listing["file_path"].to_pylist()):
+        with pq.ParquetFile(unquote(urlsplit(file).path), memory_map=True) as slices:
+            yield from slices.iter_batches(batch_size=1, use_threads=False)
+
+
 def _reassembled(batches: Iterable[pa.RecordBatch], precision: str) -> Iterator[tuple[str, Block]]:
     """Each block of a stream of slices, with its split. Only one is held at a time."""
 
@@ -161,6 +176,7 @@ class Blocks:
     """A table with the slices of every block. The blocks of each of the ``rounds`` are in files of their own.
 
     Where there are several rounds, so are the validation blocks, and no job reads rows that it has no work for.
+    If ``tasks_open_files``, a task is handed the paths of its files in place of their slices.
     """
 
     table: DataFrame
@@ -168,6 +184,7 @@ class Blocks:
     rounds: int
     precision: str
     workers: int
+    tasks_open_files: bool = False
     _scans: dict[str, tuple[DataFrame, int]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
@@ -175,12 +192,14 @@ class Blocks:
         return bool(self.sizes.get(VALIDATION))
 
     def _needed(self, splits: Collection[str], only_round: int | None) -> tuple[DataFrame, int]:
-        """The slices that a job reads, and its number of tasks. Each epoch asks for the same, so they are kept."""
+        """What a job reads, and its number of tasks. Each epoch asks for the same, so they are kept."""
         train = "round >= 0" if only_round is None else f"round = {only_round}"
         conditions = {TRAIN: train, VALIDATION: f"round = {_VALIDATION_ROUND}"}
         condition = "true" if self.rounds == 1 else " OR ".join(conditions[split] for split in splits)
         if condition not in self._scans:
             table = self.table.where(condition)
+            if self.tasks_open_files:
+                table = table.filter("_metadata.row_index = 0").select("_metadata.file_path")
             self._scans[condition] = table, table.rdd.getNumPartitions()
         return self._scans[condition]
 
@@ -188,9 +207,10 @@ class Blocks:
         """Run each split's work on its blocks in one job, and add up the results in a tree."""
         precision, shares = self.precision, self.rounds * self.workers
         table, count = self._needed(work, only_round)
+        slices = _slices_in_files if self.tasks_open_files else iter
 
         def results(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Sums]]:
-            arriving = ((split, block) for split, block in _reassembled(batches, precision) if split in work)
+            arriving = ((split, block) for split, block in _reassembled(slices(batches), precision) if split in work)
             for (split, _), share in groupby(arriving, lambda arrived: (arrived[0], arrived[1].number % shares)):
                 job, blocks = work[split], map(itemgetter(1), share)
                 for sums in [job.through(blocks)] if isinstance(job, InTurn) else map(job, blocks):
@@ -271,7 +291,8 @@ def cached_blocks(
         packed = packed.sortWithinPartitions("round", "split", "number", "slice")
     with scratch_tables(session_with(spark, _READ_SETTINGS), "blocks") as store:
         table = store(packed, partition_by="round" if rounds > 1 else None, options=options)
+        open_files = not is_cached and _is_mounted(table)
         try:
-            yield Blocks(table.persist() if is_cached else table, sizes, rounds, precision, recipe.workers)
+            yield Blocks(table.persist() if is_cached else table, sizes, rounds, precision, recipe.workers, open_files)
         finally:
             table.unpersist()

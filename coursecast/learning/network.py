@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
+from operator import setitem
 from typing import NamedTuple
 
 import numpy as np
@@ -11,15 +13,21 @@ import numpy as np
 BATCH_NORM_EPSILON = 1e-3
 BATCH_NORM_MOMENTUM = 0.99
 ADAM_BETAS = (0.9, 0.999)
+_BETAS_BY_TYPE = {np.dtype(kind): [np.array(beta, kind) for beta in ADAM_BETAS] for kind in ("float32", "float64")}
 _TILE_ROWS = 256
 _CACHE_LINE_BYTES = 64
 _MANY_DRAWS = 1 << 15
+# OpenBLAS repacks both matrices, which can double the time, for a product of more terms than the first of these. If the
+# right matrix is a transposed view, it also does so for more results than the second.
+_FEW_TERMS, _FEW_RESULTS = 1_000_000, 1_200
 
 # What a layer may hold. weights[i][j] leads from input j to unit i; the last four belong to batch normalization.
 PARAMETERS = ("weights", "bias", "gamma", "beta", "moving_mean", "moving_var")
 
 Layer = dict[str, np.ndarray]
 LossSlope = Callable[[np.ndarray], np.ndarray]
+# A NumPy call with all its operands, which works in place.
+_Call = Callable[[], object]
 
 
 class Network(NamedTuple):
@@ -118,58 +126,68 @@ class Draws:
 Random = np.random.Generator | Draws
 
 
+def _draws(random: Random) -> Draws:
+    return random if isinstance(random, Draws) else Draws(random, ahead=0)
+
+
+def _least_kept(dropout: float) -> np.ndarray:
+    """The smallest word whose fraction reaches ``dropout``."""
+    return np.array(math.ceil(float(np.float32(dropout)) * 2**24) << 8, np.uint32)
+
+
 def kept_units(shape: tuple[int, ...], dropout: float, random: Random) -> np.ndarray:
     """Which units escape dropout. Draws are compared as raw bits, which saves turning them into fractions."""
-    draws = random if isinstance(random, Draws) else Draws(random, ahead=0)
-    least = np.array(math.ceil(float(np.float32(dropout)) * 2**24) << 8, np.uint32)
-    return draws.at_least(least, math.prod(shape)).reshape(shape)
+    return _draws(random).at_least(_least_kept(dropout), math.prod(shape)).reshape(shape)
 
 
 def _working_space(rows: int, units: int, dtype: np.dtype) -> np.ndarray:
     return aligned(np.zeros(rows * units, dtype)).reshape(rows, units)
 
 
+def _working_copy(matrix: np.ndarray) -> np.ndarray:
+    return aligned(matrix.ravel()).reshape(matrix.shape)
+
+
 def _constants(like: np.ndarray, *numbers: float) -> list[np.ndarray]:
     """NumPy converts a plain number anew at each use, which costs as much as the work on a short vector."""
     return [np.array(number, like.dtype) for number in numbers]
 
 
 class _Gate:
-    """ReLU and dropout on ``h``, in place. With nothing between them they are one factor, which serves both ways."""
+    """ReLU and dropout on ``h``, in place. They are one factor, by which ``undo`` carries ``slope`` back."""
 
-    def __init__(self, h: np.ndarray, dropout: float) -> None:
-        self.h, self.dropout, self.factor = h, dropout, _working_space(*h.shape, h.dtype)
-        self.active = _working_space(*h.shape, np.dtype(bool))
+    def __init__(self, h: np.ndarray, slope: np.ndarray, dropout: float) -> None:
+        self.h, self.dropout, self.least = h.reshape(-1), dropout, _least_kept(dropout)
+        self.factor, self.active = (aligned(np.zeros(h.size, dtype)) for dtype in (h.dtype, bool))
         self.active_bytes = self.active.view(np.uint8)
         self.zero, self.boost = _constants(h, 0, 1 / (1 - dropout))
+        slope = slope.reshape(-1)
+        self.undo = partial(np.multiply, slope, self.factor, slope)
 
-    def apply(self, random: Random) -> None:
-        np.greater(self.h, self.zero, self.active)
+    def apply(self, draws: Draws) -> None:
+        h, active, factor = self.h, self.active, self.factor
+        np.greater(h, self.zero, active)
         if self.dropout:
-            self.active &= kept_units(self.h.shape, self.dropout, random)
-        self.factor[...] = self.active_bytes
+            active &= draws.at_least(self.least, len(h))
+        factor[...] = self.active_bytes
         if self.dropout:
-            self.factor *= self.boost
-        self.h *= self.factor
-
-    def undo(self, slope: np.ndarray) -> None:
-        """Carry ``slope`` back through ``apply`` in place."""
-        slope *= self.factor
+            factor *= self.boost
+        h *= factor
 
 
 class _NormalizedGate:
     """ReLU, batch normalization and dropout on ``h``, in place."""
 
-    def __init__(self, h: np.ndarray, dropout: float, layer: Layer, gradient: Layer) -> None:
-        self.h, self.dropout, self.layer, self.gradient = h, dropout, layer, gradient
-        self.relu, self.ones = _Gate(h, 0), np.ones(len(h), h.dtype)
+    def __init__(self, h: np.ndarray, slope: np.ndarray, dropout: float, layer: Layer, gradient: Layer) -> None:
+        self.h, self.slope, self.dropout, self.layer, self.gradient = h, slope, dropout, layer, gradient
+        self.relu, self.ones, self.least = _Gate(h, slope, 0), np.ones(len(h), h.dtype), _least_kept(dropout)
         self.standardized, self.kept = (_working_space(*h.shape, h.dtype) for _ in range(2))
         self.rows, self.boost = _constants(h, len(h), 1 / (1 - dropout))
         self.pace, self.epsilon = _constants(h, 1 - BATCH_NORM_MOMENTUM, BATCH_NORM_EPSILON)
 
-    def apply(self, random: Random) -> None:
+    def apply(self, draws: Draws) -> None:
         h, layer = self.h, self.layer
-        self.relu.apply(random)
+        self.relu.apply(draws)
         mean = self.ones.dot(h) / self.rows
         h -= mean
         variance = self.ones.dot(np.square(h, self.standardized)) / self.rows
@@ -181,13 +199,13 @@ class _NormalizedGate:
         h *= self.gain
         h += layer["beta"]
         if self.dropout:
-            self.kept[...] = kept_units(h.shape, self.dropout, random).view(np.uint8)
+            self.kept[...] = draws.at_least(self.least, h.size).reshape(h.shape).view(np.uint8)
             self.kept *= self.boost
             h *= self.kept
 
-    def undo(self, slope: np.ndarray) -> None:
+    def undo(self) -> None:
         """Carry ``slope`` back through ``apply`` in place. ``h`` is used up as working space."""
-        gradient = self.gradient
+        slope, gradient = self.slope, self.gradient
         if self.dropout:
             slope *= self.kept
         self.ones.dot(slope, gradient["beta"])
@@ -196,48 +214,61 @@ class _NormalizedGate:
         self.standardized *= gradient["gamma"] / self.rows
         slope -= self.standardized
         slope *= self.gain
-        self.relu.undo(slope)
+        self.relu.undo()
+
+
+def _affine_calls(layer: Layer, x: np.ndarray, h: np.ndarray, fixed: bool) -> list[_Call]:
+    """From ``x`` to ``h``, by copies of the parameters: the bias for every row, and the weights input by input."""
+    bias = _working_copy(np.tile(layer["bias"], (len(h), 1))) if fixed else _working_space(*h.shape, h.dtype)
+    weights, renew = layer["weights"].T, [partial(setitem, bias, ..., layer["bias"])]
+    if h.size > _FEW_RESULTS and len(h) * weights.size <= _FEW_TERMS:
+        weights = _working_copy(weights)
+        renew.append(partial(setitem, weights, ..., layer["weights"].T))
+    return [*([] if fixed else renew), partial(x.dot, weights, h), partial(np.add, h, bias, h)]
 
 
 class TrainingPass:
     """``backpropagate`` for any number of batches of ``rows`` rows, in working space that is set aside once.
 
-    If the layers are ``fixed`` from batch to batch, their biases are laid out for all rows, and add quicker that way.
+    On a small batch, finding the operands of a NumPy call costs as much as the call, so they are bound once too. If the
+    layers are ``fixed`` from batch to batch, the working copies of their parameters are not renewed.
     """
 
     def __init__(
         self, layers: Sequence[Layer], gradients: Sequence[Layer], rows: int, dropout: Sequence[float], fixed: bool
     ) -> None:
-        dtype = layers[0]["weights"].dtype
-        self.biases = [np.tile(layer["bias"], (rows, 1)) if fixed else layer["bias"] for layer in layers]
-        self.layers, self.gradients, self.ones = layers, gradients, np.ones(rows, dtype)
-        self.hidden = [_working_space(rows, len(layer["bias"]), dtype) for layer in layers[:-1]]
-        self.gates = [
-            _NormalizedGate(h, rate, layer, gradient) if "gamma" in layer else _Gate(h, rate)
-            for h, rate, layer, gradient in zip(self.hidden, dropout, layers[:-1], gradients[:-1], strict=True)
-        ]
+        dtype, widths = layers[0]["weights"].dtype, [len(layer["bias"]) for layer in layers]
+        seen = [_working_space(rows, width, dtype) for width in (layers[0]["weights"].shape[1], *widths)]
+        self.inputs, *hidden, self.outputs = seen
         # Without normalization, a layer's values aren't needed once its slope is, so that takes their place.
-        self.slopes = [
-            _working_space(*h.shape, dtype) if "gamma" in layer else h for h, layer in zip(self.hidden, layers)
+        slopes = [_working_space(*h.shape, dtype) if "gamma" in layer else h for h, layer in zip(seen[1:], layers)]
+        gates = [
+            _NormalizedGate(h, slope, rate, layer, gradient) if "gamma" in layer else _Gate(h, slope, rate)
+            for h, slope, rate, layer, gradient in zip(
+                hidden, slopes[:-1], dropout, layers[:-1], gradients[:-1], strict=True
+            )
         ]
+        affine = [_affine_calls(layer, x, h, fixed) for layer, x, h in zip(layers, seen, seen[1:])]
+        self.forwards, self.backwards, ones = list(zip(affine, [*gates, None])), [], np.ones(rows, dtype)
+        for number in reversed(range(len(layers))):
+            slope, gradient = slopes[number], gradients[number]
+            self.backwards.append(partial(slope.T.dot, seen[number], gradient["weights"]))
+            self.backwards.append(partial(ones.dot, slope, gradient["bias"]))
+            if number > 0:
+                self.backwards.append(partial(slope.dot, layers[number]["weights"], slopes[number - 1]))
+                self.backwards.append(gates[number - 1].undo)
 
     def run(self, inputs: np.ndarray, loss_slope: LossSlope, random: Random) -> np.ndarray:
-        seen = [inputs, *self.hidden]
-        for layer, bias, x, h, gate in zip(self.layers, self.biases, seen, self.hidden, self.gates):
-            x.dot(layer["weights"].T, h)
-            h += bias
-            gate.apply(random)
-        outputs = seen[-1] @ self.layers[-1]["weights"].T
-        outputs += self.biases[-1]
-
-        slope = loss_slope(outputs)
-        for number in reversed(range(len(seen))):
-            gradient = self.gradients[number]
-            slope.T.dot(seen[number], gradient["weights"])
-            self.ones.dot(slope, gradient["bias"])
-            if number > 0:
-                slope = slope.dot(self.layers[number]["weights"], self.slopes[number - 1])
-                self.gates[number - 1].undo(slope)
+        self.inputs[...], draws = inputs, _draws(random)
+        for calls, gate in self.forwards:
+            for call in calls:
+                call()
+            if gate:
+                gate.apply(draws)
+        outputs = self.outputs.copy()
+        self.outputs[...] = loss_slope(outputs)
+        for call in self.backwards:
+            call()
         return outputs
 
 
@@ -260,15 +291,16 @@ def adam_step(
     (first, second), (beta_1, beta_2) = moments, ADAM_BETAS
     # The moments are decayed sums. Dividing by the decayed count makes them means and corrects their bias.
     first_count, second_count = (1 - beta_1**step) / (1 - beta_1), (1 - beta_2**step) / (1 - beta_2)
-    first *= beta_1
+    first_decay, second_decay = _BETAS_BY_TYPE.get(first.dtype, ADAM_BETAS)
+    first *= first_decay
     first += gradient
-    gradient *= gradient
-    second *= beta_2
+    np.square(gradient, gradient)
+    second *= second_decay
     second += gradient
-    np.sqrt(second, out=gradient)
-    gradient += epsilon * math.sqrt(second_count)
-    np.divide(first, gradient, out=gradient)
-    gradient *= rate * math.sqrt(second_count) / first_count
+    np.sqrt(second, gradient)
+    gradient += np.array(epsilon * math.sqrt(second_count), gradient.dtype)
+    np.divide(first, gradient, gradient)
+    gradient *= np.array(rate * math.sqrt(second_count) / first_count, gradient.dtype)
     values -= gradient
 
 

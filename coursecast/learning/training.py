@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -79,11 +80,19 @@ def _shrinkage(network: Network, recipe: Recipe) -> np.ndarray:
     return factors.values
 
 
+def _single_if_uniform(factors: np.ndarray) -> np.ndarray:
+    """One number in place of many equal ones, which is quicker to multiply by."""
+    return np.array(factors.flat[0]) if (factors == factors.flat[0]).all() else factors
+
+
 def _stretches(values: np.ndarray, moments: np.ndarray, gradient: np.ndarray, shrinkage: np.ndarray) -> list[tuple]:
     """Views of the same short stretch of each vector, for all stretches, with working space that they share."""
     room, cuts = aligned(values[:_STRETCH_VALUES]), range(_STRETCH_VALUES, len(values), _STRETCH_VALUES)
     parts = zip(*(np.split(vector, cuts) for vector in (values, *moments, gradient, shrinkage)))
-    return [(own, (first, second), *rest, room[: len(own)]) for own, first, second, *rest in parts]
+    return [
+        (own, (first, second), own_gradient, _single_if_uniform(factors), room[: len(own)])
+        for own, first, second, own_gradient, factors in parts
+    ]
 
 
 def _losses(objective: Objective, outputs: np.ndarray, block: Block) -> np.ndarray:
@@ -123,12 +132,14 @@ class _Epoch(NamedTuple):
         rows = min(rows, len(block.inputs))
         full_piece = TrainingPass(layers, slots, rows, dropout, fixed=self.recipe.batch_size is None)
         is_weighted = (block.weights != 1).any()
-        for inputs, targets, weights in block.pieces(rows):
-            slope = partial(self.slope, targets, weights if is_weighted else None)
-            if len(inputs) == rows:
-                yield full_piece.run(inputs, slope, draws)
-            else:
-                yield backpropagate(layers, slots, inputs, slope, dropout, draws)
+        end = len(block.inputs) // rows * rows
+        inputs, targets, weights = (matrix[:end].reshape(end // rows, rows, -1) for matrix in block[1:])
+        weights = _single_if_uniform(weights) if is_weighted else None
+        for x, y, weight in zip(inputs, targets, weights if np.ndim(weights) else repeat(weights)):
+            yield full_piece.run(x, partial(self.slope, y, weight), draws)
+        if end < len(block.inputs):
+            slope = partial(self.slope, block.targets[end:], block.weights[end:] if is_weighted else None)
+            yield backpropagate(layers, slots, block.inputs[end:], slope, dropout, draws)
 
     def sum_gradients(self, block: Block) -> Sums:
         gradient, total, outputs = self.network.zeros(), np.zeros(len(self.network.values)), []
