@@ -217,14 +217,42 @@ class _NormalizedGate:
         self.relu.undo()
 
 
+def _tile_rows(rows: int, weights: np.ndarray) -> int:
+    """The rows to multiply at a time: a tile's, if they have few enough terms where all rows don't."""
+    helps = rows % _TILE_ROWS == 0 and _TILE_ROWS * weights.size <= _FEW_TERMS < rows * weights.size
+    return _TILE_ROWS if helps else rows
+
+
+def _tiles(matrix: np.ndarray) -> np.ndarray:
+    return matrix.reshape(-1, _TILE_ROWS, matrix.shape[1])
+
+
+def _product_call(x: np.ndarray, weights: np.ndarray, product: np.ndarray) -> _Call:
+    if _tile_rows(len(x), weights) == len(x):
+        return partial(x.dot, weights, product)
+    return partial(np.matmul, _tiles(x), weights, _tiles(product))
+
+
+def _gradient_calls(x: np.ndarray, slope: np.ndarray, gradient: np.ndarray) -> list[_Call]:
+    """Fill the ``gradient`` of a layer's weights from its inputs and its slope."""
+    if _tile_rows(len(x), gradient) == len(x):
+        return [partial(slope.T.dot, x, gradient)]
+    total, *others = parts = _working_copy(np.zeros((len(x) // _TILE_ROWS, *gradient.T.shape), x.dtype))
+    return [
+        partial(np.matmul, _tiles(x).mT, _tiles(slope), parts),
+        *(partial(np.add, total, part, total) for part in others),
+        partial(setitem, gradient, ..., total.T),
+    ]
+
+
 def _affine_calls(layer: Layer, x: np.ndarray, h: np.ndarray, fixed: bool) -> list[_Call]:
     """From ``x`` to ``h``, by copies of the parameters: the bias for every row, and the weights input by input."""
     bias = _working_copy(np.tile(layer["bias"], (len(h), 1))) if fixed else _working_space(*h.shape, h.dtype)
     weights, renew = layer["weights"].T, [partial(setitem, bias, ..., layer["bias"])]
-    if h.size > _FEW_RESULTS and len(h) * weights.size <= _FEW_TERMS:
+    if h.size > _FEW_RESULTS and _tile_rows(len(h), weights) * weights.size <= _FEW_TERMS:
         weights = _working_copy(weights)
         renew.append(partial(setitem, weights, ..., layer["weights"].T))
-    return [*([] if fixed else renew), partial(x.dot, weights, h), partial(np.add, h, bias, h)]
+    return [*([] if fixed else renew), _product_call(x, weights, h), partial(np.add, h, bias, h)]
 
 
 class TrainingPass:
@@ -252,10 +280,10 @@ class TrainingPass:
         self.forwards, self.backwards, ones = list(zip(affine, [*gates, None])), [], np.ones(rows, dtype)
         for number in reversed(range(len(layers))):
             slope, gradient = slopes[number], gradients[number]
-            self.backwards.append(partial(slope.T.dot, seen[number], gradient["weights"]))
+            self.backwards.extend(_gradient_calls(seen[number], slope, gradient["weights"]))
             self.backwards.append(partial(ones.dot, slope, gradient["bias"]))
             if number > 0:
-                self.backwards.append(partial(slope.dot, layers[number]["weights"], slopes[number - 1]))
+                self.backwards.append(_product_call(slope, layers[number]["weights"], slopes[number - 1]))
                 self.backwards.append(gates[number - 1].undo)
 
     def run(self, inputs: np.ndarray, loss_slope: LossSlope, random: Random) -> np.ndarray:
